@@ -1,0 +1,41 @@
+"""The NumPy steps that operators run inside tasks, each on a bounded share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+
+# How many Arrow batches, of 10,000 links by default, a task holds in memory at once.
+_BATCHES_PER_CHUNK = 200
+
+
+def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of a chunk of links, the node with the lowest draw that the chunk joins it to."""
+    batches = iter(batches)
+    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+        links = pa.Table.from_batches(chunk)
+        ends = pa.concat_arrays(links["source"].chunks + links["target"].chunks).dictionary_encode()
+        nodes, codes = ends.dictionary, ends.indices.to_numpy()
+        draws = np.empty(len(nodes), np.int64)
+        draws[codes] = np.concatenate([links["source_draw"], links["target_draw"]])
+        by_draw = np.argsort(draws)
+        place = np.argsort(by_draw)
+        leaders = by_draw[_smallest_connected(*np.split(place[codes], 2), len(nodes))[place]]
+        yield pa.record_batch(
+            [nodes, nodes.take(leaders), draws[leaders]], names=["node", "leader", "draw"]
+        )
+
+
+def _smallest_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+    """For nodes numbered below ``size``, the smallest number that the given links reach."""
+    roots = np.arange(size)
+    while len(first):
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        apart = roots[first] != roots[second]
+        first, second = roots[first[apart]], roots[second[apart]]
+    return roots
