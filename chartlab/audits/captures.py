@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlab.analytics.weekly import CAPTURE_ORDER, WEEK, captures
+from chartlab.analytics.weekly import CAPTURE_ORDER, WEEK, captures, entries_on_pages
 from chartlab.operators.ordering import with_previous
 from chartlab.runtime import materialize
 from chartlab.schemas import CHART_ENTRIES, CHART_PAGES
-from chartlab.sources.entries import SONG, complete_entries, with_main_artist
+from chartlab.sources.entries import SONG
 from chartlab.sources.pages import DROP_REASONS, inspect_entries, page_was_served
 from chartlab.sources.tables import publish, read_table
 
@@ -53,12 +53,11 @@ def chart_revisions(entries: DataFrame) -> DataFrame:
         F.col("previous.page_id").alias("previous_page_id"),
     )
     sides = revisions.withColumn("page_id", F.explode(F.array("later_page_id", "previous_page_id")))
-    listed = complete_entries(entries).select("page_id", "rank", "title", "raw_artist")
     is_later = F.col("page_id") == F.col("later_page_id")
     old_rank, new_rank = F.col("old_rank"), F.col("new_rank")
     change = F.when(old_rank.isNull(), "added").when(new_rank.isNull(), "removed").otherwise("moved")
     return (
-        with_main_artist(listed.join(sides, "page_id"))
+        entries_on_pages(entries, sides)
         .groupBy(*revisions.columns, *SONG)
         .agg(
             F.min(F.when(~is_later, F.col("rank"))).alias("old_rank"),

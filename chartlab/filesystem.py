@@ -35,6 +35,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    system, location = _resolve(spark, folder)
+    if not system.exists(location):
+        system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new random name, to be removed when the application ends."""
     folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")

@@ -28,3 +28,8 @@ def correlation(first: Column, second: Column) -> Column:
     """
     x, y = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
     return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value`` limited to a range. Unlike ``least`` and ``greatest``, this keeps a null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space. Java's \s and Spark's trim both miss the no-break space.
 WHITE_SPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
 
+# The accented lower-case letters of the Latin blocks, each with its plain letter.
+_PLAIN_LETTERS = {
+    letter: match[1].lower()
+    for letter in map(chr, [*range(0xC0, 0x250), *range(0x1E00, 0x1F00)])
+    if (match := re.match("LATIN SMALL LETTER ([A-Z]) WITH ", unicodedata.name(letter, "")))
+}
+
 
 def fold_white_space(text: Column) -> Column:
     """Turn every run of white space into one space and strip both ends."""
@@ -19,6 +29,12 @@ def fold_title(title: Column) -> Column:
     return fold_white_space(F.lower(title))
 
 
+def strip_accents(lowered: Column) -> Column:
+    """Lower-case text without Latin accents, whether they are precomposed or combining."""
+    plain = F.translate(lowered, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    return F.regexp_replace(plain, r"\p{InCombiningDiacriticalMarks}", "")
+
+
 def is_digits(text: Column) -> Column:
     """Whether the text is one or more ASCII digits and nothing else."""
     return text.rlike(r"\A[0-9]+\z")

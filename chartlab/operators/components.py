@@ -13,11 +13,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartlab.operators import kernels
+from chartlab.operators import components_tasks
 from chartlab.operators.joins import join_aggregate
 from chartlab.runtime import materialize, ship_with_tasks
 
-ship_with_tasks(kernels)
+ship_with_tasks(components_tasks)
 
 
 def star_links(members: DataFrame, node: str) -> DataFrame:
@@ -66,7 +66,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     draws = [F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in ("source", "target")]
     return (
         links.select("source", "target", *draws)
-        .mapInArrow(kernels.local_leaders, f"node {node_type}, leader {node_type}, draw bigint")
+        .mapInArrow(components_tasks.local_leaders, f"node {node_type}, leader {node_type}, draw bigint")
         .groupBy("node")
         .agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
     )

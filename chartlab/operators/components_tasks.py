@@ -1,4 +1,4 @@
-"""The NumPy steps that operators run inside tasks, each on a bounded share of the rows."""
+"""The step of ``components`` that runs inside tasks, on a bounded share of the links."""
 
 from __future__ import annotations
 

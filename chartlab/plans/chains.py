@@ -43,7 +43,7 @@ def refresh_and_report_job(
     ingest_entries(store, entries, referenced_by=[store.track_stats.read()])
     enrich_store(store, data_dir)
     sizes = row_counts(store).select(
-        F.lit("row_counts"), "position", "table", F.col("rows").cast("double")
+        F.lit("row_counts"), "position", "table_name", F.col("row_count").cast("double")
     )
     return publish_reports_job(spark, store.folder, report_dir).union(sizes)
 

@@ -18,14 +18,14 @@ log = logging.getLogger(__name__)
 
 
 def row_counts(store: Store) -> DataFrame:
-    """The number of ``rows`` of each stored ``table``, with its ``position`` among the four."""
+    """The ``row_count`` of each stored table, with its ``position`` among the four."""
     counts = (
         store.table(spec)
         .read()
         .select(
             F.lit(position).alias("position"),
-            F.lit(spec.name).alias("table"),
-            F.count("*").alias("rows"),
+            F.lit(spec.name).alias("table_name"),
+            F.count("*").alias("row_count"),
         )
         for position, spec in enumerate(STORE_TABLES, start=1)
     )
@@ -114,7 +114,7 @@ def compact_store_job(spark: SparkSession, store_dir: str) -> DataFrame:
         for table in tables
         for version in expired_versions(spark, table.folder)
     ]
-    return spark.createDataFrame(unused, "table string, unused_folder string")
+    return spark.createDataFrame(unused, "table_name string, unused_folder string")
 
 
 def _duplicates(rows: DataFrame, keys: list[str], id_column: str) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import types as T
 
 BIGINT = T.LongType()
+BOOLEAN = T.BooleanType()
 DATE = T.DateType()
 INT = T.IntegerType()
 TEXT = T.StringType()

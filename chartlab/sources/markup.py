@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -40,7 +41,7 @@ _MARKUP = re.compile(
             | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>?|\Z)
             | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>?|\Z)
             | /?[a-z](?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*>?
-            | [!?/][^>]*>?))""",
+            | (?:[!?]|/(?=.))[^>]*>?))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
@@ -83,6 +84,7 @@ def scan_page(page: str, describe: Callable | None = None) -> list[tuple]:
     describe = describe or _describe_tag
     texts, labels, stack = [], [], []
     entries, ranks, titles = [], [], []
+    open_count = defaultdict(int)
     pieces = _MARKUP.split(page)
     for (action, name, marked), text in zip(map(describe, pieces[1::2]), pieces[2::2]):
         if action == _START or action == _SELF_CLOSING:
@@ -95,8 +97,13 @@ def scan_page(page: str, describe: Callable | None = None) -> list[tuple]:
             elif name == "h3" and stack:
                 _offer((element, stack[-1]), entries, titles)
             stack.append(element)
-        if action >= _END:
-            _close(stack, name, len(texts), len(labels))
+            open_count[name] += 1
+        while action >= _END and open_count[name]:
+            element = stack.pop()
+            element.end_text, element.end_label = len(texts), len(labels)
+            open_count[element.name] -= 1
+            if element.name == name:
+                break
         if text:
             texts.append(html.unescape(text).strip())
 
@@ -123,16 +130,6 @@ def _offer(part: object, entries: list[_Element], found: list) -> None:
         found.append(part if entry.end_text is None else None)
 
 
-def _close(stack: list[_Element], name: str, end_text: int, end_label: int) -> None:
-    """End the innermost open element called ``name``, and everything left open inside it."""
-    depth = len(stack) - 1
-    while depth >= 0 and stack[depth].name != name:
-        depth -= 1
-    while 0 <= depth < len(stack):
-        element = stack.pop()
-        element.end_text, element.end_label = end_text, end_label
-
-
 def _describe_tag(tag: str) -> tuple[int, str, bool]:
     """What a tag does, its name, and whether its class marks an entry or a label."""
     match = _TAG_NAME.match(tag)

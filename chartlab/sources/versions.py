@@ -47,6 +47,17 @@ def expired_versions(spark: SparkSession, folder: str) -> list[Version]:
     return [v for v in _list(spark, folder) if v.number < newest and v not in current]
 
 
+def begin_version(spark: SparkSession, folder: str, kind: str) -> str:
+    """The path at which to write the folder's next version."""
+    number = max((version.number for version in _list(spark, folder)), default=0) + 1
+    return filesystem.join(folder, f"version={number}", f"kind={kind}")
+
+
+def finish_version(spark: SparkSession, path: str) -> None:
+    """Make a completely written version visible to readers."""
+    filesystem.touch(spark, filesystem.join(path, _MARKER))
+
+
 def write_version(
     rows: DataFrame,
     folder: str,
@@ -58,15 +69,13 @@ def write_version(
 
     Unless ``keep_empty`` is set, a write without rows gets no marker and so changes nothing.
     """
-    spark = rows.sparkSession
-    number = max((version.number for version in _list(spark, folder)), default=0) + 1
-    path = filesystem.join(folder, f"version={number}", f"kind={kind}")
+    path = begin_version(rows.sparkSession, folder, kind)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write
     save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path)
     count = written.get["rows"]
     if count or keep_empty:
-        filesystem.touch(spark, filesystem.join(path, _MARKER))
+        finish_version(rows.sparkSession, path)
     return count
 
 
