@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlab.analytics.weekly import WEEK, weekly_chart
+from chartlab.analytics.weekly import WEEK, current_entries, lowest_ranks
 from chartlab.functions.measures import microseconds_between
 from chartlab.operators.joins import join_aggregate
 from chartlab.operators.ordering import with_previous
 from chartlab.operators.picking import last_per_key
 from chartlab.schemas import CHART_ENTRIES, SEARCH_RESPONSES, STATS_RESPONSES
-from chartlab.sources.entries import SONG
+from chartlab.sources.entries import SONG, complete_entries, with_main_artist
 from chartlab.sources.responses import search_hits, stats_hits
 from chartlab.sources.tables import publish, read_table, read_tables
 
@@ -34,7 +34,7 @@ def playcount_growth(responses: DataFrame) -> DataFrame:
     fell = (F.col("listeners") < F.col("previous.listeners")) | (
         F.col("playcount") < F.col("previous.playcount")
     )
-    return compared.where(F.col("previous").isNotNull()).select(
+    return compared.rows.where(F.col("previous").isNotNull()).select(
         "response_id",
         "artist",
         "title",
@@ -58,12 +58,13 @@ def popularity_history(responses: DataFrame) -> DataFrame:
     )
     readings = last_per_key(hits.dropna(subset="popularity"), [track, "fetched_at"], ["response_id"])
     compared = with_previous(readings, [track], ["fetched_at"], ["popularity"])
-    starts = compared.where(~F.col("popularity").eqNullSafe(F.col("previous.popularity"))).select(
+    is_change = ~F.col("popularity").eqNullSafe(F.col("previous.popularity"))
+    starts = compared.rows.where(is_change).select(
         track, "fetched_at", "popularity", F.col("sequence").alias("start")
     )
-    periods = with_previous(starts, [], [F.desc("start")], [track, "fetched_at", "start"])
+    periods = with_previous(starts, [], [F.desc("start")], [track, "fetched_at", "start"]).rows
     following = F.col("previous")
-    end = F.coalesce(following["start"], compared.agg(F.max("sequence") + 1).scalar())
+    end = F.coalesce(following["start"], F.lit(compared.size + 1))
     return periods.select(
         track,
         F.col("fetched_at").alias("valid_from"),
@@ -73,18 +74,20 @@ def popularity_history(responses: DataFrame) -> DataFrame:
     )
 
 
-def plays_at_chart_date(weekly: DataFrame, responses: DataFrame) -> DataFrame:
+def plays_at_chart_date(entries: DataFrame, responses: DataFrame) -> DataFrame:
     """Each chart place with the song's last counts from before that date: an as-of join.
 
     Both sides are first reduced to one row per song and day and merged into one timeline, along
     which the last hit is carried forward. A song's timeline is thus bounded by the calendar,
-    however many charts list it and however often it was looked up.
+    however many charts list it and however often it was looked up. Repeated places are merged
+    after the join, whose partitioning serves for that too.
     """
     hits = stats_hits(responses).withColumn("day", F.col("fetched_at").cast("date"))
     daily = last_per_key(hits, [*SONG, "day"], ["fetched_at", "response_id"]).select(
         *SONG, "day", F.struct("response_id", "listeners", "playcount").alias("hit")
     )
-    asked = weekly.select(*SONG, F.col("chart_date").alias("day")).distinct()
+    listed = complete_entries(entries).select("title", "raw_artist", "chart_date").distinct()
+    asked = with_main_artist(listed).select(*SONG, F.col("chart_date").alias("day")).distinct()
     is_reading = F.col("hit").isNotNull()
     timeline = Window.partitionBy(*SONG).orderBy("day", is_reading)
     known = (
@@ -93,9 +96,8 @@ def plays_at_chart_date(weekly: DataFrame, responses: DataFrame) -> DataFrame:
         .where(~is_reading & F.col("known").isNotNull())
         .select(*SONG, F.col("day").alias("chart_date"), "known.*")
     )
-    return join_aggregate(weekly, known, [*SONG, "chart_date"], "left").select(
-        *WEEK, *SONG, "rank", "response_id", "listeners", "playcount"
-    )
+    places = join_aggregate(current_entries(entries), known, [*SONG, "chart_date"], "left")
+    return lowest_ranks(places).select(*WEEK, *SONG, "rank", "response_id", "listeners", "playcount")
 
 
 def playcount_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +115,4 @@ def popularity_history_job(
 
 def plays_at_chart_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every chart place the listener and play counts last known before that week."""
-    entries, responses = read_tables(spark, data_dir, CHART_ENTRIES, STATS_RESPONSES)
-    return plays_at_chart_date(weekly_chart(entries), responses)
+    return plays_at_chart_date(*read_tables(spark, data_dir, CHART_ENTRIES, STATS_RESPONSES))

@@ -41,9 +41,8 @@ def loglog_fit_by_artist(
             F.count("*").alias("n"),
             *_line(),
             F.pow(correlation(F.col("x"), F.col("y")), 2).alias("r_squared"),
-            varies(F.col("listeners")).alias("listeners_vary"),
         )
-        .where((F.col("n") >= min_points) & F.col("listeners_vary"))
+        .where((F.col("n") >= min_points) & F.col("slope").isNotNull())
     )
     return with_artist_name(fits, artists).select(
         "artist_id", "artist", "n", "slope", "intercept", "r_squared"
@@ -131,4 +130,9 @@ def scatter_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _line() -> list[Column]:
-    return [F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept")]
+    slope = F.when(varies(F.col("playcount")), F.regr_slope("y", "x")).otherwise(0.0)
+    is_determined = varies(F.col("listeners"))
+    return [
+        F.when(is_determined, slope).alias("slope"),
+        F.when(is_determined, F.regr_intercept("y", "x")).alias("intercept"),
+    ]

@@ -1,16 +1,23 @@
-"""Whether the captures are sound: pages that fail to parse, and weeks that changed when refetched."""
+"""Whether the captures are sound: pages that fail to parse, and revised or missing weeks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chartlab.analytics.weekly import CAPTURE_ORDER, WEEK, captures, entries_on_pages
+from chartlab.analytics.weekly import (
+    CAPTURE_ORDER,
+    DAYS_PER_WEEK,
+    WEEK,
+    captures,
+    entries_on_pages,
+    newest_captures,
+)
 from chartlab.operators.ordering import with_previous
 from chartlab.runtime import materialize
 from chartlab.schemas import CHART_ENTRIES, CHART_PAGES
-from chartlab.sources.entries import SONG
-from chartlab.sources.pages import DROP_REASONS, inspect_entries, page_was_served
+from chartlab.sources.entries import SONG, complete_entries
+from chartlab.sources.pages import DROP_REASONS, inspect_entries
 from chartlab.sources.tables import publish, read_table
 
 
@@ -18,7 +25,7 @@ def extraction_summary(pages: DataFrame, inspected: DataFrame) -> DataFrame:
     """Per page, its ``status`` and how many of its inspected entries were kept or dropped."""
     is_kept = F.col("drop_reason").isNull()
     conditions = {
-        "entries": F.lit(True),
+        "entries": F.col("pos").isNotNull(),
         "kept": is_kept,
         **{reason: F.col("drop_reason") == reason for reason in DROP_REASONS},
         "by_fallback": is_kept & F.col("by_fallback"),
@@ -27,17 +34,13 @@ def extraction_summary(pages: DataFrame, inspected: DataFrame) -> DataFrame:
         *(F.count_if(condition).alias(name) for name, condition in conditions.items())
     )
     status = (
-        F.when(~F.col("served"), "failed")
+        F.when(F.col("entries").isNull(), "failed")
         .when(F.col("entries") == 0, "empty")
         .when(F.col("kept") < F.col("entries"), "partial")
         .otherwise("ok")
     )
-    return (
-        pages.select("page_id", page_was_served().alias("served"))
-        .join(counts, "page_id", "left")
-        .fillna(0, list(conditions))
-        .select("page_id", status.alias("status"), *conditions)
-    )
+    summary = pages.join(counts, "page_id", "left")
+    return summary.select("page_id", status.alias("status"), *conditions).fillna(0)
 
 
 def chart_revisions(entries: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def chart_revisions(entries: DataFrame) -> DataFrame:
     A page takes part in at most two revisions, as the later and as the earlier capture. Its
     entries are routed to both, and one aggregate sets the old and new ranks side by side.
     """
-    pages = with_previous(captures(entries), WEEK, CAPTURE_ORDER, ["page_id"])
+    pages = with_previous(captures(entries), WEEK, CAPTURE_ORDER, ["page_id"]).rows
     revisions = pages.where(F.col("previous").isNotNull()).select(
         *WEEK,
         F.col("page_id").alias("later_page_id"),
@@ -76,6 +79,30 @@ def chart_revisions(entries: DataFrame) -> DataFrame:
     )
 
 
+def weeks_to_refetch(entries: DataFrame) -> DataFrame:
+    """The chart weeks that the archive lacks or holds only in part, with the ``reason``.
+
+    A week is ``missing`` if it falls a multiple of seven days after one captured week and at least
+    seven before the next. It is ``cut_off`` if its newest capture lists less than three quarters
+    as many entries as each of the captured weeks next to it.
+    """
+    pages = complete_entries(entries).groupBy(*WEEK, *CAPTURE_ORDER)
+    weeks = newest_captures(pages.agg((F.max("pos") + 1).cast("bigint").alias("listed")))
+    calendar = Window.partitionBy("chart").orderBy("chart_date")
+    usual = F.least(F.lag("listed").over(calendar), F.lead("listed").over(calendar))
+    days_to_next = F.datediff(F.lead("chart_date").over(calendar), "chart_date")
+    last_offset = F.greatest(days_to_next - DAYS_PER_WEEK, F.lit(0))
+    offsets = F.sequence(F.lit(0), last_offset, F.lit(DAYS_PER_WEEK))
+    reason = F.when(F.col("offset") > 0, "missing").when(F.col("is_short"), "cut_off")
+    return (
+        weeks.withColumns({"is_short": 4 * F.col("listed") < 3 * usual, "offsets": offsets})
+        .withColumn("offset", F.explode("offsets"))
+        .select("chart", F.date_add("chart_date", "offset"), reason)
+        .toDF(*WEEK, "reason")
+        .dropna(subset="reason")
+    )
+
+
 def audit_page_extraction_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -94,3 +121,14 @@ def audit_page_extraction_job(
 def chart_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what changed when the same chart week was captured again."""
     return chart_revisions(read_table(spark, data_dir, CHART_ENTRIES))
+
+
+def weeks_to_refetch_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the page fetcher's work list: chart weeks that are missing or were cut off.
+
+    Until they are fetched again, such weeks break streaks and show songs as dropping out.
+    """
+    weeks = weeks_to_refetch(read_table(spark, data_dir, CHART_ENTRIES))
+    return publish(weeks, output_dir, "weeks_to_refetch")

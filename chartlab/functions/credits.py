@@ -7,7 +7,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chartlab.functions.text import WHITE_SPACE, fold_white_space, is_digits
+from chartlab.functions.text import WHITE_SPACE, fold_white_space
 
 # What separates the artists of a credit line, longest first. They also match inside words,
 # because scraping glues linked names to the word between them ("AnnFeaturingBo").
@@ -35,7 +35,7 @@ _SEPARATOR = f"(?=[{_INITIALS}])(?:{'|'.join(map(re.escape, SEPARATORS))})"
 
 def is_credit_label(label: Column) -> Column:
     """Whether a label can be a credit line, rather than a figure, a badge or a stray letter."""
-    return ~is_digits(label) & (F.length(label) >= 2) & ~F.upper(label).isin(*STATUS_BADGES)
+    return ~label.rlike(rf"(?is)\A(?:[0-9]+|{'|'.join(STATUS_BADGES)}|.?)\z")
 
 
 def first_credit_label(labels: Column) -> Column:

@@ -17,7 +17,10 @@ def microseconds_between(start: Column, end: Column) -> Column:
 
 
 def varies(value: Column) -> Column:
-    """Aggregate: whether the group holds at least two different values."""
+    """Aggregate: whether the group holds at least two different values.
+
+    The variance cannot tell: merged from several tasks, that of a constant is not exactly zero.
+    """
     return F.min(value) < F.max(value)
 
 
@@ -27,7 +30,8 @@ def correlation(first: Column, second: Column) -> Column:
     Spark's own ``corr`` raises an error for a constant column under ANSI rules.
     """
     x, y = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
-    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    spread = F.sqrt(F.var_pop(x) * F.var_pop(y))
+    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), spread))
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

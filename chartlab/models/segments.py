@@ -8,9 +8,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlab.functions.measures import varies
 from chartlab.functions.tracks import has_audience
 from chartlab.models.training import feature_vector
-from chartlab.runtime import in_parallel, materialize
+from chartlab.runtime import in_parallel, materialize_measuring
 from chartlab.schemas import SONGS, TRACK_STATS
 from chartlab.sources.store import with_counts
 from chartlab.sources.tables import publish, read_tables
@@ -25,18 +26,19 @@ SEEDS = (1, 2, 3)
 def standard_features(songs: DataFrame, track_stats: DataFrame) -> DataFrame:
     """``FEATURES`` of each fully enriched song, scaled to mean 0 and standard deviation 1."""
     popularity, duration = F.col("spotify_track_popularity"), F.col("spotify_duration_ms")
-    raw = materialize(
-        with_counts(songs, track_stats)
-        .where(has_audience() & popularity.isNotNull() & (duration > 0))
-        .select(
+    enriched = with_counts(songs, track_stats).where(
+        has_audience() & popularity.isNotNull() & (duration > 0)
+    )
+    raw, *moments = materialize_measuring(
+        enriched.select(
             "song_id",
             F.log10("listeners").alias("reach"),
             F.log10(F.col("playcount") / F.col("listeners")).alias("repeat_listening"),
             popularity.cast("double").alias("popularity"),
             F.log10(duration).alias("length"),
-        )
+        ),
+        *(F.struct(F.avg(n), F.when(varies(F.col(n)), F.stddev_pop(n))) for n in FEATURES),
     )
-    moments = raw.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
     return raw.withColumns(
         {
             name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

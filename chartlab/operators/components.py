@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chartlab.operators import components_tasks
 from chartlab.operators.joins import join_aggregate
-from chartlab.runtime import materialize, ship_with_tasks
+from chartlab.runtime import materialize, materialize_measuring, ship_with_tasks
 
 ship_with_tasks(components_tasks)
 
@@ -44,8 +44,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     for seed in count():
         leaders = materialize(_leaders(links, seed))
         levels.append(leaders)
-        links = materialize(_contract(links, leaders))
-        if links.isEmpty():
+        links, remaining = materialize_measuring(_contract(links, leaders), F.count("*"))
+        if not remaining:
             break
 
     members = levels.pop()

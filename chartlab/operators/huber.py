@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from chartlab.functions.measures import varies
+
 # How much of its reweighting weight an outlier keeps in each candidate's curvature.
 _OUTLIER_SHARES = (1.0, 0.2, 1e-2, 1e-4, 1e-8)
 _GRADIENT_TOLERANCE = 1e-10
@@ -34,7 +36,7 @@ def fit_huber_line(points: DataFrame, threshold: float) -> HuberLine:
     points = points.select("x", "y").persist()
     try:
         size, centre, level, slope = points.agg(
-            F.count("*"), F.avg("x"), F.avg("y"), F.regr_slope("y", "x")
+            F.count("*"), F.avg("x"), F.avg("y"), F.when(varies(F.col("x")), F.regr_slope("y", "x"))
         ).first()
         if slope is None:
             return HuberLine(None, None, None, size)

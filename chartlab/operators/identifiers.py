@@ -3,20 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlab.operators.joins import join_aggregate
-from chartlab.operators.ordering import Order, number_rows
+from chartlab.operators.ordering import Numbered, Order, number_rows
+from chartlab.runtime import in_parallel
 from chartlab.sources.tables import Table
 
 
-def largest_id(id_column: str, tables: Sequence[DataFrame]) -> Column:
-    """A scalar subquery for the largest id in any of ``tables``, or 0 if they hold none."""
+def largest_id(id_column: str, tables: Sequence[DataFrame]) -> int:
+    """The largest id in any of ``tables``, or 0 if they hold none."""
     ids = reduce(DataFrame.union, (table.select(id_column) for table in tables))
-    return ids.agg(F.coalesce(F.max(id_column), F.lit(0))).scalar()
+    return ids.agg(F.zeroifnull(F.max(id_column))).first()[0]
+
+
+def with_new_ids(
+    rows: DataFrame, order: Order, id_column: str, holders: Sequence[DataFrame]
+) -> Numbered:
+    """Give rows consecutive ids in ``order``, starting above every id in ``holders``.
+
+    The holders include the tables that refer to the id, so that no dangling reference comes to
+    point at a new row.
+    """
+    numbered, start = in_parallel(
+        rows.sparkSession,
+        partial(number_rows, rows, order, id_column),
+        partial(largest_id, id_column, holders),
+    )
+    return Numbered(numbered.rows.withColumn(id_column, F.col(id_column) + start), numbered.size)
 
 
 def append_unknown(
@@ -26,18 +43,12 @@ def append_unknown(
     order: Order,
     referenced_by: Sequence[DataFrame],
 ) -> int:
-    """Append the candidates, one per natural key, that ``table`` lacks; return their number.
-
-    They get consecutive ids in ``order``. The ids start above every id in the table and in
-    ``referenced_by``, so that no dangling reference comes to point at a new row.
-    """
+    """Append the candidates, one per natural key, that ``table`` lacks; return their number."""
     (id_column,) = table.spec.key
     stored = table.read()
-    unknown = number_rows(candidates.join(stored, natural_key, "left_anti"), order, "_number")
-    if not unknown.size:
-        return 0
-    new_id = F.col("_number") + largest_id(id_column, [stored, *referenced_by])
-    return table.append(unknown.rows.withColumn(id_column, new_id))
+    unknown = candidates.join(stored, natural_key, "left_anti")
+    new = with_new_ids(unknown, order, id_column, [stored, *referenced_by])
+    return table.append(new.rows) if new.size else 0
 
 
 def with_id(rows: DataFrame, table: Table, natural_key: str, how: str = "inner") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins whose hot keys adaptive execution can split."""
+"""Joins that stay balanced with hot keys, and broadcasts that are checked for size."""
 
 from __future__ import annotations
 
@@ -8,6 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlab.functions.barrier import opaque
+from chartlab.runtime import materialize_measuring
+
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a join side of flat columns, and mark it for broadcast if it proves small.
+
+    Adaptive execution would find that out too, but only after shuffling the other, large side.
+    A side above ``MAX_BROADCAST_BYTES`` gets no mark and is joined by shuffle, as is any side in
+    a session that has turned broadcasts off.
+    """
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(16 * len(rows.columns)))
+    rows, size = materialize_measuring(rows, F.zeroifnull(F.sum(row_bytes)))
+    turned_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES and not turned_off else rows
 
 
 def join_aggregate(

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlab.runtime import materialize
+from chartlab.runtime import materialize_measuring
 
 Order = Sequence[Column | str]
 
@@ -32,16 +32,14 @@ class Numbered(NamedTuple):
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> Numbered:
     """Add the bigint column ``name``, which counts from 1 in ``order`` without gaps."""
-    sliced = _slice(rows, order)
-    (starts,) = _totals_before_slices(sliced, [F.count("*")])
+    sliced, (starts,) = _slice(rows, order, [F.lit(1)])
     number = _for_slice(starts) + F.col("_place") + 1
     return Numbered(sliced.withColumn(name, number).drop("_slice", "_place"), starts[-1])
 
 
 def with_running_totals(rows: DataFrame, order: Order, totals: Mapping[str, Column]) -> DataFrame:
     """Add, for each integer expression in ``totals``, its sum up to and including each row."""
-    sliced = _slice(rows, order)
-    starts = _totals_before_slices(sliced, [F.sum(value) for value in totals.values()])
+    sliced, starts = _slice(rows, order, list(totals.values()))
     so_far = (
         Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     )
@@ -57,41 +55,46 @@ def with_previous(
     keys: Sequence[str],
     order: Order,
     columns: Sequence[str],
-    block_size: int = 10_000,
-) -> DataFrame:
+    block_size: int = 1000,
+) -> Numbered:
     """Add ``previous``, a struct of ``columns`` from the preceding row with the same ``keys``.
 
     This is ``lag`` for keys of any size: it runs over fixed-size blocks of the overall order, and
     each block borrows the last row of the one before. ``previous`` is null on a key's first row.
-    ``sequence`` is added too: the row's number in the order of ``keys``, then ``order``.
+    The rows are numbered as ``sequence``, in the order of ``keys`` and then ``order``.
     """
-    numbered = number_rows(rows, [*keys, *order], "sequence").rows
+    numbered = number_rows(rows, [*keys, *order], "sequence")
     own_block = F.expr(f"(sequence - 1) div {block_size}")
     next_row_block = F.expr(f"sequence div {block_size}")
     window = Window.partitionBy("_block", *keys).orderBy("sequence")
-    return (
-        numbered.withColumn("_block", F.explode(F.sequence(own_block, next_row_block)))
+    linked = (
+        numbered.rows.withColumn("_block", F.explode(F.sequence(own_block, next_row_block)))
         .withColumn("previous", F.lag(F.struct(*columns)).over(window))
         .where(F.col("_block") == own_block)
-        .drop("_block")
     )
+    return Numbered(linked.drop("_block"), numbered.size)
 
 
-def _slice(rows: DataFrame, order: Order) -> DataFrame:
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(in_order.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
-
-
-def _totals_before_slices(sliced: DataFrame, sums: Sequence[Column]) -> list[list[int]]:
-    """For each sum, its total before every slice and, last, its overall total.
+def _slice(
+    rows: DataFrame, order: Order, values: Sequence[Column]
+) -> tuple[DataFrame, list[list[int]]]:
+    """The rows with ``_slice`` and ``_place``, and each value's sum before every slice and overall.
 
-    Collects one row per shuffle partition.
+    Collects one row per shuffle partition, unless adaptive execution has merged them into one.
     """
-    by_slice = {row[0]: row[1:] for row in sliced.groupBy("_slice").agg(*sums).collect()}
-    nothing = (0,) * len(sums)
-    in_order = [by_slice.get(index, nothing) for index in range(max(by_slice, default=0) + 1)]
-    return [list(accumulate(totals, initial=0)) for totals in zip(*in_order)]
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sums = [F.zeroifnull(F.sum(value)) for value in values]
+    sliced, last_slice, *overall = materialize_measuring(
+        in_order.withColumns({"_slice": F.spark_partition_id(), "_place": place}),
+        F.max("_slice"),
+        *sums,
+    )
+    totals = [overall]
+    if last_slice:
+        by_slice = {row[0]: row[1:] for row in sliced.groupBy("_slice").agg(*sums).collect()}
+        totals = [by_slice.get(index, [0] * len(sums)) for index in range(last_slice + 1)]
+    return sliced, [list(accumulate(column, initial=0)) for column in zip(*totals)]
 
 
 def _for_slice(values: Sequence[int]) -> Column:

@@ -18,7 +18,7 @@ from chartlab.operators.picking import top_k
 from chartlab.plans.ingest import ARRIVAL, add_songs, first_entries, new_chart_entries
 from chartlab.plans.track_metadata import look_up_metadata, songs_without_track, store_lookups
 from chartlab.plans.track_stats import look_up_stats, songs_without_stats
-from chartlab.runtime import in_parallel, materialize
+from chartlab.runtime import in_parallel, materialize, materialize_measuring
 from chartlab.schemas import CHART_PAGES, SEARCH_RESPONSES, STATS_RESPONSES
 from chartlab.sources.entries import SONG
 from chartlab.sources.pages import extract_chart_entries
@@ -30,34 +30,41 @@ log = logging.getLogger(__name__)
 
 BATCH_SIZE = 25
 
+_ITEM_COLUMNS = ["job", "slot", *SONG, "stored"]
+
 
 def next_batch(queue: DataFrame, order: Order, limit: int = BATCH_SIZE) -> DataFrame:
     """The first ``limit`` items of a queue, each with its ``slot`` from 1."""
-    return materialize(top_k(queue, order, limit).withColumnRenamed("position", "slot"))
+    return top_k(queue, order, limit).withColumnRenamed("position", "slot")
 
 
 def ingest_batch(store: Store, entries: DataFrame, limit: int = BATCH_SIZE) -> DataFrame:
     """Ingest the next entries of unseen songs. A song listed twice uses up two slots."""
     unseen = new_chart_entries(entries, store.songs.read(), store.artists.read())
-    batch = next_batch(unseen, ARRIVAL, limit)
-    add_songs(store, first_entries(batch, SONG))
-    return _taken("ingest", batch, F.col("slot") == F.min("slot").over(Window.partitionBy(*SONG)))
+    is_first = F.col("slot") == F.min("slot").over(Window.partitionBy(*SONG))
+    batch, stored = _take("ingest", next_batch(unseen, ARRIVAL, limit), is_first)
+    if stored:
+        add_songs(store, first_entries(batch, SONG))
+    return batch.select(*_ITEM_COLUMNS)
 
 
 def stats_batch(store: Store, responses: DataFrame, limit: int = BATCH_SIZE) -> DataFrame:
     """Look up the counts of the pending songs with the lowest ids, parsing only their responses."""
-    batch = next_batch(songs_without_stats(store), ["song_id"], limit)
-    lookups = materialize(look_up_stats(batch, responses.join(batch, SONG, "left_semi")))
-    store.track_stats.append(lookups.where(is_hit()))
-    return _taken("stats", lookups, is_hit())
+    songs = materialize(next_batch(songs_without_stats(store), ["song_id"], limit))
+    lookups = look_up_stats(songs, responses.join(songs, SONG, "left_semi"))
+    batch, stored = _take("stats", lookups, is_hit())
+    if stored:
+        store.track_stats.append(batch.where("stored"))
+    return batch.select(*_ITEM_COLUMNS)
 
 
 def metadata_batch(store: Store, responses: DataFrame, limit: int = BATCH_SIZE) -> DataFrame:
     """Look up the tracks of the pending songs with the lowest ids, parsing only their responses."""
-    batch = next_batch(songs_without_track(store), ["song_id"], limit)
-    lookups = materialize(look_up_metadata(batch, responses.join(batch, "query", "left_semi")))
-    store_lookups(store, lookups)
-    return _taken("metadata", lookups, is_hit())
+    songs = materialize(next_batch(songs_without_track(store), ["song_id"], limit))
+    lookups = look_up_metadata(songs, responses.join(songs, "query", "left_semi"))
+    batch, _ = _take("metadata", lookups, is_hit())
+    store_lookups(store, batch)
+    return batch.select(*_ITEM_COLUMNS)
 
 
 def run_in_batches_job(
@@ -88,10 +95,9 @@ def run_in_batches_job(
     return reduce(DataFrame.union, taken).select("job", "run", "slot", *SONG, "stored")
 
 
-def _taken(job: str, batch: DataFrame, stored: Column) -> DataFrame:
-    items = batch.select(
-        F.lit(job).alias("job"), "slot", *SONG, F.coalesce(stored, F.lit(False)).alias("stored")
-    )
-    counts = items.agg(F.count("*"), F.count_if("stored")).first()
-    log.info("The %s batch attempted %d items and stored %d", job, *counts)
-    return items
+def _take(job: str, batch: DataFrame, stored: Column) -> tuple[DataFrame, int]:
+    """Fix a batch, report its counts, and return it with the number of items to store."""
+    marked = batch.withColumns({"job": F.lit(job), "stored": F.coalesce(stored, F.lit(False))})
+    batch, attempted, to_store = materialize_measuring(marked, F.count("*"), F.count_if("stored"))
+    log.info("The %s batch attempts %d items and stores %d", job, attempted, to_store)
+    return batch, to_store

@@ -10,11 +10,10 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chartlab.operators.identifiers import append_unknown, largest_id, with_id
-from chartlab.operators.ordering import number_rows
+from chartlab.operators.identifiers import append_unknown, with_id, with_new_ids
 from chartlab.runtime import materialize
 from chartlab.schemas import ARTISTS, CHART_ENTRIES, CHART_PAGES, METADATA, SONGS
 from chartlab.sources.entries import SONG, complete_entries, with_main_artist
@@ -73,25 +72,22 @@ def add_songs(
     Artists are written before songs. A run that stops in between leaves only artists without
     songs, which the next run finds and uses.
     """
-    new = number_rows(unseen, ["first"], "number")
-    attempted = 0
+    holders = [store.songs.read(), *referenced_by]
+    new = with_new_ids(unseen.withColumnRenamed("artist", "name"), ["first"], "song_id", holders)
+    counts = IngestCounts(0, 0)
     if new.size:
-        holders = [store.songs.read(), *referenced_by]
-        names = new.rows.withColumnRenamed("artist", "name")
-        debuts = names.groupBy("name").agg(F.min("number").alias("debut"))
+        debuts = new.rows.groupBy("name").agg(F.min("song_id").alias("debut"))
         append_unknown(store.artists, debuts, "name", ["debut"], holders)
+        attempts = Observation()
+        no_metadata = {name: F.lit(None).cast(kind) for name, kind in METADATA.items()}
         store.songs.append(
-            with_id(names, store.artists, "name").select(
-                (F.col("number") + largest_id("song_id", holders)).alias("song_id"),
-                "first.rank",
-                "title",
-                "artist_id",
-                *(F.lit(None).cast(kind).alias(name) for name, kind in METADATA.items()),
-            )
+            with_id(new.rows, store.artists, "name")
+            .observe(attempts, F.sum("entries").alias("entries"))
+            .withColumns({"rank": F.col("first.rank"), **no_metadata})
         )
-        attempted = new.rows.agg(F.sum("entries")).first()[0]
-    log.info("Attempted %d entries and inserted %d songs", attempted, new.size)
-    return IngestCounts(attempted, new.size)
+        counts = IngestCounts(attempts.get["entries"], new.size)
+    log.info("Attempted %d entries and inserted %d songs", *counts)
+    return counts
 
 
 def ingest_chart_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

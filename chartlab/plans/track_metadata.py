@@ -12,7 +12,7 @@ from chartlab.operators.identifiers import append_unknown, with_id
 from chartlab.operators.picking import first_per_key, last_per_key
 from chartlab.plans.lookups import pending_metadata
 from chartlab.plans.maintenance import evolve_song_schema
-from chartlab.runtime import materialize
+from chartlab.runtime import materialize_measuring
 from chartlab.schemas import ALBUMS, ARTISTS, METADATA, SEARCH_RESPONSES, SONGS, TRACK_ATTRIBUTES
 from chartlab.sources.responses import is_hit, parse_search, search_hits
 from chartlab.sources.store import Store, open_store
@@ -62,10 +62,11 @@ def update_song_metadata(store: Store, updates: DataFrame, first_by: str) -> int
     Albums are written before songs. A run that stops in between leaves only albums without songs,
     which the next run finds and uses.
     """
-    updates = materialize(updates)
-    if updates.isEmpty():
+    updates, songs, hits = materialize_measuring(updates, F.count("*"), F.count("spotify_album_id"))
+    if not songs:
         return 0
-    add_albums(store, updates.dropna(subset="spotify_album_id"), first_by)
+    if hits:
+        add_albums(store, updates.dropna(subset="spotify_album_id"), first_by)
     return store.songs.upsert(with_id(updates, store.albums, "spotify_album_id", "left"))
 
 

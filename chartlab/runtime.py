@@ -9,7 +9,7 @@ from types import ModuleType
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chartlab import filesystem
 from chartlab.session import is_local
@@ -47,6 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+    """``materialize``, followed by the values of ``aggregates``, which need no pass of their own."""
+    observation = Observation()
+    named = [aggregate.alias(f"measure_{index}") for index, aggregate in enumerate(aggregates)]
+    return materialize(rows.observe(observation, *named)), *observation.get.values()
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 

@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     # Split the partition of a hot join key even when the next operator then needs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash instead of by sorting wherever all partitions of one side prove this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Let the repeated steps of iterative and streaming jobs share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Captured text compresses twentyfold, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # JSON allows a member to repeat; the last one counts.
@@ -25,6 +29,7 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

@@ -24,16 +24,15 @@ VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-ENTRY_TEXTS = pa.schema(
+ENTRY_TEXTS = pa.struct(
     [
-        ("page_id", pa.int64()),
-        ("pos", pa.int32()),
         ("rank_text", pa.string()),
         ("title", pa.string()),
         ("near_labels", pa.list_(pa.string())),
         ("all_labels", pa.list_(pa.string())),
     ]
 )
+SCANNED_PAGE = pa.schema([("page_id", pa.int64()), ("entries", pa.list_(ENTRY_TEXTS))])
 
 # Every alternative may end at the end of the page, so cut-off markup causes no backtracking.
 _MARKUP = re.compile(
@@ -63,16 +62,11 @@ class _Element:
 
 
 def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``(page_id, html)`` into batches of ``ENTRY_TEXTS``."""
+    """Turn batches of ``(page_id, html)`` into batches of ``SCANNED_PAGE``."""
     for batch in batches:
         describe = cache(_describe_tag)
-        rows = [
-            (page_id, pos, *texts)
-            for page_id, page in zip(batch["page_id"].to_pylist(), batch["html"])
-            for pos, texts in enumerate(scan_page(page.as_py(), describe))
-        ]
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), schema=ENTRY_TEXTS)
+        entries = [scan_page(page.as_py(), describe) for page in batch["html"]]
+        yield pa.record_batch([batch["page_id"], entries], schema=SCANNED_PAGE)
 
 
 def scan_page(page: str, describe: Callable | None = None) -> list[tuple]:

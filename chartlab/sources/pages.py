@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -19,34 +19,32 @@ ship_with_tasks(markup)
 DROP_REASONS = ("bad_rank", "no_title", "no_artist")
 
 
-def page_was_served() -> Column:
-    """Whether a fetch gave a page. Error pages can hold stale entries and are never read."""
-    status = F.col("http_status")
-    return status.isNotNull() & (status < 400) & F.col("html").isNotNull()
-
-
 def inspect_entries(pages: DataFrame) -> DataFrame:
-    """Every entry of every served page, complete or not. Needs no shuffle.
+    """Every entry of every page that was served, complete or not. Needs no shuffle.
 
-    ``drop_reason`` is null for a complete entry. ``by_fallback`` tells that no credit line stood
-    next to the title, which is the first sign of a changed layout.
+    Error pages can hold stale entries and give no row. A served page without entries gives one
+    row with a null ``pos``. ``drop_reason`` is null only for a complete entry. ``by_fallback``
+    tells that no credit line stood next to the title, the first sign of a changed layout.
     """
     texts = (
-        pages.where(page_was_served())
+        pages.where((F.col("http_status") < 400) & F.col("html").isNotNull())
         .select("page_id", "html")
-        .mapInArrow(markup.scan_batches, from_arrow_schema(markup.ENTRY_TEXTS))
-        .withColumn("near_credit", opaque(first_credit_label(F.col("near_labels"))))
+        .mapInArrow(markup.scan_batches, from_arrow_schema(markup.SCANNED_PAGE))
+        .select("page_id", F.posexplode_outer("entries").alias("pos", "entry"))
+        .withColumn("near_credit", opaque(first_credit_label(F.col("entry.near_labels"))))
     )
+    fallback = first_credit_label(F.col("entry.all_labels"))
     entries = texts.select(
         "page_id",
         "pos",
-        parse_digits(F.col("rank_text")).alias("rank"),
-        "title",
-        F.coalesce("near_credit", first_credit_label(F.col("all_labels"))).alias("raw_artist"),
+        parse_digits(F.col("entry.rank_text")).alias("rank"),
+        "entry.title",
+        F.coalesce("near_credit", fallback).alias("raw_artist"),
         F.col("near_credit").isNull().alias("by_fallback"),
     )
     drop_reason = (
-        F.when(F.coalesce("rank", F.lit(0)) == 0, "bad_rank")
+        F.when(F.col("pos").isNull(), "no_entry")
+        .when(F.zeroifnull("rank") == 0, "bad_rank")
         .when(F.coalesce("title", F.lit("")) == "", "no_title")
         .when(F.col("raw_artist").isNull(), "no_artist")
     )

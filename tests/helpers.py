@@ -70,14 +70,17 @@ def assert_matches_sql(frame, sql, folder):
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def as_on_a_cluster(spark):

@@ -52,7 +52,7 @@ def test_running_totals(skewed, skewed_rows):
 
 @pytest.mark.parametrize("block_size", [1, 16])
 def test_previous_rows_are_found_across_blocks(skewed, skewed_rows, block_size):
-    found = with_previous(skewed, ["key"], ["time"], ["time"], block_size)
+    found = with_previous(skewed, ["key"], ["time"], ["time"], block_size).rows
     expected = [
         (key, time, before[1] if before[0] == key else None)
         for (key, time, _), before in zip(skewed_rows, [(None,), *skewed_rows])
