@@ -1,3 +1 @@
 """Music-chart ingestion, enrichment and analytics on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -39,7 +39,8 @@ def monthly_sketches(entries: DataFrame) -> DataFrame:
 
 def distinct_charted(sketches: DataFrame) -> DataFrame:
     """Estimated numbers of different songs and artists per month, per year and for ``all``."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
+    periods = F.array(month, year, F.lit("all"))
     estimates = (
         F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("songs", "artists")
     )

@@ -21,7 +21,9 @@ PIE_SLICES = 10
 MAX_RANK = 100
 
 
-def leaderboard(totals: DataFrame, label: str, measure: str, k: int = LEADERBOARD_SIZE) -> DataFrame:
+def leaderboard(
+    totals: DataFrame, label: str, measure: str, k: int = LEADERBOARD_SIZE
+) -> DataFrame:
     """The ``k`` labels with the greatest sum of ``measure``."""
     by_label = totals.groupBy(label).agg(F.sum(measure).alias(measure))
     return top_k(by_label, [F.desc(measure), F.desc_nulls_last(label)], k)
@@ -77,7 +79,9 @@ def frequency_series(frequencies: DataFrame) -> DataFrame:
     )
 
 
-def play_shares(playcounts: DataFrame, slices: int = PIE_SLICES, as_text: bool = False) -> DataFrame:
+def play_shares(
+    playcounts: DataFrame, slices: int = PIE_SLICES, as_text: bool = False
+) -> DataFrame:
     """The leading artists of a play-count leaderboard, each with its share of their plays.
 
     ``as_text`` chooses them in the legacy order, in which 9 beats 12.

@@ -56,7 +56,8 @@ def popularity_history(responses: DataFrame) -> DataFrame:
     hits = search_hits(responses).select(
         track, "fetched_at", "response_id", F.col("spotify_track_popularity").alias("popularity")
     )
-    readings = last_per_key(hits.dropna(subset="popularity"), [track, "fetched_at"], ["response_id"])
+    rated = hits.dropna(subset="popularity")
+    readings = last_per_key(rated, [track, "fetched_at"], ["response_id"])
     compared = with_previous(readings, [track], ["fetched_at"], ["popularity"])
     is_change = ~F.col("popularity").eqNullSafe(F.col("previous.popularity"))
     starts = compared.rows.where(is_change).select(
@@ -82,9 +83,10 @@ def plays_at_chart_date(entries: DataFrame, responses: DataFrame) -> DataFrame:
     however many charts list it and however often it was looked up. Repeated places are merged
     after the join, whose partitioning serves for that too.
     """
+    reading = ["response_id", "listeners", "playcount"]
     hits = stats_hits(responses).withColumn("day", F.col("fetched_at").cast("date"))
     daily = last_per_key(hits, [*SONG, "day"], ["fetched_at", "response_id"]).select(
-        *SONG, "day", F.struct("response_id", "listeners", "playcount").alias("hit")
+        *SONG, "day", F.struct(*reading).alias("hit")
     )
     listed = complete_entries(entries).select("title", "raw_artist", "chart_date").distinct()
     asked = with_main_artist(listed).select(*SONG, F.col("chart_date").alias("day")).distinct()
@@ -97,7 +99,7 @@ def plays_at_chart_date(entries: DataFrame, responses: DataFrame) -> DataFrame:
         .select(*SONG, F.col("day").alias("chart_date"), "known.*")
     )
     places = join_aggregate(current_entries(entries), known, [*SONG, "chart_date"], "left")
-    return lowest_ranks(places).select(*WEEK, *SONG, "rank", "response_id", "listeners", "playcount")
+    return lowest_ranks(places).select(*WEEK, *SONG, "rank", *reading)
 
 
 def playcount_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:

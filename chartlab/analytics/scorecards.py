@@ -87,7 +87,8 @@ def play_concentration_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _song_counts() -> list[Column]:
-    return [F.count("*").alias("songs"), F.count_if(F.col("rank") <= MAX_RANK).alias("top100_songs")]
+    is_top100 = F.col("rank") <= MAX_RANK
+    return [F.count("*").alias("songs"), F.count_if(is_top100).alias("top100_songs")]
 
 
 def _artist_plays(track_stats: DataFrame) -> DataFrame:

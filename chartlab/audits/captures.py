@@ -58,7 +58,9 @@ def chart_revisions(entries: DataFrame) -> DataFrame:
     sides = revisions.withColumn("page_id", F.explode(F.array("later_page_id", "previous_page_id")))
     is_later = F.col("page_id") == F.col("later_page_id")
     old_rank, new_rank = F.col("old_rank"), F.col("new_rank")
-    change = F.when(old_rank.isNull(), "added").when(new_rank.isNull(), "removed").otherwise("moved")
+    change = (
+        F.when(old_rank.isNull(), "added").when(new_rank.isNull(), "removed").otherwise("moved")
+    )
     return (
         entries_on_pages(entries, sides)
         .groupBy(*revisions.columns, *SONG)

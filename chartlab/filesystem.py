@@ -29,6 +29,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total length of the files under a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     system, location = _resolve(spark, path)
@@ -62,14 +68,11 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
-def move_into_place(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file to ``target``, replacing the file that has this name."""
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file ``target`` the content of a small file on the same file system."""
     system, location = _resolve(spark, source)
-    package = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(package.Options.Rename, 1)
-    options[0] = package.Options.Rename.OVERWRITE
-    context = package.FileContext.getFileContext(system.getUri(), system.getConf())
-    context.rename(system.makeQualified(location), _resolve(spark, target)[1], options)
+    files = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    files.copy(system, location, system, _resolve(spark, target)[1], False, system.getConf())
 
 
 def _resolve(spark: SparkSession, path: str):

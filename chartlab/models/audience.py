@@ -49,9 +49,8 @@ def predict_playcount(
         F.col("prediction") - F.col("label"),
         F.col("reach") * F.lit(slope) + F.lit(intercept) - F.col("label"),
     )
-    return scored.select(
-        "song_id", "held_out", F.col("label").alias("actual"), F.col("prediction").alias("predicted")
-    )
+    named = scored.withColumnsRenamed({"label": "actual", "prediction": "predicted"})
+    return named.select("song_id", "held_out", "actual", "predicted")
 
 
 def impute_popularity(

@@ -63,10 +63,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     """Each node's ``leader``: the node with the lowest random draw that any task connects it to."""
     node_type = links.schema["source"].dataType.simpleString()
+    schema = f"node {node_type}, leader {node_type}, draw bigint"
     draws = [F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in ("source", "target")]
     return (
         links.select("source", "target", *draws)
-        .mapInArrow(components_tasks.local_leaders, f"node {node_type}, leader {node_type}, draw bigint")
+        .mapInArrow(components_tasks.local_leaders, schema)
         .groupBy("node")
         .agg(F.min(F.struct("draw", "leader"))["leader"].alias("leader"))
     )

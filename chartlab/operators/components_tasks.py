@@ -13,7 +13,7 @@ _BATCHES_PER_CHUNK = 200
 
 
 def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node of a chunk of links, the node with the lowest draw that the chunk joins it to."""
+    """For each node in a chunk of links, the node with the lowest draw that the chunk reaches."""
     batches = iter(batches)
     while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
         links = pa.Table.from_batches(chunk)

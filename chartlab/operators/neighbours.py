@@ -24,7 +24,7 @@ ship_with_tasks(neighbours_tasks)
 # The pivots are collected and sent to every task, so their number is capped. Cells then grow.
 MAX_CELLS = 4096
 
-_VISITS = "cell int, home_block bigint, ids array<bigint>, vectors array<double>, bars array<double>"
+_VISIT = "cell int, home_block bigint, ids array<bigint>, vectors array<double>, bars array<double>"
 
 
 def nearest_neighbours(items: DataFrame, k: int, block_size: int = 1000) -> DataFrame:
@@ -43,12 +43,14 @@ def nearest_neighbours(items: DataFrame, k: int, block_size: int = 1000) -> Data
         )
     )
     radii, sizes = np.full(cells, -np.inf), [0] * cells
-    for cell, radius, members in placed.groupBy("cell").agg(F.max("offset"), F.count("*")).collect():
+    extents = placed.groupBy("cell").agg(F.max("offset"), F.count("*"))
+    for cell, radius, members in extents.collect():
         radii[cell], sizes[cell] = radius, members
 
     blocks = materialize(_pack_blocks(placed, sizes, block_size))
-    visits = blocks.mapInPandas(partial(neighbours_tasks.plan_visits, pivots, radii, k), _VISITS)
+    visits = blocks.mapInPandas(partial(neighbours_tasks.plan_visits, pivots, radii, k), _VISIT)
     hosts = blocks.toDF("cell", "block", "host_ids", "host_vectors")
+    # Spark cannot estimate the size of packed rows, so it must not choose to broadcast them.
     away = visits.hint("merge").join(hosts, "cell").where(F.col("block") != F.col("home_block"))
     at_home = hosts.withColumns({"ids": F.col("host_ids"), "vectors": F.col("host_vectors")})
     candidates = away.unionByName(at_home, allowMissingColumns=True).mapInPandas(

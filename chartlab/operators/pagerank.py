@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chartlab.functions.barrier import opaque
 from chartlab.operators.joins import join_aggregate
-from chartlab.runtime import materialize
+from chartlab.runtime import materialize, materialize_measuring
 
 _STEPS_PER_CHECKPOINT = 6
 _MAX_CHECKPOINTS = 100
@@ -35,11 +35,11 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
 
     Scores add up to 1, and each is within ``tolerance`` of its exact value, relatively. That holds
     once no node's equation is off by more than ``tolerance`` times the teleport term, because the
-    errors solve the same non-negative system as the scores, with the residuals in that term's place.
+    errors solve the same non-negative system as the scores, with the residuals for that term.
     """
     arcs = materialize(both_directions(links))
-    nodes = arcs.groupBy("source").agg(F.sum("weight").alias("strength"))
-    size, total = nodes.agg(F.count("*"), F.sum("strength")).first()
+    strengths = arcs.groupBy("source").agg(F.sum("weight").alias("strength"))
+    nodes, size, total = materialize_measuring(strengths, F.count("*"), F.sum("strength"))
     if not size:
         return nodes.withColumn("score", F.lit(0.0)).toDF("node", "strength", "score")
 
@@ -51,8 +51,8 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
     for _ in range(_MAX_CHECKPOINTS):
         for boost in islice(boosts, _STEPS_PER_CHECKPOINT):
             state = _step(transitions, state, teleport, boost)
-        state = materialize(state)
-        residual = state.agg(F.max(F.abs(F.col("walked") - F.col("earlier")))).first()[0]
+        largest_move = F.max(F.abs(F.col("walked") - F.col("earlier")))
+        state, residual = materialize_measuring(state, largest_move)
         if residual <= tolerance * teleport:
             scores = nodes.join(state.select("source", "walked"), "source")
             return scores.toDF("node", "strength", "score")
@@ -66,7 +66,7 @@ def _transitions(arcs: DataFrame, nodes: DataFrame, damping: float) -> DataFrame
     a step. So a step reads the state only once, and the plan grows linearly with the steps.
     """
     share = damping * F.col("weight") / F.col("strength")
-    moves = join_aggregate(arcs, nodes, ["source"]).select("source", "target", share.alias("share"))
+    moves = arcs.join(nodes, "source").select("source", "target", share.alias("share"))
     loops = nodes.select("source", F.col("source").alias("target"))
     return moves.unionByName(loops, allowMissingColumns=True)
 

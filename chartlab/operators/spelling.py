@@ -15,12 +15,13 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """``text_a`` and ``text_b`` for each pair at edit distance 1, once and in either order.
 
     ``texts`` has one row per distinct ``text``, with a unique ``id``. Gaps are shuffled as hashes
-    beside that id; the final distance check only guards against hash collisions.
+    beside that id; the final distance check only guards against hash collisions. Spark's size
+    estimates miss the explosion into gaps, hence the hint that rules out a broadcast.
     """
     text, place = F.col("text"), F.col("place")
     before = F.left(text, place)
     character = F.substr(text, place + 1, F.lit(1))
-    places = texts.select("id", text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("place"))
+    places = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
     at_character = places.where(character != "").select(
         "id",
         F.xxhash64(before, F.substr(text, place + 2)).alias("gap"),
@@ -32,7 +33,7 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
         .union(at_insertion.select("id", "gap", F.lit(True)))
         .toDF("partner_id", "gap", "is_shorter")
     )
-    # Dropping any letter of a run such as "oo" gives the same shorter text, so only the first counts.
+    # Dropping either letter of "oo" gives the same shorter text, so only a run's first counts.
     counts_once = F.when(F.col("is_shorter"), F.col("starts_run")).otherwise(
         F.col("id") < F.col("partner_id")
     )

@@ -48,7 +48,9 @@ def refresh_and_report_job(
     return publish_reports_job(spark, store.folder, report_dir).union(sizes)
 
 
-def rebuild_store_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def rebuild_store_job(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Build a store from nothing but the entry archive, the pages and the responses.
 
     The archive is loaded first because it is the older source. Returns every song built, with its

@@ -57,14 +57,9 @@ def build_figure_data_job(
     """
     report_dir = report_dir or scratch_folder(spark, "reports")
     output_dir = output_dir or scratch_folder(spark, "output")
-    measures = {"artist_frequency": "frequency", "artist_playcounts": "total_playcount"}
-    write_reports(spark, store_dir, report_dir, measures)
-    boards = (
-        read_report(spark, report_dir, name).select(
-            "position", F.col("label").alias("artist"), F.col("value").cast("bigint").alias(measure)
-        )
-        for name, measure in measures.items()
-    )
+    names = ("artist_frequency", "artist_playcounts")
+    write_reports(spark, store_dir, report_dir, names)
+    boards = (read_report(spark, report_dir, name, "bigint") for name in names)
     figures = figure_data(*boards, *read_tables(spark, store_dir, SONGS, TRACK_STATS), legacy)
     writes = (
         partial(publish, marks.select(F.lit(name).alias("figure"), "*"), output_dir, name)

@@ -8,8 +8,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlab import filesystem
 from chartlab.operators.joins import join_aggregate
-from chartlab.runtime import in_parallel, materialize
+from chartlab.runtime import in_parallel, materialize_measuring
 from chartlab.schemas import ARTISTS, SONGS, STORE_TABLES, TRACK_STATS
 from chartlab.sources.store import Store, open_store, with_artist_name, with_counts
 from chartlab.sources.versions import expired_versions
@@ -53,10 +54,11 @@ def merge_artist_spellings(store: Store) -> DataFrame:
     """
     artists = store.artists.read()
     folded = artists.withColumn("folded_name", F.lower("name"))
-    merged_artists = materialize(_duplicates(folded, ["folded_name"], "artist_id"))
+    merged_artists, artist_count = _duplicates(folded, ["folded_name"], "artist_id")
     songs = _with_surviving_artist(store.songs.read(), merged_artists)
-    merged_songs = materialize(_duplicates(songs, ["artist_id", "title"], "song_id"))
-    if merged_artists.isEmpty() and merged_songs.isEmpty():
+    merged_songs, song_count = _duplicates(songs, ["artist_id", "title"], "song_id")
+    log.info("Merging %d artists and %d songs into others", artist_count, song_count)
+    if not artist_count and not song_count:
         return merged_songs
     track_stats = _with_surviving_artist(store.track_stats.read(), merged_artists)
     store.track_stats.replace(track_stats.join(merged_songs, "song_id", "left_anti"))
@@ -65,7 +67,9 @@ def merge_artist_spellings(store: Store) -> DataFrame:
     return merged_songs
 
 
-def ensure_tables_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def ensure_tables_job(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
     """Set up a store: import or create whichever of its four tables is absent.
 
     Returns the row count of each table.
@@ -102,30 +106,32 @@ def merge_artist_spellings_job(
 
 
 def compact_store_job(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Fold each stored table into one snapshot, and list the folders that are now unused.
+    """Fold each stored table into one snapshot, and list the folders that are no longer used.
 
-    Nothing is deleted, because a running query may still be reading those folders.
+    The list covers every table in the folder, so this serves for an output folder too. Nothing is
+    deleted, because a running query may still be reading those folders.
     """
     tables = [Store(spark, store_dir).table(spec) for spec in STORE_TABLES]
     spread = [table for table in tables if len(table.versions()) > 1]
     in_parallel(spark, *(partial(table.replace, table.read()) for table in spread))
     unused = [
-        (table.spec.name, version.path)
-        for table in tables
-        for version in expired_versions(spark, table.folder)
+        (folder.rpartition("/")[2], version.path)
+        for folder in filesystem.glob(spark, filesystem.join(store_dir, "*"))
+        for version in expired_versions(spark, folder)
     ]
     return spark.createDataFrame(unused, "table_name string, unused_folder string")
 
 
-def _duplicates(rows: DataFrame, keys: list[str], id_column: str) -> DataFrame:
-    """The ids that share their ``keys`` with a lower id, each with the lowest as survivor."""
+def _duplicates(rows: DataFrame, keys: list[str], id_column: str) -> tuple[DataFrame, int]:
+    """The ids that share their ``keys`` with a lower ``survivor_id``, and their number."""
     survivors = (
         rows.groupBy(*keys)
         .agg(F.min(id_column).alias("survivor_id"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
     grouped = join_aggregate(rows, survivors, keys).select(id_column, "survivor_id")
-    return grouped.where(F.col(id_column) != F.col("survivor_id"))
+    merged = grouped.where(F.col(id_column) != F.col("survivor_id"))
+    return materialize_measuring(merged, F.count("*"))
 
 
 def _with_surviving_artist(rows: DataFrame, merged_artists: DataFrame) -> DataFrame:

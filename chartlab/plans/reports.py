@@ -14,13 +14,21 @@ from chartlab.functions.text import plain_number
 from chartlab.runtime import in_parallel, scratch_folder
 from chartlab.sources.csv_files import read_csv, write_csv_file
 
-# Each report's file name, and the job whose label and value columns it holds.
-REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    "summary_stats": summaries.summary_stats_job,
-    "artist_playcounts": leaderboards.artist_playcounts_job,
-    "avg_artist_ranks": leaderboards.artist_avg_rank_job,
-    "artist_frequency": leaderboards.artist_frequency_job,
-    "album_frequency": leaderboards.album_frequency_job,
+
+class Report(NamedTuple):
+    """The job that computes a report, and the two columns of its header."""
+
+    compute: Callable[[SparkSession, str], DataFrame]
+    label: str
+    value: str
+
+
+REPORTS = {
+    "summary_stats": Report(summaries.summary_stats_job, "metric", "value"),
+    "artist_playcounts": Report(leaderboards.artist_playcounts_job, "artist", "total_playcount"),
+    "avg_artist_ranks": Report(leaderboards.artist_avg_rank_job, "artist", "avg_rank"),
+    "artist_frequency": Report(leaderboards.artist_frequency_job, "artist", "frequency"),
+    "album_frequency": Report(leaderboards.album_frequency_job, "album", "frequency"),
 }
 
 
@@ -30,22 +38,24 @@ def write_reports(
     """Compute reports from a store and write each as ``<report_dir>/<name>.csv``."""
 
     def write(name: str) -> None:
-        report = REPORTS[name](spark, store_dir)
-        value = report.columns[-1]
-        as_text = report.withColumn(value, plain_number(F.col(value)))
-        write_csv_file(as_text, report_dir, f"{name}.csv")
+        compute, label, value = REPORTS[name]
+        as_text = plain_number(F.col(value)).alias(value)
+        records = compute(spark, store_dir).select("position", label, as_text)
+        write_csv_file(records, report_dir, f"{name}.csv")
 
     in_parallel(spark, *(partial(write, name) for name in names))
 
 
-def read_report(spark: SparkSession, report_dir: str, name: str) -> DataFrame:
-    """A written report as ``position``, ``label`` and ``value``, the last two as text.
+def read_report(spark: SparkSession, report_dir: str, name: str, number_type: str) -> DataFrame:
+    """A written report as ``position``, its label and its value, the last as ``number_type``.
 
     A CSV file whose fields may span lines is read by one task, so row ids follow the file.
     """
-    records = read_csv(spark, filesystem.join(report_dir, f"{name}.csv"), ["label", "value"])
+    _, label, value = REPORTS[name]
+    records = read_csv(spark, filesystem.join(report_dir, f"{name}.csv"), [label, value])
     position = (F.monotonically_increasing_id() + 1).cast("int")
-    return records.select(position.alias("position"), "label", "value")
+    number = F.nullif(value, F.lit("")).cast(number_type)
+    return records.select(position.alias("position"), label, number.alias(value))
 
 
 def publish_reports_job(
@@ -58,7 +68,6 @@ def publish_reports_job(
     report_dir = report_dir or scratch_folder(spark, "reports")
     write_reports(spark, store_dir, report_dir)
     records = (
-        read_report(spark, report_dir, name).select(F.lit(name).alias("report"), "*")
-        for name in REPORTS
+        read_report(spark, report_dir, name, "double").select(F.lit(name), "*") for name in REPORTS
     )
-    return reduce(DataFrame.union, records).withColumn("value", F.col("value").try_cast("double"))
+    return reduce(DataFrame.union, records).toDF("report", "position", "label", "value")

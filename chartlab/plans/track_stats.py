@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlab.operators.picking import last_per_key
 from chartlab.plans.lookups import pending_stats
-from chartlab.runtime import materialize
+from chartlab.runtime import materialize_measuring
 from chartlab.schemas import ARTISTS, SONGS, STATS_RESPONSES, TRACK_STATS
 from chartlab.sources.entries import SONG
 from chartlab.sources.responses import is_hit, parse_stats, stats_hits
@@ -34,9 +34,11 @@ def look_up_stats(songs: DataFrame, responses: DataFrame) -> DataFrame:
 def enrich_track_stats(store: Store, responses: DataFrame) -> int:
     """Append counts for the pending songs whose last response is a hit; return their number."""
     lookups = look_up_stats(songs_without_stats(store), responses)
-    appended = store.track_stats.append(lookups.where(is_hit()))
-    log.info("Appended statistics for %d songs", appended)
-    return appended
+    hits, found = materialize_measuring(lookups.where(is_hit()), F.count("*"))
+    if found:
+        store.track_stats.append(hits)
+    log.info("Appended statistics for %d songs", found)
+    return found
 
 
 def stats_changes(
@@ -70,10 +72,14 @@ def stats_changes(
 def refresh_track_stats(store: Store, responses: DataFrame) -> DataFrame:
     """Merge the newest counts into the store in one write, and return the rows that changed."""
     tables = store.songs.read(), store.artists.read(), store.track_stats.read()
-    changes = materialize(stats_changes(*tables, responses))
-    written = store.track_stats.upsert(changes)
-    updated = changes.where(F.col("action") == "updated").count()
-    log.info("Inserted %d statistics rows and updated %d", written - updated, updated)
+    changes, inserted, updated = materialize_measuring(
+        stats_changes(*tables, responses),
+        F.count_if(F.col("action") == "inserted"),
+        F.count_if(F.col("action") == "updated"),
+    )
+    if inserted or updated:
+        store.track_stats.upsert(changes)
+    log.info("Inserted %d statistics rows and updated %d", inserted, updated)
     return changes
 
 

@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
-    """``materialize``, followed by the values of ``aggregates``, which need no pass of their own."""
+    """The materialized rows, then the values of ``aggregates``, all from the same pass."""
     observation = Observation()
     named = [aggregate.alias(f"measure_{index}") for index, aggregate in enumerate(aggregates)]
     return materialize(rows.observe(observation, *named)), *observation.get.values()

@@ -37,7 +37,7 @@ def write_csv_file(report: DataFrame, folder: str, file_name: str) -> None:
     with filesystem.staging_folder(spark, folder) as staging:
         _save(ordered.write.mode("append"), staging)
         (part,) = filesystem.glob(spark, filesystem.join(staging, "part-*"))
-        filesystem.move_into_place(spark, part, filesystem.join(folder, file_name))
+        filesystem.copy_file(spark, part, filesystem.join(folder, file_name))
 
 
 def write_csv_folder(rows: DataFrame, folder: str) -> str:

@@ -101,17 +101,21 @@ class Table:
         versions = self.versions()
         if not versions:
             return self._no_rows().withColumns({"version": F.lit(0), "kind": F.lit(SNAPSHOT)})
-        rows = (
+        upserts = [version for version in versions[1:] if version.kind == UPSERT]
+        rows = self._scan(versions)
+        return self._without_superseded(rows, upserts) if upserts else rows
+
+    def _scan(self, versions: list[Version]) -> DataFrame:
+        return (
             self.spark.read.schema(self.spec.schema.add("version", BIGINT).add("kind", TEXT))
             .option("basePath", self.folder)
             .parquet(*(version.path for version in versions))
         )
-        has_upserts = any(version.kind == UPSERT for version in versions[1:])
-        return self._without_superseded(rows) if has_upserts else rows
 
-    def _without_superseded(self, rows: DataFrame) -> DataFrame:
+    def _without_superseded(self, rows: DataFrame, upserts: list[Version]) -> DataFrame:
+        """The upserts get a scan of their own, so Spark knows when they are small."""
         key = self.spec.key
-        changes = rows.where(F.col("kind") == UPSERT).select(*key, "version")
+        changes = self._scan(upserts).select(*key, "version")
         if not self.spec.unique_key:
             changes = changes.distinct()
         changes = changes.toDF(*(f"changed_{name}" for name in changes.columns))

@@ -17,9 +17,9 @@ from chartlab.analytics.weekly import (
     lowest_ranks,
     newest_captures,
 )
-from chartlab.operators.joins import join_aggregate
+from chartlab.operators.joins import broadcast_if_small
 from chartlab.operators.picking import last_per_key
-from chartlab.runtime import materialize
+from chartlab.runtime import materialize, materialize_measuring
 from chartlab.schemas import (
     BIGINT,
     CHART_ENTRIES,
@@ -73,8 +73,9 @@ def merge_weeks(chart: Table, entries: DataFrame) -> None:
 
     The stored table is read only for the dates in the batch, which Parquet statistics prune.
     """
-    landed = materialize(captures(entries))
-    dates = landed.agg(F.min("chart_date"), F.max("chart_date")).first()
+    landed, *dates = materialize_measuring(
+        captures(entries), F.min("chart_date"), F.max("chart_date")
+    )
     stored = chart.read().where(F.col("chart_date").between(*dates))
     contenders = stored.select(*WEEK, *CAPTURE_ORDER).distinct().unionByName(landed)
     winners = materialize(newest_captures(contenders).join(landed, "page_id", "left_semi"))
@@ -95,7 +96,8 @@ def update_artist_totals(output_dir: str, song_counts: DataFrame) -> None:
     songs = Table(song_counts.sparkSession, output_dir, CURRENT_SONG_COUNTS)
     songs.upsert(song_counts)
     totals = (
-        join_aggregate(songs.read(), song_counts.select("artist").distinct(), ["artist"])
+        songs.read()
+        .join(broadcast_if_small(song_counts.select("artist").distinct()), "artist", "left_semi")
         .groupBy("artist")
         .agg(F.count("*").alias("songs"), _total("listeners"), _total("playcount"))
     )

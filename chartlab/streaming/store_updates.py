@@ -7,13 +7,15 @@ are the state: a replayed batch finds its songs stored or filled, and changes no
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab.operators.picking import first_per_key
 from chartlab.plans import track_metadata, track_stats
 from chartlab.plans.ingest import ingest_entries
-from chartlab.runtime import in_parallel, materialize
+from chartlab.runtime import in_parallel, materialize, materialize_measuring
 from chartlab.schemas import (
     ARTISTS,
     BIGINT,
@@ -41,7 +43,13 @@ STATS_SOURCES = TableSpec(
 # The first hit for every key ever asked for, kept because its song may chart only later.
 FIRST_STATS_HITS = TableSpec(
     "first_stats_hits",
-    {"title": TEXT, "artist": TEXT, "response_id": BIGINT, "listeners": BIGINT, "playcount": BIGINT},
+    {
+        "title": TEXT,
+        "artist": TEXT,
+        "response_id": BIGINT,
+        "listeners": BIGINT,
+        "playcount": BIGINT,
+    },
     key=("title", "artist"),
 )
 FIRST_SEARCH_HITS = TableSpec(
@@ -65,9 +73,11 @@ def first_hits(hits: DataFrame, spec: TableSpec) -> DataFrame:
 
 def fill_stats(store: Store, hits: DataFrame) -> None:
     """Append counts for the pending songs that have one of ``first_hits``, noting its id first."""
-    filled = materialize(track_stats.songs_without_stats(store).join(hits, SONG))
-    store.table(STATS_SOURCES).upsert(filled)
-    store.track_stats.append(filled)
+    matched = track_stats.songs_without_stats(store).join(hits, SONG)
+    filled, songs = materialize_measuring(matched, F.count("*"))
+    if songs:
+        store.table(STATS_SOURCES).upsert(filled)
+        store.track_stats.append(filled)
 
 
 def fill_metadata(store: Store, hits: DataFrame) -> None:
@@ -187,12 +197,8 @@ def _keep_first_hits(kept: Table, hits: DataFrame) -> None:
 
 def _side_by_side(*streams: DataFrame) -> DataFrame:
     """Unite streams of different schemas, each as a struct column of its own."""
-    first, *others = (
-        stream.select(F.struct("*").alias(f"stream_{index}")) for index, stream in enumerate(streams)
-    )
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+    packed = (stream.select(F.struct("*").alias(f"stream_{n}")) for n, stream in enumerate(streams))
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), packed)
 
 
 def _take_apart(batch: DataFrame) -> list[DataFrame]:

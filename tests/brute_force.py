@@ -1,4 +1,4 @@
-"""Slow, obvious versions of page extraction and of the store, for the jobs that SQL cannot state."""
+"""Slow, obvious versions of page extraction and of the store, for jobs that SQL cannot state."""
 
 from __future__ import annotations
 
@@ -74,7 +74,8 @@ def inspected_entries(folder):
         if _was_answered(page):
             for pos, (rank, title, near, anywhere) in enumerate(entry_texts(page["html"] or "")):
                 credit = next(iter(credits(near + anywhere)), None)
-                yield page["page_id"], pos, _integer(rank, "[0-9]+"), title, credit, not credits(near)
+                by_fallback = not credits(near)
+                yield page["page_id"], pos, _integer(rank, "[0-9]+"), title, credit, by_fallback
 
 
 def page_entries(folder):
@@ -142,8 +143,8 @@ class MemoryStore:
             hit = answers.get(("track:{} artist:{}".format(*key),))
             taken.append((*key, bool(hit)))
             if hit:
-                song["album_id"] = self._find_or_add(self.albums, "album_id", "spotify_album_id", hit)
-                song.update({name: hit[name] for name in TRACK_ATTRIBUTES})
+                album_id = self._find_or_add(self.albums, "album_id", "spotify_album_id", hit)
+                song.update({name: hit[name] for name in TRACK_ATTRIBUTES}, album_id=album_id)
             elif not first_hit:
                 song.update(dict.fromkeys(METADATA))
         return taken
@@ -161,9 +162,10 @@ class MemoryStore:
 
     def tables(self):
         """The rows of each table as tuples."""
+        tables = self.artists, self.songs, self.albums, self.stats
         return {
             spec.name: [tuple(map(row.get, spec.columns)) for row in table.values()]
-            for spec, table in zip(STORE_TABLES, (self.artists, self.songs, self.albums, self.stats))
+            for spec, table in zip(STORE_TABLES, tables)
         }
 
     def _named_songs(self):

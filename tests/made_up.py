@@ -40,7 +40,7 @@ CREDITS = [
     "Jo feat. Kit",
     "Without Ed",
     "Cy: Ann, Bo",
-    "Ann Lee",
+    "Ann\u00a0Lee",
 ]
 TITLES = ["One", "one", " One", "Two, \"Too\"", "Line\nbreak", "Cr\rlf\r\n", "NULL", "a\\", "007"]
 
@@ -123,6 +123,9 @@ def awkward_tables(seed=0):
         )
         return pick([[None] * 6, *[[pick(pool) for pool in pools]] * 4])
 
+    def stored_counts():
+        return pick([0, 1, 9, 999, 1000]), pick([-1, 9, 12, 2**40])
+
     def count():
         return pick(["7", 7, " +12 ", "0", -3, 2**33, "40", 900, "1,204", "3.5", 2**63, None])
 
@@ -159,7 +162,7 @@ def awkward_tables(seed=0):
             for n, key in enumerate(song_keys)
         ],
         "lastfm_track_stats": [
-            (n, pick([2, 2, 4, *artist_ids, 95]), pick([0, 1, 9, 999, 1000]), pick([-1, 9, 12, 2**40]))
+            (n, pick([2, 2, 4, *artist_ids, 95]), *stored_counts())
             for n in [*draw.sample(range(0, 180, 3), 40), 1, 180]
         ],
         "chart_entries": with_repeats(entries),

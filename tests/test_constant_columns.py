@@ -41,7 +41,8 @@ def test_constant_listeners_give_no_line(songs):
 
 def test_constant_plays_give_a_flat_line(spark, songs):
     artists = spark.createDataFrame([(1, "Ann")], "artist_id bigint, name string")
-    fit = trend.loglog_fit_by_artist(artists, stats_of(songs, "rank", "spotify_duration_ms")).first()
+    stats = stats_of(songs, "rank", "spotify_duration_ms")
+    fit = trend.loglog_fit_by_artist(artists, stats).first()
     assert (fit.slope, fit.r_squared) == (0, None)
 
 

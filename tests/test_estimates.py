@@ -50,7 +50,8 @@ def test_the_scatter_sample_is_stratified_uniform_and_repeatable(spark, data_roo
     assert max(map(len, strata.values())) > 500 > min(map(len, strata.values()))
     for stratum, points in strata.items():
         chosen = [row for row in sample if row[3] == stratum]
-        assert len({row[:3] for row in chosen} & set(points)) == len(chosen) == min(500, len(points))
+        assert len(chosen) == min(500, len(points))
+        assert len({row[:3] for row in chosen} & set(points)) == len(chosen)
         assert sum(row[4] for row in chosen) == pytest.approx(len(points))
         for column in (0, 2):
             everyone, few = (sorted(row[column] for row in rows) for rows in (points, chosen))

@@ -25,7 +25,7 @@ def test_main_artist_of_known_credit_lines(check):
         "": "",
         "   ": "",
         "  Solo   Act ": "Solo Act",
-        "Ann Lee": "Ann Lee",
+        "Ann\u00a0Lee": "Ann Lee",
         "Ann Featuring Bo": "Ann",
         "AnnFeaturingBo": "Ann",
         "Ann feat. Bo": "Ann",
@@ -49,7 +49,7 @@ def test_main_artist_of_known_credit_lines(check):
 
 def test_main_artist_of_random_credit_lines(check):
     draw = random.Random(1)
-    parts = [*credits.SEPARATORS, "And", "Andy", "Mc", "ab", "C", "é", ".", ":", *" \n\r\t \x85"]
+    parts = [*credits.SEPARATORS, "And", "Andy", "Mc", "ab", *"Cé.: \n\r\t\u2003\x85"]
     lines = {"".join(draw.choices(parts, k=draw.randrange(9))) for _ in range(5000)}
     check(credits.main_artist, {line: brute_force.main_artist(line) for line in lines})
 
@@ -91,8 +91,8 @@ def test_plain_number_reads_back_exactly(check):
 
 
 def test_folding_of_titles_and_accents(check):
-    check(text.fold_title, {" Café \tNOIR ": "café noir"})
-    check(text.strip_accents, {"pløbe lée lée й": "plobe lee lee й"})
+    check(text.fold_title, {" Café\u00a0\tNOIR ": "café noir"})
+    check(text.strip_accents, {"pløbe lée le\u0301e й": "plobe lee lee й"})
 
 
 def test_release_year_and_decade(check):

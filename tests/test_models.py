@@ -51,7 +51,8 @@ def test_predicted_plays_beat_the_trend_line(spark, small_dir, tmp_path):
 
 
 def test_imputed_popularity_beats_the_mean(spark, small_dir):
-    popularity = dict(query(f"SELECT song_id, spotify_track_popularity {MEASURED_SONGS}", small_dir))
+    sql = f"SELECT song_id, spotify_track_popularity {MEASURED_SONGS}"
+    popularity = dict(query(sql, small_dir))
     training = {song: value for song, value in popularity.items() if value is not None and song % 5}
     rows = tuples(audience.impute_popularity_job(spark, small_dir))
     assert [row[:3] for row in rows] == [
@@ -78,8 +79,9 @@ def test_held_out_songs_do_not_influence_predictions(spark, tiny_dir):
         predictions(audience.predict_playcount, songs, falsified(stats, "playcount")),
         predictions(audience.predict_playcount, songs, stats),
     )
+    other_songs = falsified(songs, "spotify_track_popularity")
     assert_same_rows(
-        predictions(audience.impute_popularity, falsified(songs, "spotify_track_popularity"), stats),
+        predictions(audience.impute_popularity, other_songs, stats),
         predictions(audience.impute_popularity, songs, stats),
     )
 

@@ -28,7 +28,7 @@ def test_stats_outcomes(spark):
         GOOD: ("hit", 12, 340),
         f"\n {GOOD} \n": ("hit", 12, 340),
         stats_body(" +0 ", -(2**63)): ("hit", 0, -(2**63)),
-        r'{"a":1,"a":2,"track":{"listeners":"1","playcount":2}}': ("hit", 1, 2),
+        r'{"a":1,"a":2,"track":{"\u006cisteners":"\u0031","playcount":2}}': ("hit", 1, 2),
         **dict.fromkeys(malformed, ("malformed", None, None)),
         **dict.fromkeys(not_found, ("not_found", None, None)),
         **dict.fromkeys(incomplete, ("incomplete", None, None)),

@@ -87,11 +87,11 @@ def test_permanent_misses_block_only_a_capped_queue(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         artists=[(1, "Ann")],
-        songs=[(1, 1, "Unknown", 1), (2, 2, "Known", 1)],
-        stats_responses=[stats_response(1, "Ann", "Unknown"), stats_response(2, "Ann", "Known", 99)],
+        songs=[(1, 1, "Rare", 1), (2, 2, "Known", 1)],
+        stats_responses=[stats_response(1, "Ann", "Rare"), stats_response(2, "Ann", "Known", 99)],
     )
     capped = batches.run_in_batches_job(spark, data_dir, limit=1, runs=2).where("job = 'stats'")
-    assert tuples(capped) == [("stats", run, 1, "Unknown", "Ann", False) for run in (1, 2)]
+    assert tuples(capped) == [("stats", run, 1, "Rare", "Ann", False) for run in (1, 2)]
     assert tuples(track_stats.enrich_track_stats_job(spark, data_dir)) == [(2, 1, 10, 99, True)]
 
 
@@ -124,9 +124,9 @@ def test_a_stopped_job_restarts_to_the_same_store(spark, awkward_dir, tmp_path,
     job(spark, awkward_dir, broken.folder)
     assert contents(broken) == contents(unbroken)
 
-    finished = versions(broken)
+    files = set(tmp_path.rglob("*"))
     job(spark, awkward_dir, broken.folder)
-    assert versions(broken) == finished
+    assert set(tmp_path.rglob("*")) == files
 
 
 @pytest.mark.parametrize("job", [chains.rebuild_store_job, batches.run_in_batches_job])

@@ -107,7 +107,8 @@ def test_stream_track_metadata(landing, awkward_dir):
            QUALIFY response_id = min(response_id) OVER (PARTITION BY song_id)
            ORDER BY response_id DESC"""
     )
-    names = dict(first_names_last + landing.query("SELECT spotify_album_id, album_name FROM albums"))
+    stored_names = landing.query("SELECT spotify_album_id, album_name FROM albums")
+    names = dict(first_names_last + stored_names)
     expected = [(*row, names.get(row[-1])) for row in model.details(result.columns[:-1])]
     assert_same_rows(result.collect(), expected)
 

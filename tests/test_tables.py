@@ -93,7 +93,8 @@ def test_opening_a_store_creates_only_absent_tables(spark, tmp_path, artists):
 def test_an_old_song_layout_is_migrated_once_and_by_name(spark, tmp_path):
     layout = ["title", "spotify_explicit", "song_id", "rank", "artist_id"]
     old = replace(SONGS, columns={name: SONGS.columns[name] for name in layout})
-    Table(spark, str(tmp_path), old).replace(spark.createDataFrame([("One", 1, 5, 2, 3)], old.schema))
+    old_rows = spark.createDataFrame([("One", 1, 5, 2, 3)], old.schema)
+    Table(spark, str(tmp_path), old).replace(old_rows)
     store = Store(spark, str(tmp_path))
     assert evolve_song_schema(store) == [name for name in METADATA if name not in layout]
     assert evolve_song_schema(store) == []
@@ -110,7 +111,7 @@ def test_publishing_again_replaces_a_result(spark, tmp_path, artists):
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     # Made-up text from the characters that CSV dialects treat specially.
     draw = random.Random(2)
-    parts = [*'",\\\n\r \t#\x00﻿ ', "\r\n", "NULL", "é", "😀"]
+    parts = [*'",\\\n\r \t#\x00\ufeff\u2028', "\r\n", "NULL", "é", "😀"]
 
     def field():
         return "".join(draw.choices(parts, k=draw.randrange(5)))
