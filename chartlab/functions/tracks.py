@@ -8,10 +8,29 @@ from pyspark.sql import functions as F
 from chartlab.functions.text import parse_digits
 from chartlab.schemas import METADATA
 
+# The field names of the search service's query language.
+_TITLE_FIELD = "track:"
+_ARTIST_FIELD = " artist:"
+
 
 def search_key(title: Column, artist: Column) -> Column:
     """The query under which a song is searched for. Nothing is escaped or trimmed."""
-    return F.concat(F.lit("track:"), title, F.lit(" artist:"), artist)
+    return F.concat(F.lit(_TITLE_FIELD), title, F.lit(_ARTIST_FIELD), artist)
+
+
+def songs_of_search_key(query: Column) -> Column:
+    """The inverse of ``search_key``: an array of every ``(title, artist)`` that gives the query.
+
+    There are several if the title or the name itself contains the word that separates them.
+    """
+    parts = F.split(F.substr(query, F.lit(len(_TITLE_FIELD) + 1)), _ARTIST_FIELD)
+
+    def cut_before(_: Column, index: Column) -> Column:
+        title = F.array_join(F.slice(parts, 1, index), _ARTIST_FIELD)
+        artist = F.array_join(F.slice(parts, index + 1, F.size(parts)), _ARTIST_FIELD)
+        return F.when(index > 0, F.struct(title.alias("title"), artist.alias("artist")))
+
+    return F.when(query.startswith(_TITLE_FIELD), F.array_compact(F.transform(parts, cut_before)))
 
 
 def release_year(release_date: Column) -> Column:

@@ -45,14 +45,15 @@ def append_unknown(
 ) -> int:
     """Append the candidates, one per natural key, that ``table`` lacks; return their number."""
     (id_column,) = table.spec.key
-    stored = table.read()
+    stored = table.read_matching(candidates.select(natural_key))
     unknown = candidates.join(stored, natural_key, "left_anti")
-    new = with_new_ids(unknown, order, id_column, [stored, *referenced_by])
+    new = with_new_ids(unknown, order, id_column, [table.read(), *referenced_by])
     return table.append(new.rows) if new.size else 0
 
 
 def with_id(rows: DataFrame, table: Table, natural_key: str, how: str = "inner") -> DataFrame:
     """Add the id that ``table`` has for each row's natural key; the lowest, if it has several."""
     (id_column,) = table.spec.key
-    ids = table.read().groupBy(natural_key).agg(F.min(id_column).alias(id_column))
+    stored = table.read_matching(rows.select(natural_key))
+    ids = stored.groupBy(natural_key).agg(F.min(id_column).alias(id_column))
     return join_aggregate(rows, ids, [natural_key], how)

@@ -20,11 +20,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A side above ``MAX_BROADCAST_BYTES`` gets no mark and is joined by shuffle, as is any side in
     a session that has turned broadcasts off.
     """
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(16 * len(rows.columns)))
-    rows, size = materialize_measuring(rows, F.zeroifnull(F.sum(row_bytes)))
-    turned_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES and not turned_off else rows
+    rows, is_small = _measure(rows)
+    return F.broadcast(rows) if is_small else rows
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows that agree with no row of ``wanted``, provided that this needs no shuffle.
+
+    If ``wanted`` is too large to broadcast, all rows are kept for the caller's own join.
+    """
+    keys, is_small = _measure(wanted.distinct())
+    return rows.join(F.broadcast(keys), wanted.columns, "left_semi") if is_small else rows
 
 
 def join_aggregate(
@@ -37,3 +43,12 @@ def join_aggregate(
     send a hot key to one task. Hiding the layout costs one shuffle of the smaller side.
     """
     return rows.join(aggregate.withColumn(keys[0], opaque(F.col(keys[0]))), list(keys), how)
+
+
+def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The materialized rows, and whether they may be broadcast."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(16 * len(rows.columns)))
+    rows, size = materialize_measuring(rows, F.zeroifnull(F.sum(row_bytes)))
+    turned_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return rows, size <= MAX_BROADCAST_BYTES and not turned_off

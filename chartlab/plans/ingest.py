@@ -59,8 +59,8 @@ def ingest_entries(
 
     New ids start above those in ``artists``, ``songs`` and any table in ``referenced_by``.
     """
-    charted = _first_entries_by_artist(complete_entries(entries), "title")
-    unseen = without_stored_songs(charted, store.songs.read(), store.artists.read())
+    charted = materialize(_first_entries_by_artist(complete_entries(entries), "title"))
+    unseen = without_stored_songs(charted, *store.songs_and_artists_matching(charted))
     return add_songs(store, unseen, referenced_by)
 
 

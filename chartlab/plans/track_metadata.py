@@ -12,7 +12,7 @@ from chartlab.operators.identifiers import append_unknown, with_id
 from chartlab.operators.picking import first_per_key, last_per_key
 from chartlab.plans.lookups import pending_metadata
 from chartlab.plans.maintenance import evolve_song_schema
-from chartlab.runtime import materialize_measuring
+from chartlab.runtime import materialize, materialize_measuring
 from chartlab.schemas import ALBUMS, ARTISTS, METADATA, SEARCH_RESPONSES, SONGS, TRACK_ATTRIBUTES
 from chartlab.sources.responses import is_hit, parse_search, search_hits
 from chartlab.sources.store import Store, open_store
@@ -107,5 +107,7 @@ def upsert_albums_job(
     """
     store = open_store(spark, store_dir, (SONGS, ALBUMS), seed_dir=data_dir)
     before = store.albums.latest_version()
-    add_albums(store, search_hits(read_table(spark, data_dir, SEARCH_RESPONSES)), "response_id")
+    hits = search_hits(read_table(spark, data_dir, SEARCH_RESPONSES))
+    albums = materialize(hits.select("response_id", "spotify_album_id", "album_name"))
+    add_albums(store, albums, first_by="response_id")
     return store.albums.read_marking_new(before)

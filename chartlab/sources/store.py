@@ -34,6 +34,11 @@ class Store:
         """A table of this folder, which may be one that a job keeps beside the four."""
         return Table(self.spark, self.folder, spec)
 
+    def songs_and_artists_matching(self, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """At least the songs and artists that have a ``title`` and an ``artist`` of ``wanted``."""
+        names = wanted.select(F.col("artist").alias("name"))
+        return self.songs.read_matching(wanted.select("title")), self.artists.read_matching(names)
+
     def song_details(self) -> DataFrame:
         """Every stored song with all that the other three tables hold about it."""
         return song_details(*(self.table(spec).read() for spec in STORE_TABLES))

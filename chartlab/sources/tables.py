@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab import filesystem
+from chartlab.operators.joins import prefilter
 from chartlab.runtime import scratch_folder
 from chartlab.schemas import BIGINT, TEXT, TableSpec
 from chartlab.session import prepare
@@ -23,6 +24,9 @@ from chartlab.sources.versions import (
 # A table that is spread over this many versions is folded into one snapshot before it changes.
 MAX_VERSIONS = 64
 
+# Below this size on disk, joining a whole table costs less than narrowing it first.
+MIN_BYTES_TO_PREFILTER = 256 * 1024 * 1024
+
 
 class Table:
     """A table in ``<parent>/<name>`` whose appends and upserts write only the changed rows.
@@ -47,6 +51,15 @@ class Table:
         """The current rows. An absent table has none, and an absent column is null."""
         return self._read_with_origin().drop("version", "kind")
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """At least the current rows that agree with a row of ``wanted`` in all of its columns.
+
+        This spares a large table from being shuffled for a join with a small batch. ``wanted``
+        may be computed an extra time, so materialize it first if that is costly.
+        """
+        size = sum(filesystem.size_in_bytes(self.spark, v.path) for v in self.versions())
+        return self.read() if size < MIN_BYTES_TO_PREFILTER else prefilter(self.read(), wanted)
+
     def read_marking_new(self, since_version: int) -> DataFrame:
         """The current rows with ``is_new``, true for those appended after ``since_version``."""
         is_new = (F.col("version") > since_version) & (F.col("kind") == APPEND)

@@ -12,15 +12,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlab.functions.tracks import search_key, songs_of_search_key
 from chartlab.operators.picking import first_per_key
 from chartlab.plans import track_metadata, track_stats
 from chartlab.plans.ingest import ingest_entries
+from chartlab.plans.lookups import pending_metadata, pending_stats
 from chartlab.runtime import in_parallel, materialize, materialize_measuring
 from chartlab.schemas import (
     ARTISTS,
     BIGINT,
     CHART_ENTRIES,
     CHART_PAGES,
+    METADATA,
     SEARCH_RESPONSES,
     SONGS,
     STATS_RESPONSES,
@@ -28,7 +31,7 @@ from chartlab.schemas import (
     TRACK_ATTRIBUTES,
     TableSpec,
 )
-from chartlab.sources.entries import SONG
+from chartlab.sources.entries import SONG, with_main_artist
 from chartlab.sources.pages import extract_chart_entries
 from chartlab.sources.responses import search_hits, stats_hits
 from chartlab.sources.store import Store, open_store, with_artist_name
@@ -66,42 +69,57 @@ FIRST_SEARCH_HITS = TableSpec(
 
 
 def first_hits(hits: DataFrame, spec: TableSpec) -> DataFrame:
-    """For each lookup key, the hit that landed first, in the columns of ``spec``."""
+    """For each lookup key, the hit that landed first, materialized in the columns of ``spec``."""
     keyed = hits.select(*spec.columns).dropna(subset=spec.key)
-    return first_per_key(keyed, spec.key, ["response_id"])
+    return materialize(first_per_key(keyed, spec.key, ["response_id"]))
 
 
 def fill_stats(store: Store, hits: DataFrame) -> None:
     """Append counts for the pending songs that have one of ``first_hits``, noting its id first."""
-    matched = track_stats.songs_without_stats(store).join(hits, SONG)
-    filled, songs = materialize_measuring(matched, F.count("*"))
-    if songs:
+    songs, artists = store.songs_and_artists_matching(hits)
+    stored = store.track_stats.read_matching(songs.select("song_id"))
+    matched = pending_stats(songs, artists, stored).join(hits, SONG)
+    filled, count = materialize_measuring(matched, F.count("*"))
+    if count:
         store.table(STATS_SOURCES).upsert(filled)
         store.track_stats.append(filled)
 
 
 def fill_metadata(store: Store, hits: DataFrame) -> None:
     """Fill the pending songs that have one of ``first_hits``, and add their albums."""
-    filled = track_metadata.songs_without_track(store).join(hits, "query")
-    track_metadata.update_song_metadata(store, filled, first_by="response_id")
+    asked_for = hits.select(F.inline(songs_of_search_key(F.col("query"))))
+    pending = pending_metadata(*store.songs_and_artists_matching(asked_for)).drop(*METADATA)
+    track_metadata.update_song_metadata(store, pending.join(hits, "query"), first_by="response_id")
 
 
-def merge_captures(store: Store, entries: DataFrame, stats: DataFrame, searches: DataFrame) -> None:
-    """Merge one batch of entries and of both services' hits into the store.
+def keep_and_recall(kept: Table, hits: DataFrame, charted: DataFrame) -> DataFrame:
+    """Keep a batch's first hits, and return the first hit ever for each key that it mentions.
 
-    Pending songs are matched against all hits kept so far, so either may land first.
+    A key is mentioned by a hit or by a ``charted`` song, so either may land first.
     """
-    kept_stats, kept_searches = store.table(FIRST_STATS_HITS), store.table(FIRST_SEARCH_HITS)
-    in_parallel(
+    key = list(kept.spec.key)
+    landed = first_hits(hits, kept.spec)
+    mentioned = landed.select(*key).union(charted.select(*key)).distinct()
+    earlier = materialize(kept.read_matching(mentioned).join(mentioned, key, "left_semi"))
+    new = landed.join(earlier, key, "left_anti")
+    kept.append(new)
+    return earlier.unionByName(new)
+
+
+def merge_captures(store: Store, entries: DataFrame, stats: DataFrame, searches: DataFrame) -> None:
+    """Merge one batch of entries and of both services' hits into the store."""
+    charted = with_main_artist(entries.select("title", "raw_artist").distinct())
+    charted = charted.withColumn("query", search_key(F.col("title"), F.col("artist")))
+    _, first_stats, first_searches = in_parallel(
         store.spark,
         lambda: ingest_entries(store, entries),
-        lambda: _keep_first_hits(kept_stats, stats),
-        lambda: _keep_first_hits(kept_searches, searches),
+        lambda: keep_and_recall(store.table(FIRST_STATS_HITS), stats, charted),
+        lambda: keep_and_recall(store.table(FIRST_SEARCH_HITS), searches, charted),
     )
     in_parallel(
         store.spark,
-        lambda: fill_stats(store, kept_stats.read()),
-        lambda: fill_metadata(store, kept_searches.read()),
+        lambda: fill_stats(store, first_stats),
+        lambda: fill_metadata(store, first_searches),
     )
 
 
@@ -191,10 +209,6 @@ def resume_incrementally_job(
     )
 
 
-def _keep_first_hits(kept: Table, hits: DataFrame) -> None:
-    kept.append(first_hits(hits, kept.spec).join(kept.read(), list(kept.spec.key), "left_anti"))
-
-
 def _side_by_side(*streams: DataFrame) -> DataFrame:
     """Unite streams of different schemas, each as a struct column of its own."""
     packed = (stream.select(F.struct("*").alias(f"stream_{n}")) for n, stream in enumerate(streams))

@@ -101,6 +101,17 @@ def test_release_year_and_decade(check):
     check(tracks.decade, {1959: 1950, 1960: 1960, 0: 0, -1: -10, None: None}, "bigint")
 
 
+def test_a_search_key_can_stand_for_several_songs(check):
+    expected = {
+        "track:One artist:Ann": [("One", "Ann")],
+        "track: artist:": [("", "")],
+        "track:A artist:B artist:C": [("A", "B artist:C"), ("A artist:B", "C")],
+        "track:One": [],
+        "One artist:Ann": None,
+    }
+    check(tracks.songs_of_search_key, expected)
+
+
 def test_explicit_labels(check):
     check(tracks.explicit_label, {0: "Non-Explicit", 1: "Explicit", None: "Unknown"}, "bigint")
     check(lambda flag: tracks.explicit_label(flag, legacy=True), {None: "Explicit"}, "bigint")

@@ -79,6 +79,14 @@ def test_only_a_side_that_proves_small_is_broadcast(spark, plan_of, monkeypatch)
     assert "strategy=broadcast" not in plan_of(joins.broadcast_if_small(side), "extended")
 
 
+def test_a_large_table_is_narrowed_to_a_small_batch_without_a_shuffle(spark, plan_of, monkeypatch):
+    table, batch = spark.range(100), spark.range(6).selectExpr("id % 3 AS id")
+    narrowed = joins.prefilter(table, batch)
+    assert narrowed.count() == 3 and "hashpartitioning" not in plan_of(narrowed)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10)
+    assert joins.prefilter(table, batch) is table
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {runtime.SHARED_FOLDER_SETTING: str(tmp_path)}):

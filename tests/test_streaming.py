@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from chartlab.schemas import STORE_TABLES
+from chartlab.sources import tables
 from chartlab.sources.responses import OUTCOMES
 from chartlab.sources.store import open_store
 from chartlab.statements import expand
@@ -46,8 +47,8 @@ class Landing:
     def run(self, job, **options):
         return job(self.spark, self.folder, self.target, **options)
 
-    def run_with_interruptions(self, job, *tables, in_order=False):
-        for table in tables:
+    def run_with_interruptions(self, job, *inputs, in_order=False):
+        for table in inputs:
             self.land_table(table, in_order)
         self.run(job, files_per_batch=1, single_batch=True)
         assert self.committed_batches() == ["0"]
@@ -113,7 +114,9 @@ def test_stream_track_metadata(landing, awkward_dir):
     assert_same_rows(result.collect(), expected)
 
 
-def test_resume_incrementally(landing, awkward_dir):
+@pytest.mark.parametrize("large_from_bytes", [tables.MIN_BYTES_TO_PREFILTER, 0])
+def test_resume_incrementally(landing, awkward_dir, monkeypatch, large_from_bytes):
+    monkeypatch.setattr(tables, "MIN_BYTES_TO_PREFILTER", large_from_bytes)
     landing.seed_store()
     inputs = ("chart_pages", "stats_responses", "search_responses")
     job = store_updates.resume_incrementally_job
