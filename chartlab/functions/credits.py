@@ -31,6 +31,7 @@ STATUS_BADGES = ("NEW", "RE-ENTRY", "REENTRY", "RE ENTRY", "RE-\nENTRY")
 # The look-ahead spares the regex engine from trying every alternative at every character.
 _INITIALS = "".join(sorted({re.escape(word[0]) for word in SEPARATORS}))
 _SEPARATOR = f"(?=[{_INITIALS}])(?:{'|'.join(map(re.escape, SEPARATORS))})"
+_LAST_LINE_WITH_MEMBERS = rf"(?dm)^([^:\n]*+):[^\n]*+{WHITE_SPACE}*+\z"
 
 
 def is_credit_label(label: Column) -> Column:
@@ -49,7 +50,7 @@ def normalize_credit(credit: Column) -> Column:
     A member list is what follows a colon on the last line, as in ``"Crew: Ann, Bo"``.
     """
     without_members = F.when(
-        credit.contains(":"), F.regexp_replace(credit, rf":[^\n]*+{WHITE_SPACE}*\z", "")
+        credit.contains(":"), F.regexp_replace(credit, _LAST_LINE_WITH_MEMBERS, "$1")
     ).otherwise(credit)
     separated = F.regexp_replace(without_members, _SEPARATOR, " & ")
     return fold_white_space(F.when(credit.contains("And"), _unglue(separated)).otherwise(separated))

@@ -10,6 +10,9 @@ import pandas as pd
 # Similarities are rounded to this many decimals, so that equal vectors tie exactly.
 _DECIMALS = 9
 
+# Pivots that nearly coincide count as this far apart, which only loosens a bound.
+_MIN_SPAN = 1e-4
+
 
 def place_in_cells(pivots: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Add each vector's nearest pivot as ``cell``, and its distance from it as ``offset``."""
@@ -24,15 +27,16 @@ def plan_visits(
     """For each block and cell, the block's vectors that might find a better neighbour there.
 
     A vector's ``bar`` is its k-th best similarity at home. No member of a cell is nearer than the
-    cell's outer radius allows, nor nearer than half the gap between the two pivots' distances.
+    cell's radius allows, nor nearer than the plane halfway between the two cells' pivots.
     """
     for batch in batches:
         for block in batch.itertuples():
             vectors = block.vectors.reshape(len(block.ids), -1)
-            bars = _kth_best(_similarities(block.ids, vectors, block.ids, vectors), k)
+            bars = _bars(vectors, k)
             distances = _distances(vectors, pivots)
-            gaps = (distances - distances.min(axis=1, keepdims=True)) / 2
-            promising = np.maximum(distances - radii, gaps) < np.sqrt(2 - 2 * bars)[:, None]
+            spans = np.maximum(_distances(pivots[block.cell], pivots), _MIN_SPAN)
+            to_planes = (distances**2 - distances[:, [block.cell]] ** 2) / (2 * spans)
+            promising = np.maximum(distances - radii, to_planes) < np.sqrt(2 - 2 * bars)[:, None]
             visits = [
                 (cell, block.block, block.ids[goes], vectors[goes].ravel(), bars[goes])
                 for cell, goes in enumerate(promising.T)
@@ -45,35 +49,30 @@ def plan_visits(
 def best_matches(k: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each visitor of a block, its ``k`` most similar hosts that reach its bar."""
     for batch in batches:
+        found = []
         for tile in batch.itertuples():
             visitors = tile.vectors.reshape(len(tile.ids), -1)
             hosts = tile.host_vectors.reshape(len(tile.host_ids), -1)
-            similarities = _similarities(tile.ids, visitors, tile.host_ids, hosts)
-            bars = _kth_best(similarities, k) if tile.bars is None else tile.bars
-            visitor, host = np.nonzero(similarities >= np.maximum(bars, -1)[:, None])
-            order = np.lexsort((-similarities[visitor, host], visitor))
-            best = order[np.arange(len(order)) - np.searchsorted(visitor, visitor) < k]
-            visitor, host = visitor[best], host[best]
-            yield pd.DataFrame(
-                {
-                    "id": tile.ids[visitor],
-                    "neighbour": tile.host_ids[host],
-                    "similarity": similarities[visitor, host],
-                }
-            )
-
-
-def _similarities(
-    ids: np.ndarray, vectors: np.ndarray, other_ids: np.ndarray, others: np.ndarray
-) -> np.ndarray:
-    """Cosine similarities, with minus infinity between an item and itself."""
-    return np.where(ids[:, None] == other_ids, -np.inf, (vectors @ others.T).round(_DECIMALS))
-
-
-def _kth_best(similarities: np.ndarray, k: int) -> np.ndarray:
-    if similarities.shape[1] < k:
-        return np.full(len(similarities), -np.inf)
-    return np.partition(similarities, -k, axis=1)[:, -k]
+            bars = _bars(visitors, k) if tile.bars is None else tile.bars
+            products = visitors @ hosts.T
+            visitor, host = np.nonzero(products >= bars[:, None] - 10.0**-_DECIMALS)
+            is_other = tile.ids[visitor] != tile.host_ids[host]
+            visitor, host = visitor[is_other], host[is_other]
+            similarity = products[visitor, host].round(_DECIMALS)
+            place = np.arange(len(visitor)) - np.searchsorted(visitor, visitor)
+            best = np.lexsort((-similarity, visitor))[place < k]
+            found.append((tile.ids[visitor[best]], tile.host_ids[host[best]], similarity[best]))
+        columns = map(np.concatenate, zip(*found))
+        yield pd.DataFrame(dict(zip(["id", "neighbour", "similarity"], columns)))
+
+
+def _bars(vectors: np.ndarray, k: int) -> np.ndarray:
+    """Each vector's k-th best similarity to the others; minus infinity if they are too few."""
+    if len(vectors) <= k:
+        return np.full(len(vectors), -np.inf)
+    similarities = vectors @ vectors.T
+    np.fill_diagonal(similarities, -np.inf)
+    return np.partition(similarities, -k, axis=1)[:, -k].round(_DECIMALS)
 
 
 def _distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:

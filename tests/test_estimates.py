@@ -14,12 +14,7 @@ from tests.helpers import run_sql, tuples
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    sql = """
-        SELECT period, count(DISTINCT (title, artist)), count(DISTINCT artist)
-        FROM (SELECT *, unnest([strftime(chart_date, '%Y-%m'), strftime(chart_date, '%Y'), 'all'])
-                     AS period FROM {{complete_entries}})
-        GROUP BY period ORDER BY period"""
-    _, exact = run_sql(expand(sql), data_dir)
+    exact = sorted(run_sql(statement("exact_distinct_charted"), data_dir)[1])
     estimated = tuples(estimates.approx_distinct_charted_job(spark, data_dir))
     assert [row[0] for row in estimated] == [row[0] for row in exact]
     assert [row[1:] for row in estimated] == [pytest.approx(r[1:], rel=0.05, abs=2) for r in exact]

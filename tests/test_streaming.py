@@ -2,19 +2,24 @@
 
 import os
 import random
-from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
 
 from chartlab.schemas import STORE_TABLES
 from chartlab.sources import tables
-from chartlab.sources.responses import OUTCOMES
 from chartlab.sources.store import open_store
-from chartlab.statements import expand
+from chartlab.statements import statement
 from chartlab.streaming import live_charts, monitoring, store_updates
 from tests.brute_force import MemoryStore, archive_entries, page_entries
-from tests.helpers import ALL_TABLES, assert_same_rows, load_rows, run_sql, tuples, write_rows
+from tests.helpers import (
+    ALL_TABLES,
+    assert_matches_sql,
+    assert_same_rows,
+    load_rows,
+    tuples,
+    write_rows,
+)
 from tests.made_up import page, search_body, search_response, stats_response
 
 
@@ -64,8 +69,8 @@ class Landing:
     def committed_batches(self):
         return sorted(path.name for path in Path(self.target).glob("_progress/*/commits/[0-9]"))
 
-    def query(self, sql):
-        return run_sql(expand(sql), self.data_dir)[1]
+    def check(self, result, statement_name):
+        assert_matches_sql(result, statement(statement_name), self.data_dir)
 
 
 @pytest.fixture
@@ -81,37 +86,18 @@ def test_stream_ingest_chart(landing, awkward_dir):
     assert_same_rows(result.collect(), model.details(result.columns))
 
 
-def test_stream_track_stats(landing, awkward_dir):
+def test_stream_track_stats(landing):
     landing.seed_store()
     job = store_updates.stream_track_stats_job
     result = landing.run_with_interruptions(job, "stats_responses", in_order=True)
-    model = MemoryStore(awkward_dir)
-    model.enrich_stats(first_hit=True)
-    sources = landing.query(
-        """SELECT song_id, min(response_id)
-           FROM {{pending_lookups}} JOIN {{parsed_stats}} USING (artist, title)
-           WHERE service = 'stats' AND outcome = 'hit' GROUP BY song_id"""
-    )
-    expected = [(*row, dict(sources).get(row[0])) for row in model.tables()["lastfm_track_stats"]]
-    assert_same_rows(result.collect(), expected)
+    landing.check(result, "stats_from_first_hits")
 
 
-def test_stream_track_metadata(landing, awkward_dir):
+def test_stream_track_metadata(landing):
     landing.seed_store()
     job = store_updates.stream_track_metadata_job
     result = landing.run_with_interruptions(job, "search_responses", in_order=True)
-    model = MemoryStore(awkward_dir)
-    model.enrich_metadata(first_hit=True)
-    first_names_last = landing.query(
-        """SELECT spotify_album_id, album_name
-           FROM {{pending_lookups}} JOIN {{parsed_searches}} USING (query) WHERE outcome = 'hit'
-           QUALIFY response_id = min(response_id) OVER (PARTITION BY song_id)
-           ORDER BY response_id DESC"""
-    )
-    stored_names = landing.query("SELECT spotify_album_id, album_name FROM albums")
-    names = dict(first_names_last + stored_names)
-    expected = [(*row, names.get(row[-1])) for row in model.details(result.columns[:-1])]
-    assert_same_rows(result.collect(), expected)
+    landing.check(result, "metadata_from_first_hits")
 
 
 @pytest.mark.parametrize("large_from_bytes", [tables.MIN_BYTES_TO_PREFILTER, 0])
@@ -141,30 +127,25 @@ def test_a_hit_that_lands_before_its_song_is_kept_for_it(landing):
 
 def test_stream_weekly_chart(landing):
     result = landing.run_with_interruptions(live_charts.stream_weekly_chart_job, "chart_entries")
-    assert_same_rows(result.collect(), landing.query("FROM {{weekly_chart}}"))
+    landing.check(result, "weekly_chart")
 
 
 def test_stream_artist_frequency(landing):
     job = live_charts.stream_artist_frequency_job
-    songs = set(landing.query("SELECT artist, title FROM {{complete_entries}} WHERE rank <= 100"))
-    counts = Counter(artist for artist, _ in songs)
-    leaders = sorted(counts.items(), key=lambda item: item[::-1], reverse=True)[:15]
-    expected = [(position, *leader) for position, leader in enumerate(leaders, start=1)]
-    assert tuples(landing.run_with_interruptions(job, "chart_entries")) == expected
+    landing.check(landing.run_with_interruptions(job, "chart_entries"), "artists_by_charted_songs")
+
+
+def test_counts_start_over_when_the_saved_progress_is_lost(landing):
+    landing.land_table("chart_entries", in_order=False)
+    landing.run(live_charts.stream_artist_frequency_job, files_per_batch=2)
+    Path(landing.target, "_progress").rename(Path(landing.target, "_lost"))
+    result = landing.run(live_charts.stream_artist_frequency_job, files_per_batch=1)
+    landing.check(result, "artists_by_charted_songs")
 
 
 def test_stream_artist_playcounts(landing):
-    current = defaultdict(dict)
-    for artist, title, *counts in landing.query(
-        """SELECT artist, title, listeners, playcount FROM {{parsed_stats}}
-           WHERE outcome = 'hit' AND artist || title IS NOT NULL ORDER BY fetched_at, response_id"""
-    ):
-        current[artist][title] = counts
-    expected = [
-        (artist, len(songs), *map(sum, zip(*songs.values()))) for artist, songs in current.items()
-    ]
     job = live_charts.stream_artist_playcounts_job
-    assert_same_rows(landing.run_with_interruptions(job, "stats_responses").collect(), expected)
+    landing.check(landing.run_with_interruptions(job, "stats_responses"), "current_artist_plays")
 
 
 def test_a_total_beyond_64_bits_does_not_stop_the_stream(landing):
@@ -173,17 +154,9 @@ def test_a_total_beyond_64_bits_does_not_stop_the_stream(landing):
 
 
 def test_stream_lookup_health(landing):
-    days = defaultdict(Counter)
-    for service, parsed in ("stats", "{{parsed_stats}}"), ("search", "{{parsed_searches}}"):
-        for fetched_at, outcome in landing.query(f"SELECT fetched_at, outcome FROM {parsed}"):
-            days[service, fetched_at.date()][outcome] += 1
-    expected = [
-        (*day, seen.total(), *(seen[o] for o in OUTCOMES), 5 <= seen.total() <= 2 * seen["failed"])
-        for day, seen in days.items()
-    ]
     inputs = ("stats_responses", "search_responses")
     result = landing.run_with_interruptions(monitoring.stream_lookup_health_job, *inputs)
-    assert_same_rows(result.collect(), expected)
+    landing.check(result, "daily_lookup_outcomes")
 
 
 def test_late_answers_can_withdraw_an_outage(landing):
@@ -196,14 +169,6 @@ def test_late_answers_can_withdraw_an_outage(landing):
 
 
 def test_stream_enrichment_delay(landing):
-    expected = [
-        (title, artist, seen, hit, hit and max(0, int((hit - seen).total_seconds())))
-        for title, artist, seen, hit in landing.query(
-            """SELECT title, artist, min(e.fetched_at), min(s.fetched_at) FILTER (outcome = 'hit')
-               FROM {{complete_entries}} AS e LEFT JOIN {{parsed_stats}} AS s USING (title, artist)
-               GROUP BY title, artist"""
-        )
-    ]
     inputs = ("chart_entries", "stats_responses")
     result = landing.run_with_interruptions(monitoring.stream_enrichment_delay_job, *inputs)
-    assert_same_rows(result.collect(), expected)
+    landing.check(result, "wait_for_first_hit")
