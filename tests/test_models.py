@@ -6,7 +6,7 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
 from chartlab.models import audience, chart_forecasts, identities, related_artists, segments
@@ -47,7 +47,7 @@ def test_predicted_plays_beat_the_trend_line(spark, small_dir, tmp_path):
     truth = y[held_out]
     assert mean_error(predicted[held_out], truth) <= 0.9 * mean_error(line[held_out], truth)
     (saved,) = current_versions(spark, str(tmp_path / "playcount"))
-    assert LinearRegressionModel.load(saved.path).numFeatures > 1
+    assert GeneralizedLinearRegressionModel.load(saved.path).numFeatures > 1
 
 
 def test_imputed_popularity_beats_the_mean(spark, small_dir):

@@ -9,7 +9,8 @@ from chartlab import runtime
 from chartlab.analytics import chart_runs, leaderboards, lookup_history, scorecards, trend
 from chartlab.operators import joins
 from chartlab.sources import pages, responses
-from tests.helpers import as_on_a_cluster, settings
+from tests.helpers import as_on_a_cluster, settings, tuples, write_tables
+from tests.made_up import archived
 
 
 @pytest.fixture
@@ -59,6 +60,16 @@ def test_ranks_and_histories_need_no_single_task_and_no_broadcast(spark, tiny_di
     assert not re.search("SinglePartition|Broadcast|Cartesian", plan)
 
 
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (5000, 2)])
+def test_chart_runs_need_one_shuffle_unless_copies_flood_a_page(
+    spark, tmp_path, plan_of, copies, shuffles
+):
+    rows = archived(1, (3, "One", "Ann")) * copies + archived(2, (1, "One", "Ann"), days=7)
+    history = chart_runs.song_chart_history_job(spark, write_tables(tmp_path, chart_entries=rows))
+    assert plan_of(history).count("Exchange hashpartitioning") == shuffles
+    assert tuples(history.select("debut_rank", "peak_rank", "weeks")) == [(3, 1, 2)]
+
+
 def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark, plan_of):
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, id, -1) AS key", "id")
     totals = rows.groupBy("key").agg(F.count("*").alias("rows"))
