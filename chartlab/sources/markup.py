@@ -11,6 +11,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ import pyarrow as pa
 # The classes that mark an entry's div and the spans that may hold its credit line.
 ENTRY_CLASS = "o-chart-results-list-row-container"
 LABEL_CLASS = "c-label"
+_ROLES = {("div", ENTRY_CLASS): "entry", ("span", LABEL_CLASS): "label"}
 
 # The HTML elements that have no end tag.
 VOID_ELEMENTS = frozenset(
@@ -34,31 +36,34 @@ ENTRY_TEXTS = pa.struct(
 )
 SCANNED_PAGE = pa.schema([("page_id", pa.int64()), ("entries", pa.list_(ENTRY_TEXTS))])
 
-# Every alternative may end at the end of the page, so cut-off markup causes no backtracking.
+# An end tag, a whole script or style element, a start tag, a comment or a declaration. Each may
+# end at the end of the page, so cut-off markup causes no backtracking.
 _MARKUP = re.compile(
-    r"""(<(?: !--.*?(?:-->|\Z)
-            | script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*>?|\Z)
-            | style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*>?|\Z)
-            | /?[a-z](?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*>?
-            | (?:[!?]|/(?=.))[^>]*>?))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    r"""(<(?: /[a-zA-Z][^>]*+>?
+            | (?i:script(?=[\s/>]).*?(?:</script(?=[\s/>])[^>]*+>?|\Z))
+            | (?i:style(?=[\s/>]).*?(?:</style(?=[\s/>])[^>]*+>?|\Z))
+            | [a-zA-Z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|)[^>=]*+)*+>?
+            | !--.*?(?:-->|\Z)
+            | (?:[!?]|/(?=.))[^>]*+>?))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 
-_IGNORED, _START, _END, _SELF_CLOSING = range(4)
-
 
+@dataclass(slots=True)
 class _Element:
-    """An element, as the ranges of the page's text nodes and labels that lie inside it."""
+    """An element, as the ranges of the page's text nodes and labels that lie inside it.
 
-    __slots__ = ("name", "first_text", "end_text", "first_label", "end_label")
+    The ends are None while it is open, so an element that is never closed runs to the page's end.
+    """
 
-    def __init__(self, name: str, first_text: int, first_label: int):
-        self.name = name
-        self.first_text = first_text
-        self.first_label = first_label
-        self.end_text = self.end_label = None
+    name: str
+    parent: _Element | None
+    first_text: int
+    first_label: int
+    end_text: int | None = None
+    end_label: int | None = None
 
 
 def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,65 +80,62 @@ def scan_page(page: str, describe: Callable | None = None) -> list[tuple]:
     The rank is the entry's first span and the title its first h3. Near labels lie under the
     title's parent. An unclosed element ends with its parent, and a stray end tag is ignored.
     """
-    describe = describe or _describe_tag
-    texts, labels, stack = [], [], []
-    entries, ranks, titles = [], [], []
-    open_count = defaultdict(int)
-    pieces = _MARKUP.split(page)
-    for (action, name, marked), text in zip(map(describe, pieces[1::2]), pieces[2::2]):
-        if action == _START or action == _SELF_CLOSING:
-            is_label = marked and name == "span"
-            element = _Element(name, len(texts), len(labels) + is_label)
-            if marked:
-                (labels if is_label else entries).append(element)
-            if name == "span" and len(ranks) < len(entries):
-                _offer(element, entries, ranks)
-            elif name == "h3" and stack:
-                _offer((element, stack[-1]), entries, titles)
-            stack.append(element)
-            open_count[name] += 1
-        while action >= _END and open_count[name]:
-            element = stack.pop()
-            element.end_text, element.end_label = len(texts), len(labels)
-            open_count[element.name] -= 1
-            if element.name == name:
-                break
-        if text:
-            texts.append(html.unescape(text).strip())
+    texts, labels, entries = _outline(page, describe or _describe_tag)
 
-    def text_of(element: _Element) -> str:
-        return "".join(texts[element.first_text : element.end_text])
+    def text_of(element: _Element | None) -> str | None:
+        return element and "".join(texts[element.first_text : element.end_text])
+
+    def labels_in(element: _Element | None) -> list[str]:
+        return label_texts[element.first_label : element.end_label] if element else []
 
     label_texts = [text_of(label) for label in labels]
-    _offer(None, entries, ranks)
-    _offer(None, entries, titles)
     return [
-        (
-            text_of(rank) if rank else None,
-            text_of(title[0]) if title else None,
-            label_texts[title[1].first_label : title[1].end_label] if title else [],
-            label_texts[entry.first_label : entry.end_label],
-        )
-        for entry, rank, title in zip(entries, ranks, titles)
+        (text_of(span), text_of(h3), labels_in(h3 and h3.parent), labels_in(div))
+        for div, span, h3 in map(dict.values, entries)
     ]
 
 
-def _offer(part: object, entries: list[_Element], found: list) -> None:
-    """Give ``part`` to each open entry that still lacks one; a closed entry has none."""
-    for entry in entries[len(found) :]:
-        found.append(part if entry.end_text is None else None)
+def _outline(page: str, describe: Callable) -> tuple[list[str], list[_Element], list[dict]]:
+    """A page's text nodes, its labels, and each entry's own div, first span and first h3."""
+    texts, labels, entries = [], [], []
+    waiting_for = {"span": [], "h3": []}
+    open_count = defaultdict(int)
+    current = _Element("page", None, 0, 0)
+    pieces = _MARKUP.split(page)
+    for (name, opens, closes, role), text in zip(map(describe, pieces[1::2]), pieces[2::2]):
+        if opens:
+            current = _Element(name, current, len(texts), len(labels) + (role == "label"))
+            open_count[name] += 1
+            while waiting_for.get(name):
+                entry = waiting_for[name].pop()
+                entry[name] = current if entry["div"].end_text is None else None
+            if role == "label":
+                labels.append(current)
+            elif role == "entry":
+                entries.append({"div": current, "span": None, "h3": None})
+                for waiting in waiting_for.values():
+                    waiting.append(entries[-1])
+        while closes and open_count[name]:
+            current.end_text, current.end_label = len(texts), len(labels)
+            open_count[current.name] -= 1
+            closes = current.name != name
+            current = current.parent
+        if text:
+            texts.append(html.unescape(text).strip())
+    return texts, labels, entries
 
 
-def _describe_tag(tag: str) -> tuple[int, str, bool]:
-    """What a tag does, its name, and whether its class marks an entry or a label."""
+def _describe_tag(tag: str) -> tuple[str, bool, bool, str | None]:
+    """A tag's name, whether it opens and whether it closes an element, and that element's role."""
     match = _TAG_NAME.match(tag)
     name = match[2].lower() if match else ""
     if not match or not tag.endswith(">") or name in VOID_ELEMENTS or name in ("script", "style"):
-        return _IGNORED, name, False
+        return name, False, False, None
     if match[1]:
-        return _END, name, False
-    found = _ATTRIBUTE.findall(tag, match.end())
-    classes = {key.lower(): "".join(value) for key, *value in found}.get("class", "")
-    marked = {"div": ENTRY_CLASS, "span": LABEL_CLASS}.get(name) in html.unescape(classes).split()
-    slash_ends_value = bool(found) and found[-1][-1].endswith("/")
-    return _SELF_CLOSING if tag.endswith("/>") and not slash_ends_value else _START, name, marked
+        return name, False, True, None
+    attributes = _ATTRIBUTE.findall(tag, match.end())
+    values = {key.lower(): "".join(value) for key, *value in attributes}
+    classes = html.unescape(values.get("class", "")).split()
+    role = next((_ROLES[name, token] for token in classes if (name, token) in _ROLES), None)
+    slash_ends_unquoted_value = bool(attributes) and attributes[-1][-1].endswith("/")
+    return name, True, tag.endswith("/>") and not slash_ends_unquoted_value, role
