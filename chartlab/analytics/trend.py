@@ -60,18 +60,22 @@ def robust_loglog_fit(track_stats: DataFrame, threshold: float = HUBER_THRESHOLD
     )
 
 
-def trend_playcount(track_stats: DataFrame) -> DataFrame:
-    """Each point with the plays that the overall line expects, and its plays divided by those."""
-    line = loglog_fit(track_stats).select(F.struct("slope", "intercept")).scalar()
+def compare_with_line(track_stats: DataFrame, fit: DataFrame) -> DataFrame:
+    """Each point with the plays that a one-row ``fit`` expects, and its plays divided by those."""
     fitted = F.pow(10.0, F.col("line.slope") * F.col("x") + F.col("line.intercept"))
     return (
         scatter_points(track_stats)
-        .withColumn("line", line)
+        .withColumn("line", fit.select(F.struct("slope", "intercept")).scalar())
         .select("song_id", "listeners", "playcount", fitted.alias("fitted_playcount"))
         .withColumn("ratio", F.try_divide("playcount", "fitted_playcount"))
     )
 
 
+def trend_playcount(track_stats: DataFrame) -> DataFrame:
+    """Each point compared with the least-squares line through all of them."""
+    return compare_with_line(track_stats, loglog_fit(track_stats))
+
+
 def scatter_density(track_stats: DataFrame, bins: int = BINS_PER_POWER_OF_TEN) -> DataFrame:
     """The scatter as counts on a grid with ``bins`` cells per power of ten."""
     cells = scatter_points(track_stats).groupBy(

@@ -7,7 +7,7 @@ apart from ``Ann``. Resolution goes in three steps:
 1. Every text is reduced to a key that ignores case, accents, spacing and guests.
 2. Keys are linked where the data gives evidence: the search service's answer, a typo with a song
    in common, or a known act followed by a guest. Resemblance alone links nothing.
-3. Linked keys form an act, named as the search service names it, or else as most songs credit it.
+3. Linked keys form an act, named as the search service corrects it, or as most songs credit it.
 """
 
 from __future__ import annotations
@@ -77,7 +77,10 @@ def search_votes(artists: DataFrame, songs: DataFrame, responses: DataFrame) ->
         .where(F.lower("track_name").startswith(F.lower("title")))
         .withColumn("key", opaque(identity_key(F.col("artist"))))
         .groupBy("key", "name")
-        .agg(F.count_distinct("song_id").alias("songs"))
+        .agg(
+            F.count_distinct("song_id").alias("songs"),
+            F.bool_or(F.col("name") != F.col("artist")).alias("is_correction"),
+        )
         .withColumn("named_key", identity_key(F.col("name")))
     )
 
@@ -144,7 +147,7 @@ def resolve_artist_identities(
     acts = materialize(connected_components(materialize(_links(mentions, votes))))
     counted = mentions.groupBy("source", "text", "key").agg(F.count("title").alias("songs"))
     texts = _with_act(counted, acts)
-    answers = _with_act(votes.select(F.col("named_key").alias("key"), "name", "songs"), acts)
+    answers = _with_act(votes.withColumn("key", F.col("named_key")), acts)
     return join_aggregate(texts, _act_names(texts, answers), ["act_id"]).select(
         "source", "text", "act_id", "act_name", "songs"
     )
@@ -171,11 +174,16 @@ def _with_act(rows: DataFrame, acts: DataFrame) -> DataFrame:
 
 
 def _act_names(texts: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each act's best name: from the most trusted kind of source, then with the most songs."""
+    """Each act's best name: of the most trusted proposals, the one with the most songs.
+
+    A correction by the service is trusted most. Its mere echo of a name counts like a credit line.
+    Then come the stored names, which may be cut, and last the texts that still include a guest.
+    """
     is_credit = F.col("source") == "credit_line"
     with_guest = [F.concat("act_id", F.lit(joiner)) for joiner in AMBIGUOUS_JOINERS]
     includes_guest = F.greatest(*(F.col("key").startswith(start) for start in with_guest))
-    proposals = answers.select("act_id", "name", F.lit(3).alias("trust"), "songs").union(
+    answer_trust = F.when(F.col("is_correction"), 3).otherwise(2)
+    proposals = answers.select("act_id", "name", answer_trust.alias("trust"), "songs").union(
         texts.select(
             "act_id",
             F.when(is_credit, lead_act(F.col("text"))).otherwise(F.col("text")),

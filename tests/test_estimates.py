@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from chartlab.analytics import collaborations, estimates, trend
+from chartlab.audits import playcounts
 from chartlab.schemas import SONGS, TRACK_STATS
 from chartlab.sources.tables import read_table
 from chartlab.statements import expand, statement
@@ -75,6 +76,19 @@ def test_the_robust_fit_is_a_minimum(spark, data_dir):
     assert [pull.mean(), (pull * x).mean()] == pytest.approx([0, 0], abs=1e-7)
 
 
+def test_planted_inflation_is_found_even_among_the_largest_tracks(spark):
+    # Made-up counts: about five plays per listener, and a hundred times that for ten tracks.
+    inflated = range(280, 300, 2)
+    rows = [
+        (n, 1, 10 + n**2, (10 + n**2) * (4 + n % 3) * (100 if n in inflated else 1))
+        for n in range(300)
+    ]
+    stats = spark.createDataFrame([*rows, (300, 1, 0, 10**9), (301, 1, 5, -1)], TRACK_STATS.schema)
+    found = playcounts.inflated_playcounts(stats).orderBy("song_id").collect()
+    assert [row.song_id for row in found] == list(inflated)
+    assert all(70 < row.ratio < 130 for row in found)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -82,6 +96,7 @@ def test_the_robust_fit_is_a_minimum(spark, data_dir):
         estimates.approx_metric_quantiles_job,
         collaborations.artist_influence_job,
         trend.scatter_sample_job,
+        playcounts.audit_inflated_playcounts_job,
     ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
