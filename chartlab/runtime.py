@@ -44,7 +44,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    # Renaming gives the columns new identities. Spark can fail to analyse a join between a
+    # checkpoint and its own source if they share them.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:

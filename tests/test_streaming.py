@@ -17,6 +17,7 @@ from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     load_rows,
+    settings,
     tuples,
     write_rows,
 )
@@ -125,9 +126,11 @@ def test_a_hit_that_lands_before_its_song_is_kept_for_it(landing):
     assert tuples(landing.run(job)) == [(1, 4, "One", "Ann", "t1", 50, 1000, 1, 1999, "a1", 10, 77)]
 
 
-def test_stream_weekly_chart(landing):
-    result = landing.run_with_interruptions(live_charts.stream_weekly_chart_job, "chart_entries")
-    landing.check(result, "weekly_chart")
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_stream_weekly_chart(spark, landing, adaptive):
+    job = live_charts.stream_weekly_chart_job
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        landing.check(landing.run_with_interruptions(job, "chart_entries"), "weekly_chart")
 
 
 def test_stream_artist_frequency(landing):
