@@ -17,6 +17,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, which names the same place to readers other than Spark's."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     system, location = _resolve(spark, path)

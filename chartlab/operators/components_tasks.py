@@ -23,13 +23,13 @@ def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         draws[codes] = np.concatenate([links["source_draw"], links["target_draw"]])
         by_draw = np.argsort(draws)
         place = np.argsort(by_draw)
-        leaders = by_draw[_smallest_connected(*np.split(place[codes], 2), len(nodes))[place]]
+        leaders = by_draw[smallest_connected(*np.split(place[codes], 2), len(nodes))[place]]
         yield pa.record_batch(
             [nodes, nodes.take(leaders), draws[leaders]], names=["node", "leader", "draw"]
         )
 
 
-def _smallest_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+def smallest_connected(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered below ``size``, the smallest number that the given links reach."""
     roots = np.arange(size)
     while len(first):
