@@ -26,7 +26,7 @@ from chartlab.sources.tables import read_table
 
 MIN_COSINE = 0.9
 RECALL = 0.99
-PART_ROWS = 512
+PART_ROWS = 256
 
 _BUCKET = ("dimension", "table", "bucket")
 _TILE = (*_BUCKET, "tile")
