@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chartlab.runtime import in_parallel, scratch_folder
 from chartlab.schemas import ALBUMS, ARTISTS, SONGS, STORE_TABLES, TRACK_STATS, TableSpec
 from chartlab.session import prepare
-from chartlab.sources.tables import Table, has_table, read_table
+from chartlab.sources.tables import Table
 
 
 class Store:
@@ -52,10 +52,13 @@ def open_store(
 ) -> Store:
     """Open a store and make sure that it has ``tables``, leaving those that exist alone.
 
-    An absent table starts as a copy of the one in ``seed_dir``, or empty if there is none.
+    An absent table starts as a copy of the one in ``seed_dir``, or empty if there is none. A store
+    of plain files is used where it lies and is never seeded, since its ids are its own.
     Without ``store_dir`` the store is a scratch folder, so the job runs as a trial.
     """
     store = Store(spark, store_dir or scratch_folder(spark, "store"))
+    if any(store.table(spec).has_plain_file() for spec in STORE_TABLES):
+        seed_dir = None
     absent = [table for table in map(store.table, tables) if not table.versions()]
     in_parallel(spark, *(partial(_create, table, seed_dir) for table in absent))
     return store
@@ -80,7 +83,7 @@ def song_details(
 
 
 def _create(table: Table, seed_dir: str | None) -> None:
-    if seed_dir and has_table(table.spark, seed_dir, table.spec):
-        table.replace(read_table(table.spark, seed_dir, table.spec))
+    if seed_dir and (seed := Table(table.spark, seed_dir, table.spec)).versions():
+        table.replace(seed.read())
     else:
         table.create()

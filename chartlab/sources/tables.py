@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,20 +32,29 @@ MIN_BYTES_TO_PREFILTER = 256 * 1024 * 1024
 class Table:
     """A table in ``<parent>/<name>`` whose appends and upserts write only the changed rows.
 
-    A DataFrame from ``read`` keeps showing the table as it was at that moment.
+    A plain ``<parent>/<name>.parquet`` that another tool left is its version 0, and is read where
+    it lies and never changed. A DataFrame from ``read`` keeps showing the table as it was then.
     """
 
     def __init__(self, spark: SparkSession, parent: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.folder = filesystem.join(parent, spec.name)
+        self.plain_path = f"{self.folder}.parquet"
+
+    def has_plain_file(self) -> bool:
+        """Whether the table began as plain Parquet."""
+        return filesystem.exists(self.spark, self.plain_path)
 
     def versions(self) -> list[Version]:
         """The writes that make up the table now, oldest first; none if the table is absent."""
-        return current_versions(self.spark, self.folder)
+        written = current_versions(self.spark, self.folder)
+        if written and written[0].kind == SNAPSHOT or not self.has_plain_file():
+            return written
+        return [Version(0, SNAPSHOT, self.plain_path), *written]
 
     def latest_version(self) -> int:
-        """The number of the newest write, or 0 if the table is absent."""
+        """The number of the newest write, or 0 if there has been none."""
         return max((version.number for version in self.versions()), default=0)
 
     def read(self) -> DataFrame:
@@ -60,6 +70,10 @@ class Table:
         size = sum(filesystem.size_in_bytes(self.spark, v.path) for v in self.versions())
         return self.read() if size < MIN_BYTES_TO_PREFILTER else prefilter(self.read(), wanted)
 
+    def read_written_since(self, version: int) -> DataFrame:
+        """At least the current rows that were added or changed after ``version``."""
+        return self._read_with_origin().where(F.col("version") > version).drop("version", "kind")
+
     def read_marking_new(self, since_version: int) -> DataFrame:
         """The current rows with ``is_new``, true for those appended after ``since_version``."""
         is_new = (F.col("version") > since_version) & (F.col("kind") == APPEND)
@@ -119,11 +133,15 @@ class Table:
         return self._without_superseded(rows, upserts) if upserts else rows
 
     def _scan(self, versions: list[Version]) -> DataFrame:
-        return (
-            self.spark.read.schema(self.spec.schema.add("version", BIGINT).add("kind", TEXT))
-            .option("basePath", self.folder)
-            .parquet(*(version.path for version in versions))
-        )
+        scans = []
+        if versions[0].number == 0:
+            plain = self.spark.read.schema(self.spec.schema).parquet(self.plain_path)
+            scans.append(plain.withColumns({"version": F.lit(0), "kind": F.lit(SNAPSHOT)}))
+        if paths := [version.path for version in versions if version.number]:
+            schema = self.spec.schema.add("version", BIGINT).add("kind", TEXT)
+            reader = self.spark.read.schema(schema).option("basePath", self.folder)
+            scans.append(reader.parquet(*paths))
+        return reduce(DataFrame.union, scans)
 
     def _without_superseded(self, rows: DataFrame, upserts: list[Version]) -> DataFrame:
         """The upserts get a scan of their own, so Spark knows when they are small."""
@@ -137,20 +155,13 @@ class Table:
         return rows.join(changes, [*same_key, is_older], "left_anti")
 
 
-def has_table(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
-    """Whether ``read_table`` would find the table in ``folder``."""
-    return filesystem.exists(spark, _plain_path(folder, spec)) or bool(
-        Table(spark, folder, spec).versions()
-    )
-
-
 def read_table(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read a table that the jobs maintain in ``folder``, or else ``<folder>/<name>.parquet``."""
     prepare(spark)
     table = Table(spark, folder, spec)
-    if table.versions():
+    if current_versions(spark, table.folder):
         return table.read()
-    return spark.read.schema(spec.schema).parquet(_plain_path(folder, spec))
+    return spark.read.schema(spec.schema).parquet(table.plain_path)
 
 
 def read_tables(spark: SparkSession, folder: str, *specs: TableSpec) -> list[DataFrame]:
@@ -178,7 +189,3 @@ def read_published(spark: SparkSession, output_dir: str, name: str) -> DataFrame
     if not versions:
         raise FileNotFoundError(f"Nothing has been published in {folder}")
     return spark.read.parquet(versions[-1].path)
-
-
-def _plain_path(folder: str, spec: TableSpec) -> str:
-    return filesystem.join(folder, f"{spec.name}.parquet")

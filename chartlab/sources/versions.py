@@ -22,6 +22,7 @@ APPEND = "append"
 UPSERT = "upsert"
 
 _MARKER = "_SUCCESS"
+_OPENED_AT_ONCE = 32
 _VERSION_PATH = re.compile(r"(?P<path>.*/version=(?P<number>\d+)/kind=(?P<kind>\w+))")
 
 
@@ -34,8 +35,14 @@ class Version(NamedTuple):
 
 
 def current_versions(spark: SparkSession, folder: str) -> list[Version]:
-    """The finished versions that make up a folder's content, oldest first."""
-    finished = _list(spark, folder, _MARKER)
+    """The finished versions that make up a folder's content, oldest first.
+
+    Versions are opened from the newest back to a snapshot, so expired ones cost only their names.
+    """
+    numbers, finished = list(map(str, _numbers(spark, folder))), []
+    while numbers and not any(version.kind == SNAPSHOT for version in finished):
+        numbers, newest = numbers[:-_OPENED_AT_ONCE], numbers[-_OPENED_AT_ONCE:]
+        finished = _list(spark, folder, _MARKER, numbers=f"{{{','.join(newest)}}}") + finished
     start = max((v.number for v in finished if v.kind == SNAPSHOT), default=0)
     return [version for version in finished if version.number >= start]
 
@@ -49,7 +56,7 @@ def expired_versions(spark: SparkSession, folder: str) -> list[Version]:
 
 def begin_version(spark: SparkSession, folder: str, kind: str) -> str:
     """The path at which to write the folder's next version."""
-    number = max((version.number for version in _list(spark, folder)), default=0) + 1
+    number = max(_numbers(spark, folder), default=0) + 1
     return filesystem.join(folder, f"version={number}", f"kind={kind}")
 
 
@@ -79,7 +86,13 @@ def write_version(
     return count
 
 
-def _list(spark: SparkSession, folder: str, *holding: str) -> list[Version]:
-    paths = filesystem.glob(spark, filesystem.join(folder, "version=*", "kind=*", *holding))
+def _numbers(spark: SparkSession, folder: str) -> list[int]:
+    paths = filesystem.glob(spark, filesystem.join(folder, "version=*"))
+    return sorted(map(int, filter(str.isdigit, (path.rpartition("=")[2] for path in paths))))
+
+
+def _list(spark: SparkSession, folder: str, *holding: str, numbers: str = "*") -> list[Version]:
+    pattern = filesystem.join(folder, f"version={numbers}", "kind=*", *holding)
+    paths = filesystem.glob(spark, pattern)
     matches = filter(None, map(_VERSION_PATH.match, paths))
     return sorted(Version(int(m["number"]), m["kind"], m["path"]) for m in matches)
