@@ -57,12 +57,17 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new random name, to be removed when the application ends."""
     folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+    make_folder(spark, folder)
+    remove_at_exit(spark, folder)
     return folder
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that the caller has just created removed when the application ends."""
+    system, location = _resolve(spark, own_folder)
+    system.deleteOnExit(location)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A hidden folder with a new random name, removed when the ``with`` block ends."""

@@ -27,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chartlab-"))
+    own_folder = filesystem.make_temporary_folder(spark, tempfile.gettempdir(), "chartlab")
+    spark.sparkContext.setCheckpointDir(own_folder)
     return spark.sparkContext.getCheckpointDir()
 
 
@@ -40,13 +41,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
+    """Compute ``rows`` once into the shared folder and cut their lineage.
+
+    The files go when the application ends, or sooner in a session that cleans its checkpoints.
+    """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     # Renaming gives the columns new identities. Spark can fail to analyse a join between a
     # checkpoint and its own source if they share them.
-    return rows.toDF(*rows.columns).checkpoint()
+    saved = rows.toDF(*rows.columns).checkpoint()
+    written = saved._jdf.logicalPlan().rdd().getCheckpointFile()
+    filesystem.remove_at_exit(rows.sparkSession, written.get())
+    return saved
 
 
 def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
