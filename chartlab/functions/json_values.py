@@ -16,6 +16,11 @@ def json_integer(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
+def json_string(value: Column) -> Column:
+    """A JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
 def json_count(value: Column) -> Column:
     """A JSON integer, or a string that spells one; null for any other value."""
     is_candidate = F.schema_of_variant(value).isin("BIGINT", "STRING")

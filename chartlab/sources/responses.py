@@ -7,11 +7,13 @@ rows, which makes them usable on streams.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab.functions.barrier import opaque
-from chartlab.functions.json_values import json_count, json_flag, json_integer
+from chartlab.functions.json_values import json_count, json_flag, json_integer, json_string
 from chartlab.functions.tracks import release_year
 from chartlab.schemas import SEARCH_RESPONSES, STATS_RESPONSES
 from chartlab.sources.tables import read_table
@@ -30,7 +32,8 @@ SEARCH_FIELDS = (
 )
 
 # The members read from each service's JSON. One of another type reads as null.
-_STATS_MEMBERS = "track: struct<listeners: variant, playcount: variant>"
+_COUNT_MEMBERS = "listeners: variant, playcount: variant"
+_TAG_MEMBERS = "toptags: struct<tag: array<struct<name: variant>>>"
 _SEARCH_MEMBERS = """
     tracks: struct<items: array<struct<
         id: string, name: string, popularity: variant, duration_ms: variant, explicit: variant,
@@ -43,17 +46,20 @@ def is_hit() -> Column:
     return F.col("outcome") == "hit"
 
 
-def parse_stats(responses: DataFrame) -> DataFrame:
+def parse_stats(responses: DataFrame, with_genres: bool = False) -> DataFrame:
     """Replace status and body by ``outcome``, ``listeners`` and ``playcount``.
 
-    Both counts are null unless the outcome is a hit. Zero and negative counts are hits.
+    Both counts are null unless the outcome is a hit. Zero and negative counts are hits. On request
+    a hit also gets ``genres``, the different names of its tags in lower case.
     """
-    track = F.col("document.track")
-    fields = F.struct(
-        json_count(track["listeners"]).alias("listeners"),
-        json_count(track["playcount"]).alias("playcount"),
-    )
-    return _parse(responses, _STATS_MEMBERS, track.isNotNull(), fields, ("listeners", "playcount"))
+    track, counts = F.col("document.track"), ("listeners", "playcount")
+    members, fields = [_COUNT_MEMBERS], [json_count(track[name]).alias(name) for name in counts]
+    if with_genres:
+        names = F.transform(track["toptags"]["tag"], lambda tag: F.lower(json_string(tag["name"])))
+        members.append(_TAG_MEMBERS)
+        fields.append(F.array_distinct(F.filter(names, lambda name: name != "")).alias("genres"))
+    schema = f"track: struct<{', '.join(members)}>"
+    return _parse(responses, schema, track.isNotNull(), F.struct(*fields), counts)
 
 
 def parse_search(responses: DataFrame) -> DataFrame:
@@ -79,9 +85,10 @@ def parse_search(responses: DataFrame) -> DataFrame:
     return _parse(responses, _SEARCH_MEMBERS, F.array_size(items) > 0, fields, required)
 
 
-def stats_hits(responses: DataFrame) -> DataFrame:
+def stats_hits(responses: DataFrame, with_genres: bool = False) -> DataFrame:
     """The statistics responses that name a song and carry its counts."""
-    return parse_stats(responses.dropna(subset=["artist", "title"])).where(is_hit()).drop("outcome")
+    named = responses.dropna(subset=["artist", "title"])
+    return parse_stats(named, with_genres).where(is_hit()).drop("outcome")
 
 
 def search_hits(responses: DataFrame) -> DataFrame:
@@ -131,11 +138,13 @@ def _with_document(responses: DataFrame, members: str) -> DataFrame:
     """Add ``document``: the given members of the body, or null unless it is one JSON object.
 
     Spark's JSON readers stop after the first value and ignore whatever follows. So the body is
-    read as the first element of an array whose second element must be our own end mark.
+    read as the first element of an array whose second element must be our end mark. The mark is
+    drawn afresh, so no captured body can supply it.
     """
-    framed = F.concat(F.lit("["), F.col("body"), F.lit(',{"end_of_body":true}]'))
-    elements = F.try_parse_json(framed).try_cast(f"array<struct<{members}, end_of_body: boolean>>")
-    is_whole = F.get("elements", 1)["end_of_body"]
+    mark = secrets.token_hex(8)
+    framed = F.concat(F.lit("["), F.col("body"), F.lit(f',{{"end_of_body":"{mark}"}}]'))
+    elements = F.try_parse_json(framed).try_cast(f"array<struct<{members}, end_of_body: string>>")
+    is_whole = F.get("elements", 1)["end_of_body"] == mark
     return responses.withColumn("elements", opaque(F.when(_was_answered(), elements))).withColumn(
         "document", F.when(is_whole, F.get("elements", 0))
     )

@@ -5,6 +5,9 @@ from tests.made_up import search_body, stats_body
 
 GOOD = stats_body("12", 340)
 
+# Endings that imitate the mark by which the parser recognises the end of a body.
+FORGED_ENDS = [f',{{"end_of_body":{mark}}}] junk' for mark in ("1", "true", '"0123456789abcdef"')]
+
 
 def parse(spark, parser, bodies, *columns, status=200):
     rows = [(index, status, body) for index, body in enumerate(bodies)]
@@ -17,6 +20,7 @@ def test_stats_outcomes(spark):
     malformed = [
         *[None, "", "null", "[]", "7", f"[{GOOD}]", GOOD[:-1], GOOD.replace('"', "'")],
         *[GOOD + ending for ending in ("x", "]", "}", ",", GOOD, f",{GOOD}", ",null]")],
+        *[GOOD + ending for ending in FORGED_ENDS],
         *['{"track":NaN}', '{"track":"a\tb"}', '{"track":01}', '{"track":{},}'],
     ]
     not_found = ["{}", '{"track":null}', '{"track":[]}', '{"track":"{}"}', GOOD.title()]
@@ -55,6 +59,7 @@ def test_search_outcomes(spark):
         '{"tracks":{"items":{"id":"t1"}}}': ("not_found", None),
         '{"tracks":[]}': ("not_found", None),
         search_body()[:-1]: ("malformed", None),
+        **{search_body() + ending: ("malformed", None) for ending in FORGED_ENDS},
     }
     assert parse(spark, parse_search, expected, "outcome", "spotify_track_id") == expected
 
