@@ -11,15 +11,17 @@ from chartlab.analytics.weekly import (
     WEEK,
     captures,
     entries_on_pages,
-    newest_captures,
 )
 from chartlab.operators.ordering import with_previous
 from chartlab.runtime import materialize
 from chartlab.schemas import CHART_ENTRIES, CHART_PAGES
-from chartlab.sources.entries import SONG, complete_entries
+from chartlab.sources.entries import SONG, is_complete
 from chartlab.sources.pages import DROP_REASONS, inspect_entries
 from chartlab.sources.tables import publish, read_table
 
+# A chart's usual length is taken from this many captured weeks on either side.
+NEARBY_WEEKS = 8
+
 
 def extraction_summary(pages: DataFrame, inspected: DataFrame) -> DataFrame:
     """Per page, its ``status`` and how many of its inspected entries were kept or dropped."""
@@ -85,19 +87,27 @@ def weeks_to_refetch(entries: DataFrame) -> DataFrame:
     """The chart weeks that the archive lacks or holds only in part, with the ``reason``.
 
     A week is ``missing`` if it falls a multiple of seven days after one captured week and at least
-    seven before the next. It is ``cut_off`` if its newest capture lists less than three quarters
-    as many entries as each of the captured weeks next to it.
+    seven before the next. It is ``cut_off`` if its newest capture is more than a tenth shorter than
+    the longest capture of that week, or than the median of those in the weeks around it.
     """
-    pages = complete_entries(entries).groupBy(*WEEK, *CAPTURE_ORDER)
-    weeks = newest_captures(pages.agg((F.max("pos") + 1).cast("bigint").alias("listed")))
+    pages = (
+        entries.groupBy(*WEEK, *CAPTURE_ORDER)
+        .agg((F.max("pos") + 1.0).alias("listed"), F.bool_or(is_complete()).alias("counts"))
+        .where("counts")
+    )
+    weeks = pages.groupBy(*WEEK).agg(
+        F.max_by("listed", F.struct(*CAPTURE_ORDER)).alias("listed"),
+        F.max("listed").alias("longest"),
+    )
     calendar = Window.partitionBy("chart").orderBy("chart_date")
-    usual = F.least(F.lag("listed").over(calendar), F.lead("listed").over(calendar))
+    nearby = calendar.rowsBetween(-NEARBY_WEEKS, NEARBY_WEEKS)
+    usual = F.greatest("longest", F.percentile("longest", 0.5).over(nearby))
     days_to_next = F.datediff(F.lead("chart_date").over(calendar), "chart_date")
     last_offset = F.greatest(days_to_next - DAYS_PER_WEEK, F.lit(0))
     offsets = F.sequence(F.lit(0), last_offset, F.lit(DAYS_PER_WEEK))
     reason = F.when(F.col("offset") > 0, "missing").when(F.col("is_short"), "cut_off")
     return (
-        weeks.withColumns({"is_short": 4 * F.col("listed") < 3 * usual, "offsets": offsets})
+        weeks.withColumns({"is_short": 10 * F.col("listed") < 9 * usual, "offsets": offsets})
         .withColumn("offset", F.explode("offsets"))
         .select("chart", F.date_add("chart_date", "offset"), reason)
         .toDF(*WEEK, "reason")
