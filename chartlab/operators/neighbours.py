@@ -1,71 +1,58 @@
-"""Exact nearest neighbours of unit vectors, by cosine similarity.
+"""Near neighbours of unit vectors by cosine, from a forest of random-projection trees.
 
-The vectors are divided into cells around sampled pivots, and crowded cells into blocks of a fixed
-size (after Lu, Shen, Chen and Ooi, "Efficient processing of k nearest neighbor joins using
-MapReduce", 2012). A vector's neighbours within its own block bound how far it has to look. It then
-visits exactly those cells that could hold anything closer, so no candidate is cut off. A block is
-compared with its visitors by one matrix product, and only the best matches leave the task.
+A tree is a sequence of random planes, and a vector's path tells on which side of each it lies.
+Sorting by path puts every subtree into one stretch, which is cut into leaves of equal size; so a
+crowded region is split further and nothing is left out (after Bawa, Condie and Ganesan, "LSH
+Forest", 2005). A vector is compared with its leaf in every tree. The work per vector is the leaf
+size times the number of trees, which grows with the logarithm of the number of vectors.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlab.operators import neighbours_tasks
+from chartlab.operators.ordering import number_rows
 from chartlab.operators.picking import top_k_per_group
-from chartlab.runtime import materialize, ship_with_tasks
+from chartlab.runtime import ship_with_tasks
 
 ship_with_tasks(neighbours_tasks)
 
-# The pivots are collected and sent to every task, so their number is capped. Cells then grow.
-MAX_CELLS = 4096
+LEAF_SIZE = 1000
 
-_VISIT = "cell int, home_block bigint, ids array<bigint>, vectors array<double>, bars array<double>"
 
+def forest_shape(vectors: int, leaf_size: int = LEAF_SIZE) -> tuple[int, int]:
+    """How many trees, and how many leaves in each. The deeper the trees, the more are needed."""
+    leaves = max(vectors // leaf_size, 1)
+    return 6 + round(1.5 * math.log2(leaves)), leaves
 
-def nearest_neighbours(items: DataFrame, k: int, block_size: int = 1000) -> DataFrame:
-    """``id``, ``neighbour``, ``similarity`` and ``position`` for the ``k`` nearest of each item.
 
-    ``items`` has a bigint ``id`` and a ``vector``, and is read three times.
+def nearest_neighbours(items: DataFrame, k: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
+    """``id``, ``neighbour``, ``similarity`` and ``position`` for the ``k`` nearest found per item.
+
+    ``items`` has a bigint ``id`` and a ``vector``, and is read three times. Every item gets ``k``
+    neighbours, or all others if there are fewer.
     """
     size = items.count()
-    cells = min(MAX_CELLS, 1 + 4 * size // block_size)
-    sampled = items.orderBy(F.xxhash64("id")).limit(cells).collect()
-    pivots = np.array([item.vector for item in sampled])
-    placed = materialize(
-        items.select("id", "vector").mapInPandas(
-            partial(neighbours_tasks.place_in_cells, pivots),
-            "id bigint, vector array<double>, cell int, offset double",
-        )
-    )
-    radii, sizes = np.full(cells, -np.inf), [0] * cells
-    extents = placed.groupBy("cell").agg(F.max("offset"), F.count("*"))
-    for cell, radius, members in extents.collect():
-        radii[cell], sizes[cell] = radius, members
-
-    blocks = materialize(_pack_blocks(placed, sizes, block_size))
-    visits = blocks.mapInPandas(partial(neighbours_tasks.plan_visits, pivots, radii, k), _VISIT)
-    hosts = blocks.toDF("cell", "block", "host_ids", "host_vectors")
-    # Spark cannot estimate the size of packed rows, so it must not choose to broadcast them.
-    away = visits.hint("merge").join(hosts, "cell").where(F.col("block") != F.col("home_block"))
-    at_home = hosts.withColumns({"ids": F.col("host_ids"), "vectors": F.col("host_vectors")})
-    candidates = away.unionByName(at_home, allowMissingColumns=True).mapInPandas(
-        partial(neighbours_tasks.best_matches, k), "id bigint, neighbour bigint, similarity double"
+    trees, leaves = forest_shape(size, max(leaf_size, k + 1))
+    paths = items.select("id", "vector").mapInArrow(
+        partial(neighbours_tasks.descend_trees, trees),
+        "id bigint, vector array<double>, tree bigint, path binary",
     )
-    return top_k_per_group(candidates, ["id"], [F.desc("similarity"), "neighbour"], k)
-
-
-def _pack_blocks(placed: DataFrame, sizes: list[int], block_size: int) -> DataFrame:
-    """One row for each block of about ``block_size`` vectors of a cell, sorted by id."""
-    blocks_in_cell = F.lit([1 + size // block_size for size in sizes])[F.col("cell")]
-    block = F.pmod(F.xxhash64("id"), blocks_in_cell) * len(sizes) + F.col("cell")
-    return (
-        placed.groupBy("cell", block.alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("members"))
-        .select("cell", "block", "members.id", F.flatten("members.vector"))
-        .toDF("cell", "block", "ids", "vectors")
+    leaf = F.expr(f"(place - 1) * {leaves} div {max(size, 1)}")
+    candidates = (
+        number_rows(paths, ["tree", "path", "id"], "place")
+        .rows.select("id", "vector", leaf.alias("leaf"))
+        .groupBy("leaf")
+        .applyInArrow(
+            lambda members: neighbours_tasks.best_matches(members, k),
+            "id bigint, neighbour bigint, similarity double",
+        )
     )
+    pairs = candidates.repartition("id").groupBy("id", "neighbour")
+    different = pairs.agg(F.max("similarity").alias("similarity"))
+    return top_k_per_group(different, ["id"], [F.desc("similarity"), "neighbour"], k)

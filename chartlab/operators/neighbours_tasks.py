@@ -1,79 +1,48 @@
-"""The steps of ``neighbours`` that run inside tasks, each on one block of vectors at a time."""
+"""The steps of ``neighbours`` that run inside tasks, on one batch or one leaf at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+
+# Enough planes to tell apart vectors that are about a degree from each other.
+_PLANES = 256
 
 # Similarities are rounded to this many decimals, so that equal vectors tie exactly.
 _DECIMALS = 9
 
-# Pivots that nearly coincide count as this far apart, which only loosens a bound.
-_MIN_SPAN = 1e-4
-
-
-def place_in_cells(pivots: np.ndarray, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Add each vector's nearest pivot as ``cell``, and its distance from it as ``offset``."""
-    for batch in batches:
-        distances = _distances(np.stack(batch["vector"]), pivots)
-        yield batch.assign(cell=distances.argmin(axis=1), offset=distances.min(axis=1))
-
-
-def plan_visits(
-    pivots: np.ndarray, radii: np.ndarray, k: int, batches: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
-    """For each block and cell, the block's vectors that might find a better neighbour there.
 
-    A vector's ``bar`` is its k-th best similarity at home. No member of a cell is nearer than the
-    cell's radius allows, nor nearer than the plane halfway between the two cells' pivots.
-    """
-    for batch in batches:
-        for block in batch.itertuples():
-            vectors = block.vectors.reshape(len(block.ids), -1)
-            bars = _bars(vectors, k)
-            distances = _distances(vectors, pivots)
-            spans = np.maximum(_distances(pivots[block.cell], pivots), _MIN_SPAN)
-            to_planes = (distances**2 - distances[:, [block.cell]] ** 2) / (2 * spans)
-            promising = np.maximum(distances - radii, to_planes) < np.sqrt(2 - 2 * bars)[:, None]
-            visits = [
-                (cell, block.block, block.ids[goes], vectors[goes].ravel(), bars[goes])
-                for cell, goes in enumerate(promising.T)
-                if goes.any()
-            ]
-            if visits:
-                yield pd.DataFrame(visits, columns=["cell", "home_block", "ids", "vectors", "bars"])
+def descend_trees(trees: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row once per ``tree``, with its ``path`` there."""
+    for batch in filter(len, batches):
+        vectors = _matrix(batch["vector"])
+        for tree in range(trees):
+            sides = np.packbits(vectors @ _planes(tree, vectors.shape[1]).T > 0, axis=1)
+            placed = batch.append_column("tree", pa.repeat(tree, len(batch)))
+            yield placed.append_column("path", pa.array(map(bytes, sides), pa.binary()))
 
 
-def best_matches(k: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each visitor of a block, its ``k`` most similar hosts that reach its bar."""
-    for batch in batches:
-        found = []
-        for tile in batch.itertuples():
-            visitors = tile.vectors.reshape(len(tile.ids), -1)
-            hosts = tile.host_vectors.reshape(len(tile.host_ids), -1)
-            bars = _bars(visitors, k) if tile.bars is None else tile.bars
-            products = visitors @ hosts.T
-            visitor, host = np.nonzero(products >= bars[:, None] - 10.0**-_DECIMALS)
-            is_other = tile.ids[visitor] != tile.host_ids[host]
-            visitor, host = visitor[is_other], host[is_other]
-            similarity = products[visitor, host].round(_DECIMALS)
-            place = np.arange(len(visitor)) - np.searchsorted(visitor, visitor)
-            best = np.lexsort((-similarity, visitor))[place < k]
-            found.append((tile.ids[visitor[best]], tile.host_ids[host[best]], similarity[best]))
-        columns = map(np.concatenate, zip(*found))
-        yield pd.DataFrame(dict(zip(["id", "neighbour", "similarity"], columns)))
-
-
-def _bars(vectors: np.ndarray, k: int) -> np.ndarray:
-    """Each vector's k-th best similarity to the others; minus infinity if they are too few."""
-    if len(vectors) <= k:
-        return np.full(len(vectors), -np.inf)
+def best_matches(members: pa.Table, k: int) -> pa.Table:
+    """For each member of a leaf, the ``k`` most similar others."""
+    members = members.sort_by("id")
+    ids, vectors = members["id"].to_numpy(), _matrix(members["vector"].combine_chunks())
     similarities = vectors @ vectors.T
     np.fill_diagonal(similarities, -np.inf)
-    return np.partition(similarities, -k, axis=1)[:, -k].round(_DECIMALS)
+    k = min(k, len(ids) - 1)
+    best = np.argpartition(-similarities, k, axis=1)[:, :k]
+    values = np.take_along_axis(similarities, best, axis=1).round(_DECIMALS)
+    columns = [ids.repeat(k), ids[best].ravel(), values.ravel()]
+    return pa.table(columns, ["id", "neighbour", "similarity"])
+
+
+def _planes(tree: int, dimension: int) -> np.ndarray:
+    """The normals of a tree's planes. Successive ones are at right angles, which halves best."""
+    shape = (-(-_PLANES // dimension), dimension, dimension)
+    rotations = np.linalg.qr(np.random.default_rng(tree).standard_normal(shape))[0]
+    return rotations.transpose(0, 2, 1).reshape(-1, dimension)[:_PLANES]
 
 
-def _distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * vectors @ others.T, 0))
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartlab.operators.components import connected_components
 from chartlab.operators.embedding import embed_rows
 from chartlab.operators.huber import fit_huber_line
-from chartlab.operators.neighbours import nearest_neighbours
+from chartlab.operators.neighbours import forest_shape, nearest_neighbours
 from chartlab.operators.ordering import number_rows, with_previous, with_running_totals
 from chartlab.operators.pagerank import pagerank
 from chartlab.operators.picking import top_k_per_group
@@ -127,20 +127,30 @@ def test_there_is_no_huber_line_unless_x_varies(spark, rows):
     assert line == (None, None, None, len(rows))
 
 
-@pytest.mark.parametrize("size", [3, 600])
-def test_nearest_neighbours_are_exact_with_many_equal_vectors(spark, size):
-    draw = np.random.default_rng(7)
-    vectors = draw.normal(size=(6, 5))[draw.integers(6, size=size)] + draw.normal(0, 0.4, (size, 5))
+@pytest.mark.parametrize(("size", "leaf_size"), [(3, 40), (600, 100), (20_000, 1000)])
+def test_nearest_neighbours_have_high_recall_with_many_equal_vectors(spark, size, leaf_size):
+    draw, k = np.random.default_rng(7), min(10, size - 1)
+    centres = draw.normal(size=(8, 12))[draw.integers(8, size=size)]
+    vectors = centres + draw.normal(0, 0.6, (size, 12))
     vectors[: size // 3] = vectors[0]
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    similarities = vectors @ vectors.T - 9 * np.eye(size)
-    best = -np.sort(-similarities)[:, : min(5, size - 1)]
 
     items = spark.createDataFrame(enumerate(vectors.tolist()), "id bigint, vector array<double>")
-    found = nearest_neighbours(items, 5, block_size=40).orderBy("id", "position").collect()
-    assert len({(row.id, row.neighbour) for row in found}) == len(found)
-    assert [similarities[row.id, row.neighbour] for row in found] == pytest.approx(best.ravel())
-    assert [row.similarity for row in found] == pytest.approx(best.ravel())
+    found = nearest_neighbours(items, 10, leaf_size).toPandas().sort_values(["id", "position"])
+    assert list(found.id) == list(np.repeat(range(size), k)) and all(found.id != found.neighbour)
+    assert not found.duplicated(["id", "neighbour"]).any()
+    assert np.allclose(found.similarity, (vectors[found.id] * vectors[found.neighbour]).sum(axis=1))
+
+    judged = np.arange(size // 3, size)[:500]
+    last_of_best = np.sort(vectors[judged] @ vectors.T)[:, [-k - 1]]
+    similarities = found.similarity.to_numpy().reshape(size, k)
+    assert np.mean(similarities[judged] > last_of_best - 1e-8) >= 0.9
+
+
+@pytest.mark.parametrize("size", [20_000, 10**6, 10**9])
+def test_four_times_the_vectors_cost_about_five_times_the_comparisons_at_most(size):
+    (trees, leaves), (more_trees, more_leaves) = forest_shape(size), forest_shape(4 * size)
+    assert 16 * more_trees / more_leaves <= 5.1 * trees / leaves
 
 
 def test_a_full_rank_embedding_keeps_the_cosines_of_the_scaled_matrix(spark):
