@@ -22,11 +22,11 @@ def artist_scorecard(artists: DataFrame, songs: DataFrame, track_stats: DataFram
         F.avg("rank").alias("avg_rank"),
         F.avg("spotify_track_popularity").alias("avg_popularity"),
     )
-    plays = _artist_plays(track_stats).join(artists, "artist_id", "left_semi")
+    plays = plays_by_artist(track_stats).join(artists, "artist_id", "left_semi")
     return (
         artists.select("artist_id", F.col("name").alias("artist"))
         .join(catalogue, "artist_id", "left")
-        .join(plays.join(_play_ranks(plays), "total_playcount"), "artist_id", "left")
+        .join(plays.join(play_ranks(plays), "total_playcount"), "artist_id", "left")
         .fillna(0, ["songs", "top100_songs", "albums"])
     )
 
@@ -54,7 +54,7 @@ def album_scorecard(albums: DataFrame, songs: DataFrame, track_stats: DataFrame)
 
 def play_concentration(artists: DataFrame, track_stats: DataFrame) -> DataFrame:
     """All artists with plays, from the most played down, with their own and running shares."""
-    plays = with_artist_name(_artist_plays(track_stats.where(F.col("playcount") > 0)), artists)
+    plays = with_artist_name(plays_by_artist(track_stats.where(F.col("playcount") > 0)), artists)
     ranked = with_running_totals(
         plays,
         [F.desc("total_playcount"), F.desc("artist"), "artist_id"],
@@ -91,11 +91,12 @@ def _song_counts() -> list[Column]:
     return [F.count("*").alias("songs"), F.count_if(is_top100).alias("top100_songs")]
 
 
-def _artist_plays(track_stats: DataFrame) -> DataFrame:
+def plays_by_artist(track_stats: DataFrame) -> DataFrame:
+    """Each ``artist_id`` of the statistics with its ``total_playcount``."""
     return track_stats.groupBy("artist_id").agg(F.sum("playcount").alias("total_playcount"))
 
 
-def _play_ranks(plays: DataFrame) -> DataFrame:
+def play_ranks(plays: DataFrame) -> DataFrame:
     """For each total, one more than the number of artists with a greater one."""
     ties = plays.groupBy("total_playcount").agg(F.count("*").alias("tied"))
     counted = with_running_totals(ties, [F.desc("total_playcount")], {"reached": F.col("tied")})

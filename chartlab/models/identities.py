@@ -1,13 +1,15 @@
 """Which stored names and credit lines denote the same act, and what that act is really called.
 
-The main-artist rule is simple, and so it errs in three ways: it cuts ``Without Ann`` down to
-``& out Ann``, it leaves ``Ann x Bo`` and ``AnnAndBo`` unsplit, and it stores ``ANN`` and ``Annn``
-apart from ``Ann``. Resolution goes in three steps:
-
-1. Every text is reduced to a key that ignores case, accents, spacing and guests.
-2. Keys are linked where the data gives evidence: the search service's answer, a typo with a song
+The main-artist rule is simple, and so it errs in three ways: it cuts ``Ann Withers`` down to
+``Ann``, it leaves ``Ann x Bo`` and ``AnnAndBo`` unsplit, and it stores ``ANN`` and ``Annn`` apart
+from ``Ann``. Resolution goes in four steps:
+
+1. Every text is reduced to a key of whole words that ignores case, accents, spacing and guests.
+2. A stored name takes the key of the full name under which most of its songs are credited. It is
+   moved rather than linked, so that a cut name never joins the several acts that begin with it.
+3. Keys are linked where the data gives evidence: the search service's answer, a typo with a song
    in common, or a known act followed by a guest. Resemblance alone links nothing.
-3. Linked keys form an act, named as the search service corrects it, or as most songs credit it.
+4. Linked keys form an act, named as the search service corrects it, or as most songs credit it.
 """
 
 from __future__ import annotations
@@ -29,107 +31,136 @@ from chartlab.sources.responses import search_hits
 from chartlab.sources.store import with_artist_name
 from chartlab.sources.tables import read_tables
 
-# Words that may join two acts, but just as well belong to one act's name.
-AMBIGUOUS_JOINERS = ("x", "and")
+# What may join two acts, but just as well belong to one act's name or lie inside a word of it.
+AMBIGUOUS_JOINERS = ("x", "and", ",", "with", "feat")
 
-# Shorter keys resemble each other, and start other keys, too often by chance.
-MIN_KEY_LENGTH = 4
+# What surely joins two acts. A separator word that runs on in the same case is part of a name.
+_SURE_JOINER = (
+    r"(?i:feat(?:uring|\.))|(?:[Ff]eat|[Ww]ith)(?!\p{Ll})|(?:FEAT|WITH)(?!\p{Lu}(?!\p{Ll}))|[&/:]"
+)
 
-# The start of a credit line's guests. A separator word that runs on in lower case, or that has
-# nothing after it, is part of the name.
-_GUESTS = r"(?<=.)(?:(?i:feat(?:uring|\.)|(?:feat|with)(?!(?-i:\p{Ll})))|[&,/:]).+"
+# A separator that begins or ends a lower-cased name, where cleaning turns it into "&".
+_OUTER_SEPARATOR = r"\A(?:featuring|feat\.?|with|[,/])|(?:featuring|feat\.?|with|[,/])\z"
 
 
-def identity_key(text: Column) -> Column:
-    """The same key for a stored name and for any credit line or spelling that leads with it."""
-    lead = main_artist(F.regexp_replace(F.lower(text), r"\A[\s:]+", ""))
-    return F.translate(strip_accents(lead), " &", "")
+def lead_act(credit: Column) -> Column:
+    """A credit line without its sure guests. Unlike ``main_artist``, it cuts no word in two."""
+    text = F.ltrim(fold_white_space(credit), F.lit(": "))
+    return F.btrim(F.regexp_replace(text, f"(?<=.)(?>{_SURE_JOINER}).+", ""), F.lit(": "))
 
 
-def lead_act(credit: Column) -> Column:
-    """A credit line without its guests. Unlike ``main_artist``, it never cuts a word in two."""
-    return F.btrim(F.regexp_replace(fold_white_space(credit), _GUESTS, ""), F.lit(": "))
+def identity_key(text: Column) -> Column:
+    """The same key for a name and for any credit line or spelling that leads with it."""
+    lead = F.regexp_replace(F.lower(lead_act(text)), _OUTER_SEPARATOR, "&")
+    return F.replace(strip_accents(lead), F.lit(" "))
 
 
-def find_mentions(artists: DataFrame, songs: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each stored name and credit line, with its ``key`` and each folded ``title`` seen with it."""
-    stored = with_artist_name(songs, artists).select("artist", "title")
-    stored = stored.union(artists.select("name", F.lit(None)))
-    credited = entries.select("raw_artist", "title").dropna(subset="raw_artist").distinct()
-    return (
-        stored.select(F.lit("stored_name").alias("source"), F.col("artist").alias("text"), "title")
-        .union(credited.select(F.lit("credit_line"), "*"))
-        .withColumn("title", F.nullif(fold_title(F.col("title")), F.lit("")))
-        .withColumn("key", identity_key(F.col("text")))
-    )
+def credited_songs(entries: DataFrame) -> DataFrame:
+    """Each credit line as ``text`` with each folded ``title``, its ``key`` and its ``cut_key``.
+
+    The cut key is that of the name under which cleaning stores the line's songs.
+    """
+    lines = entries.select("raw_artist", "title").dropna(subset="raw_artist").distinct()
+    return _with_keys(lines.select(F.col("raw_artist").alias("text"), _folded_title()))
 
 
-def search_votes(artists: DataFrame, songs: DataFrame, responses: DataFrame) -> DataFrame:
-    """For each stored ``key``, the names that the service put first, and for how many ``songs``.
+def searched_songs(artists: DataFrame, songs: DataFrame, responses: DataFrame) -> DataFrame:
+    """Like ``credited_songs``, for the name that the service put first for each stored song.
 
-    A hit whose title differs from the one asked for is another recording and has no vote.
+    ``asked`` is the key of the stored name. A hit whose title differs from the one asked for is
+    another recording and is left out.
     """
-    lead_name = F.get("artist_names", 0).alias("name")
+    lead_name = F.get("artist_names", 0).alias("text")
     hits = search_hits(responses).select("query", "track_name", lead_name).dropna().distinct()
-    return (
+    answers = (
         with_search_key(songs, artists)
         .join(hits, "query")
         .where(F.lower("track_name").startswith(F.lower("title")))
-        .withColumn("key", opaque(identity_key(F.col("artist"))))
-        .groupBy("key", "name")
-        .agg(
-            F.count_distinct("song_id").alias("songs"),
-            F.bool_or(F.col("name") != F.col("artist")).alias("is_correction"),
-        )
-        .withColumn("named_key", identity_key(F.col("name")))
+        .select("artist", "text", _folded_title())
+        .distinct()
     )
+    return _with_keys(answers).withColumn("asked", identity_key(F.col("artist")))
 
 
-def search_links(votes: DataFrame) -> DataFrame:
-    """From a key to the one that the service names for most of its songs.
+def stored_songs(artists: DataFrame, songs: DataFrame, performed: DataFrame) -> DataFrame:
+    """Each stored name as ``text`` with each ``title``, its own ``spelling`` and its ``key``.
 
-    One song could be a cover version, so it takes two, or else keys that nearly agree.
+    The key is the one, of those that cleaning cuts to this name, under which most of the name's
+    songs are ``performed``. Without such songs it is the name's own.
     """
-    tally = votes.groupBy("key", "named_key").agg(F.sum("songs").alias("songs"))
-    winners = tally.groupBy("key").agg(
-        F.max_by("named_key", "songs").alias("named_key"),
-        F.max("songs").alias("songs"),
-        F.sum("songs").alias("all_songs"),
+    named = with_artist_name(songs, artists).select(F.col("artist").alias("text"), _folded_title())
+    stored = named.union(artists.select("name", F.lit(None)))
+    stored = materialize(stored.withColumn("spelling", identity_key(F.col("text"))))
+    tally = (
+        performed.withColumnRenamed("cut_key", "spelling")
+        .join(stored, ["spelling", "title"], "left_semi")
+        .groupBy("spelling", "key")
+        .agg(F.count_distinct("title").alias("songs"))
+        .withColumn("is_own", F.col("key") == F.col("spelling"))
+    )
+    full = last_per_key(tally, ["spelling"], ["songs", "is_own", "key"])
+    return join_aggregate(stored, full, ["spelling"], "left").select(
+        "text", "title", "spelling", F.coalesce("key", "spelling").alias("key")
     )
-    is_credible = (F.col("songs") >= 2) | (F.levenshtein("key", "named_key", 1) >= 0)
+
+
+def search_links(answers: DataFrame, mentions: DataFrame) -> DataFrame:
+    """From a stored name to another that the service names for most of its songs.
+
+    One song could be a cover version, so it takes two, or else names that nearly agree.
+    """
+    tally = answers.groupBy("asked", F.struct("key", "cut_key").alias("named")).count()
+    winners = tally.groupBy(F.col("asked").alias("spelling")).agg(
+        F.max_by("named", "count").alias("named"),
+        F.max("count").alias("songs"),
+        F.sum("count").alias("all_songs"),
+    )
+    edits = F.levenshtein("spelling", "named.cut_key", 1)
+    is_credible = (edits == 1) | (edits != 0) & (F.col("songs") >= 2)
     has_majority = 2 * F.col("songs") > F.col("all_songs")
-    return winners.where(has_majority & is_credible).select("key", "named_key")
+    stored = mentions.where(F.col("source") == "stored_name").select("spelling", "key").distinct()
+    chosen = winners.where(has_majority & is_credible)
+    return chosen.join(stored, "spelling").select("key", F.col("named.key").alias("named_key"))
 
 
-def typo_links(keys: DataFrame, titles: DataFrame) -> DataFrame:
-    """Between keys that are one edit apart and have a title in common."""
+def typo_links(mentions: DataFrame) -> DataFrame:
+    """Between keys whose spellings are one edit apart and have a title in common."""
+    spellings = mentions.select(F.xxhash64("spelling"), "spelling").distinct().toDF("id", "text")
+    titles = mentions.select("spelling", "title", "key").dropna().distinct()
     return (
-        one_edit_pairs(keys.select(F.xxhash64("key"), "key").toDF("id", "text"))
-        .join(titles.toDF("text_a", "title"), "text_a")
-        .join(titles.toDF("text_b", "title"), ["text_b", "title"], "left_semi")
-        .select("text_a", "text_b")
+        one_edit_pairs(spellings)
+        .join(titles.toDF("text_a", "title", "key_a"), "text_a")
+        .join(titles.toDF("text_b", "title", "key_b"), ["text_b", "title"])
+        .select("key_a", "key_b")
     )
 
 
-def guest_links(keys: DataFrame, titles: DataFrame, votes: DataFrame) -> DataFrame:
+def guest_links(mentions: DataFrame, answers: DataFrame, performed: DataFrame) -> DataFrame:
     """From a key of the form *act, joiner, guest* to that act; the longest, if several fit.
 
-    The guest must be a known act too, or the act must have the same song on its own. A name that
-    the search service uses is one act, such as a duo, and is never split.
+    The act must have ``performed`` the same song on its own, or else the joiner must stand out as
+    a word and the guest be a known act too. A name that the search service uses is one act, such
+    as a duo, and is never split.
     """
-    key, place, joiner = F.col("key"), F.col("place"), F.col("joiner")
-    splits = (
-        keys.join(votes.select(F.col("named_key").alias("key")).distinct(), "key", "left_anti")
-        .withColumn("place", F.explode(F.sequence(F.lit(MIN_KEY_LENGTH), F.length(key))))
-        .withColumn("joiner", F.explode(F.lit(list(AMBIGUOUS_JOINERS))))
-        .where(F.substr(key, place + 1).startswith(joiner))
-        .select(key, F.left(key, place), F.substr(key, place + F.length(joiner) + 1))
-        .toDF("key", "act", "guest")
-        .join(keys.toDF("act"), "act", "left_semi")
+    texts = materialize(mentions.select("text", "spelling").distinct())
+    billed = F.substring_index(F.col("part"), ",", 1)
+    known = (
+        texts.select(F.explode(F.split("text", _SURE_JOINER)).alias("part"))
+        .distinct()
+        .select(identity_key(billed))
+        .union(texts.select("spelling"))
+        .distinct()
+    )
+    leads = texts.select(lead_act(F.col("text")).alias("lead"), F.col("spelling").alias("key"))
+    splits = materialize(_splits(leads.distinct().join(answers, "key", "left_anti")))
+    known_guest = (
+        splits.where("stands_out")
+        .join(texts.select(F.col("spelling").alias("act")), "act", "left_semi")
+        .join(known.toDF("guest"), "guest", "left_semi")
     )
-    known_guest = splits.join(keys.toDF("guest"), "guest", "left_semi")
-    same_song = splits.join(titles, "key").join(
-        titles.toDF("act", "title"), ["act", "title"], "left_semi"
+    solo = performed.select(F.col("key").alias("act"), "title")
+    same_song = splits.join(mentions.select("key", "title").distinct(), "key").join(
+        solo, ["act", "title"], "left_semi"
     )
     confirmed = known_guest.select("key", "act").union(same_song.select("key", "act"))
     return last_per_key(confirmed, ["key"], ["act"])
@@ -139,16 +170,20 @@ def resolve_artist_identities(
     artists: DataFrame, songs: DataFrame, entries: DataFrame, responses: DataFrame
 ) -> DataFrame:
     """One row per stored name and credit line: the ``act_id`` and ``act_name`` of its lead act."""
-    mentions, votes = in_parallel(
+    credited, answers = in_parallel(
         artists.sparkSession,
-        lambda: materialize(find_mentions(artists, songs, entries)),
-        lambda: materialize(search_votes(artists, songs, responses)),
+        lambda: materialize(credited_songs(entries)),
+        lambda: materialize(searched_songs(artists, songs, responses)),
     )
-    acts = materialize(connected_components(materialize(_links(mentions, votes))))
+    performed = credited.unionByName(answers.select(*credited.columns))
+    stored = stored_songs(artists, songs, performed).withColumn("source", F.lit("stored_name"))
+    lines = credited.withColumns({"spelling": F.col("key"), "source": F.lit("credit_line")})
+    mentions = materialize(stored.unionByName(lines.drop("cut_key")))
+
+    acts = materialize(connected_components(_links(mentions, answers, performed)))
     counted = mentions.groupBy("source", "text", "key").agg(F.count("title").alias("songs"))
     texts = _with_act(counted, acts)
-    answers = _with_act(votes.withColumn("key", F.col("named_key")), acts)
-    return join_aggregate(texts, _act_names(texts, answers), ["act_id"]).select(
+    return join_aggregate(texts, _act_names(texts, _with_act(answers, acts)), ["act_id"]).select(
         "source", "text", "act_id", "act_name", "songs"
     )
 
@@ -159,11 +194,46 @@ def resolve_artist_identities_job(spark: SparkSession, data_dir: str) -> DataFra
     return resolve_artist_identities(*tables)
 
 
-def _links(mentions: DataFrame, votes: DataFrame) -> DataFrame:
-    keys = materialize(mentions.select("key").where(F.length("key") >= MIN_KEY_LENGTH).distinct())
-    titles = mentions.select("key", "title").dropna().distinct()
-    links = search_links(votes).union(typo_links(keys, titles))
-    links = links.union(guest_links(keys, titles, votes)).toDF("source", "target")
+def _folded_title() -> Column:
+    return F.nullif(fold_title(F.col("title")), F.lit("")).alias("title")
+
+
+def _with_keys(rows: DataFrame) -> DataFrame:
+    text = F.col("text")
+    cut = rows.withColumn("cut_key", opaque(main_artist(text)))
+    return cut.withColumns({"key": identity_key(text), "cut_key": identity_key(F.col("cut_key"))})
+
+
+def _splits(leads: DataFrame) -> DataFrame:
+    """Each way to read a ``lead`` as an ``act`` and a first ``guest``, both as keys.
+
+    The joiner ``stands_out`` if it is a comma, or if spaces or a change of case set it off.
+    """
+    lead, place, joiner = F.col("lead"), F.col("place"), F.col("joiner")
+    before, after = F.left(lead, place), F.substr(lead, place + F.length(joiner) + 1)
+    around = F.concat(F.right(before, F.lit(1)), F.left(after, F.lit(1)))
+    return (
+        leads.withColumn("joiner", F.explode(F.lit(list(AMBIGUOUS_JOINERS))))
+        .where(F.lower(lead).contains(joiner))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(lead))))
+        .where((F.lower(F.substr(lead, place + 1, F.length(joiner))) == joiner) & (after != ""))
+        .select(
+            "key",
+            identity_key(before).alias("act"),
+            identity_key(F.substring_index(after, ",", 1)).alias("guest"),
+            ((joiner == ",") | around.rlike(r"  |\P{Lu}\p{Lu}")).alias("stands_out"),
+        )
+    )
+
+
+def _links(mentions: DataFrame, answers: DataFrame, performed: DataFrame) -> DataFrame:
+    by_search, by_typo, by_guest = in_parallel(
+        mentions.sparkSession,
+        lambda: materialize(search_links(answers, mentions)),
+        lambda: materialize(typo_links(mentions)),
+        lambda: materialize(guest_links(mentions, answers, performed)),
+    )
+    links = by_search.union(by_typo).union(by_guest).toDF("source", "target")
     return links.where((F.col("source") != F.col("target")) & (F.least("source", "target") != ""))
 
 
@@ -182,8 +252,9 @@ def _act_names(texts: DataFrame, answers: DataFrame) -> DataFrame:
     is_credit = F.col("source") == "credit_line"
     with_guest = [F.concat("act_id", F.lit(joiner)) for joiner in AMBIGUOUS_JOINERS]
     includes_guest = F.greatest(*(F.col("key").startswith(start) for start in with_guest))
-    answer_trust = F.when(F.col("is_correction"), 3).otherwise(2)
-    proposals = answers.select("act_id", "name", answer_trust.alias("trust"), "songs").union(
+    answer_trust = F.when(F.col("text") != F.col("artist"), 3).otherwise(2)
+    by_service = answers.select("act_id", "text", answer_trust, F.lit(1))
+    proposals = by_service.toDF("act_id", "name", "trust", "songs").union(
         texts.select(
             "act_id",
             F.when(is_credit, lead_act(F.col("text"))).otherwise(F.col("text")),

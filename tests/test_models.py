@@ -9,7 +9,14 @@ import pytest
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import functions as F
 
-from chartlab.models import audience, chart_forecasts, identities, related_artists, segments
+from chartlab.models import (
+    act_plays,
+    audience,
+    chart_forecasts,
+    identities,
+    related_artists,
+    segments,
+)
 from chartlab.schemas import ARTISTS, CHART_ENTRIES, SEARCH_RESPONSES, SONGS, TRACK_STATS
 from chartlab.sources.tables import read_published, read_table, read_tables
 from chartlab.sources.versions import current_versions
@@ -188,6 +195,50 @@ def test_identities_of_made_up_acts(spark, tmp_path):
     assert_same_rows(resolved.select("source", "text", "act_name").collect(), expected)
 
 
+def test_a_cut_name_joins_one_act_and_short_names_link_like_others(spark, tmp_path):
+    credits = {
+        "Bill": ["Bill"],
+        "Bill Withers": ["Bill Withers", "BILL WITHERS", "Bill Withers With Zed"],
+        "Bill Witherspoon": ["Bill Witherspoon"],
+        "Hale, The Elder": ["Hale, The Elder", "Hale, The Elder, Bo Kim & Zed"],
+        "Hale, The Younger": ["Hale, The Younger"],
+        "Bo Kim": ["Bo Kim"],
+        "Zed": ["Zed", "Zed & Cy", "Zid", "zedwithnewcomer"],
+    }
+    listed = [(1, f"Song of {act}", line) for act, lines in credits.items() for line in lines]
+    guests = ["Zed x Bo Kim", "Zed, Bo Kim"]
+    cut = [("Bill Withers", 1), ("Hale, The Elder", 2), ("Hale, The Younger", 2)]
+    data_dir = write_tables(
+        tmp_path,
+        chart_entries=archived(1, *listed, *((1, line, line) for line in guests)),
+        artists=[(1, "Bill"), (2, "Hale")],
+        songs=[(n, 1, f"Song of {act}", owner) for n, (act, owner) in enumerate(cut)],
+    )
+    credits["Zed"] += guests
+    expected = [("credit_line", line, act) for act, lines in credits.items() for line in lines]
+    expected += [("stored_name", "Bill", "Bill Withers")]
+    expected += [("stored_name", "Hale", "Hale, The Younger")]
+    resolved = identities.resolve_artist_identities_job(spark, data_dir)
+    assert_same_rows(resolved.select("source", "text", "act_name").collect(), expected)
+
+
+def test_acts_unite_similar_names_that_share_a_recording_and_few_others(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.1")
+    rows = act_plays.act_playcounts_job(spark, data_dir, str(tmp_path)).collect()
+    act = {row.artist_id: row.act_id for row in rows}
+    sql = """SELECT artist_id_a, artist_id_b,
+                    EXISTS (FROM songs a JOIN songs b USING (title, spotify_track_id)
+                            WHERE a.artist_id = artist_id_a AND b.artist_id = artist_id_b)
+             FROM {{similar_artist_names}}"""
+    pairs = query(sql, data_dir)
+    assert np.mean([act[a] == act[b] for a, b, same_recording in pairs if same_recording]) >= 0.9
+    partnered = {artist for a, b, _ in pairs if act[a] == act[b] for artist in (a, b)}
+    sizes = Counter(act.values())
+    assert np.mean([artist in partnered for artist in act if sizes[act[artist]] > 1]) >= 0.9
+    leaders = tuples(read_published(spark, str(tmp_path), "leading_acts"))
+    assert len(leaders) == 15 and leaders[0][-1] == max(row.act_playcount or 0 for row in rows)
+
+
 def test_identities_from_the_charts_alone_agree_with_the_held_out_search(spark, data_root):
     # The service often echoes a misspelled name. So it shows that two names are one act when it
     # answers one with the other, and that they are two acts when its answers are far apart.
