@@ -9,7 +9,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,10 +17,10 @@ JOB_PACKAGES = ("sources", "plans", "analytics", "audits", "models", "streaming"
 JOB_SUFFIX = "_job"
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name, in the order of their packages and modules."""
     jobs = {}
-    for package_name in JOB_PACKAGES:
+    for package_name in packages:
         package = importlib.import_module(f"chartlab.{package_name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(found.name)

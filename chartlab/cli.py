@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from chartlab.catalog import find_jobs
 from chartlab.session import build_session
@@ -18,6 +18,9 @@ OPTION_HELP = {
     "landing_dir": "folder in which each input's files land under NAME/",
     "report_dir": "folder for the CSV reports",
     "output_dir": "folder for the tables that the job publishes",
+    "archive_dir": "folder of the entry archive, which chart jobs can take as their data folder",
+    "quarantine_dir": "folder for the originals of the rows that are removed or changed",
+    "vocabulary_file": "SentencePiece model whose pieces and scores are used",
     "model_dir": "folder for the fitted model",
     "files_per_batch": "most files to take from each input in one batch",
     "single_batch": "stop after one batch and leave the rest to the next run",
@@ -27,11 +30,11 @@ OPTION_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a subcommand for every job."""
-    parser = argparse.ArgumentParser(prog="chartlab", description="Music-chart jobs on Spark.")
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of ``jobs``; by default for every music-chart job."""
+    parser = argparse.ArgumentParser(prog="chartlab", description="Data jobs on Spark.")
     commands = parser.add_subparsers(dest="name", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in (jobs or find_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -46,9 +49,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None
+) -> None:
     """Run one job and show or publish its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, job, result_dir, show = map(options.pop, ("name", "job", "result_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("chartlab").setLevel(logging.INFO)
