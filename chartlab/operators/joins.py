@@ -20,7 +20,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A side above ``MAX_BROADCAST_BYTES`` gets no mark and is joined by shuffle, as is any side in
     a session that has turned broadcasts off.
     """
-    rows, is_small = _measure(rows)
+    rows, is_small = measure_for_broadcast(rows)
     return F.broadcast(rows) if is_small else rows
 
 
@@ -29,7 +29,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     If ``wanted`` is too large to broadcast, all rows are kept for the caller's own join.
     """
-    keys, is_small = _measure(wanted.distinct())
+    keys, is_small = measure_for_broadcast(wanted.distinct())
     return rows.join(F.broadcast(keys), wanted.columns, "left_semi") if is_small else rows
 
 
@@ -45,7 +45,7 @@ def join_aggregate(
     return rows.join(aggregate.withColumn(keys[0], opaque(F.col(keys[0]))), list(keys), how)
 
 
-def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
+def measure_for_broadcast(rows: DataFrame) -> tuple[DataFrame, bool]:
     """The materialized rows, and whether they may be broadcast."""
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
     row_bytes = sum(texts, F.lit(16 * len(rows.columns)))

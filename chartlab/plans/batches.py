@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from chartlab.operators.ordering import Order
 from chartlab.operators.picking import top_k
-from chartlab.plans.ingest import ARRIVAL, add_songs, first_entries, new_chart_entries
+from chartlab.plans.ingest import (
+    ARRIVAL,
+    add_songs,
+    first_entries,
+    new_chart_entries,
+    without_stored_songs,
+)
 from chartlab.plans.track_metadata import look_up_metadata, songs_without_track, store_lookups
 from chartlab.plans.track_stats import look_up_stats, songs_without_stats
 from chartlab.runtime import in_parallel, materialize, materialize_measuring
@@ -38,9 +44,14 @@ def next_batch(queue: DataFrame, order: Order, limit: int = BATCH_SIZE) -> DataF
     return top_k(queue, order, limit).withColumnRenamed("position", "slot")
 
 
-def ingest_batch(store: Store, entries: DataFrame, limit: int = BATCH_SIZE) -> DataFrame:
-    """Ingest the next entries of unseen songs. A song listed twice uses up two slots."""
-    unseen = new_chart_entries(entries, store.songs.read(), store.artists.read())
+def ingest_batch(store: Store, queue: DataFrame, as_of: int, limit: int = BATCH_SIZE) -> DataFrame:
+    """Ingest the next entries of unseen songs. A song listed twice uses up two slots.
+
+    ``queue`` holds the ``new_chart_entries`` as of that version of ``songs``, so only the songs
+    written since then have to be taken out of it.
+    """
+    added = store.songs.read_written_since(as_of)
+    unseen = without_stored_songs(queue, added, store.artists.read())
     is_first = F.col("slot") == F.min("slot").over(Window.partitionBy(*SONG))
     batch, stored = _take("ingest", next_batch(unseen, ARRIVAL, limit), is_first)
     if stored:
@@ -76,16 +87,17 @@ def run_in_batches_job(
 ) -> DataFrame:
     """Run ingest and both enrichers ``runs`` times, each taking at most ``limit`` items per run.
 
-    Returns one row per item taken. The pages are parsed once for all runs.
+    Returns one row per item taken. The pages are parsed and cleaned once for all runs.
     """
     store = open_store(spark, store_dir, seed_dir=data_dir)
     pages, stats, searches = read_tables(
         spark, data_dir, CHART_PAGES, STATS_RESPONSES, SEARCH_RESPONSES
     )
-    entries = materialize(extract_chart_entries(pages))
+    as_of, entries = store.songs.latest_version(), extract_chart_entries(pages)
+    queue = materialize(new_chart_entries(entries, store.songs.read(), store.artists.read()))
     taken = []
     for run in range(1, runs + 1):
-        ingested = ingest_batch(store, entries, limit)
+        ingested = ingest_batch(store, queue, as_of, limit)
         enriched = in_parallel(
             spark,
             partial(stats_batch, store, stats, limit),

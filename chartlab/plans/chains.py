@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlab.plans.ingest import ingest_entries
+from chartlab.operators.identifiers import largest_id
+from chartlab.plans.ingest import ingest_chart_job, ingest_entries
 from chartlab.plans.maintenance import row_counts
 from chartlab.plans.reports import publish_reports_job
-from chartlab.plans.track_metadata import enrich_track_metadata
-from chartlab.plans.track_stats import enrich_track_stats
+from chartlab.plans.track_metadata import enrich_track_metadata, enrich_track_metadata_job
+from chartlab.plans.track_stats import enrich_track_stats, enrich_track_stats_job
 from chartlab.runtime import in_parallel
 from chartlab.schemas import CHART_ENTRIES, CHART_PAGES, SEARCH_RESPONSES, SONGS, STATS_RESPONSES
 from chartlab.sources.pages import extract_chart_entries
@@ -39,8 +40,7 @@ def refresh_and_report_job(
     Returns the published records, and each table's size under the report name ``row_counts``.
     """
     store = open_store(spark, store_dir, seed_dir=data_dir)
-    entries = extract_chart_entries(read_table(spark, data_dir, CHART_PAGES))
-    ingest_entries(store, entries, referenced_by=[store.track_stats.read()])
+    ingest_entries(store, extract_chart_entries(read_table(spark, data_dir, CHART_PAGES)))
     enrich_store(store, data_dir)
     sizes = row_counts(store).select(
         F.lit("row_counts"), "position", "table_name", F.col("row_count").cast("double")
@@ -63,3 +63,20 @@ def rebuild_store_job(
     return store.song_details().select(
         *SONGS.columns, "artist", "spotify_album_id", "album_name", "listeners", "playcount"
     )
+
+
+def update_store_in_place_job(
+    spark: SparkSession, data_dir: str, store_dir: str, limit: int | None = None
+) -> DataFrame:
+    """Run ingest and each enricher, one after the other, on a store as another tool left it.
+
+    The store may be plain Parquet files in an older layout. They are neither imported nor changed:
+    each job writes only its new rows beside them. Returns every song with its artist, album and
+    counts; ``is_new`` marks those just added.
+    """
+    store = open_store(spark, store_dir)
+    is_new = F.col("song_id") > largest_id("song_id", [store.songs.read()])
+    for job in (ingest_chart_job, enrich_track_stats_job, enrich_track_metadata_job):
+        job(spark, data_dir, store_dir, limit)
+    columns = [*SONGS.columns, "artist", "spotify_album_id", "listeners", "playcount"]
+    return store.song_details().select(*columns, is_new.alias("is_new"))

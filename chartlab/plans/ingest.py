@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab.operators.identifiers import append_unknown, with_id, with_new_ids
-from chartlab.runtime import materialize
+from chartlab.operators.joins import broadcast_if_small
+from chartlab.runtime import in_parallel, materialize
 from chartlab.schemas import ARTISTS, CHART_ENTRIES, CHART_PAGES, METADATA, SONGS
 from chartlab.sources.entries import SONG, complete_entries, with_main_artist
 from chartlab.sources.pages import extract_chart_entries
@@ -26,6 +27,8 @@ log = logging.getLogger(__name__)
 # The order in which entries arrived, which decides what "first" means.
 ARRIVAL = ["page_id", "pos"]
 
+_CREDITED_TITLE = ["title", "raw_artist"]
+
 
 class IngestCounts(NamedTuple):
     """How many entry rows named an unseen song, and how many songs they added."""
@@ -52,27 +55,42 @@ def first_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def ingest_entries(
-    store: Store, entries: DataFrame, referenced_by: Sequence[DataFrame] = ()
-) -> IngestCounts:
-    """Store the unseen songs and artists among ``entries``.
+def ingest_entries(store: Store, entries: DataFrame, limit: int | None = None) -> IngestCounts:
+    """Store the unseen songs and artists among ``entries``. Each row of one is an attempt.
+
+    With a ``limit``, only that many entries of unseen songs are taken, in order of arrival.
+    """
+    if limit is None:
+        unseen = _merge_credits(_unseen_credits(store, entries), *SONG)
+    else:
+        queue = new_chart_entries(entries, store.songs.read(), store.artists.read())
+        unseen = first_entries(materialize(queue.orderBy(*ARRIVAL).limit(limit)), SONG)
+    return _report(add_songs(store, unseen))
+
+
+def backfill(store: Store, archive: DataFrame) -> IngestCounts:
+    """Store the unseen songs and artists of an archive in which rows may be repeated.
 
-    New ids start above those in ``artists``, ``songs`` and any table in ``referenced_by``.
+    Copies change no stored row, so they are merged only to count the entries of unseen songs.
     """
-    charted = materialize(_first_entries_by_artist(complete_entries(entries), "title"))
-    unseen = without_stored_songs(charted, *store.songs_and_artists_matching(charted))
-    return add_songs(store, unseen, referenced_by)
+    unseen = materialize(_unseen_credits(store, archive))
+    wanted = broadcast_if_small(unseen.select(*_CREDITED_TITLE))
+    attempts = complete_entries(archive).join(wanted, _CREDITED_TITLE, "left_semi")
+    attempted, counts = in_parallel(
+        store.spark,
+        attempts.select(*ARRIVAL).distinct().count,
+        lambda: add_songs(store, _merge_credits(unseen, *SONG)),
+    )
+    return _report(counts._replace(attempted=attempted))
 
 
-def add_songs(
-    store: Store, unseen: DataFrame, referenced_by: Sequence[DataFrame] = ()
-) -> IngestCounts:
+def add_songs(store: Store, unseen: DataFrame) -> IngestCounts:
     """Store songs that the store lacks, given as their ``first_entries``.
 
-    Artists are written before songs. A run that stops in between leaves only artists without
-    songs, which the next run finds and uses.
+    New ids start above those in every table that the store has. Artists are written before songs.
+    A run that stops in between leaves only artists without songs, which the next run uses.
     """
-    holders = [store.songs.read(), *referenced_by]
+    holders = [store.songs.read(), store.track_stats.read()]
     new = with_new_ids(unseen.withColumnRenamed("artist", "name"), ["first"], "song_id", holders)
     counts = IngestCounts(0, 0)
     if new.size:
@@ -86,18 +104,19 @@ def add_songs(
             .withColumns({"rank": F.col("first.rank"), **no_metadata})
         )
         counts = IngestCounts(attempts.get["entries"], new.size)
-    log.info("Attempted %d entries and inserted %d songs", *counts)
     return counts
 
 
-def ingest_chart_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def ingest_chart_job(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, limit: int | None = None
+) -> DataFrame:
     """Load the unseen songs and artists of captured chart pages into the store.
 
     Returns all stored songs with their artist's name; ``is_new`` marks those just added.
     """
     store = open_store(spark, store_dir, (ARTISTS, SONGS), seed_dir=data_dir)
     before = store.songs.latest_version()
-    ingest_entries(store, extract_chart_entries(read_table(spark, data_dir, CHART_PAGES)))
+    ingest_entries(store, extract_chart_entries(read_table(spark, data_dir, CHART_PAGES)), limit)
     songs = with_artist_name(store.songs.read_marking_new(before), store.artists.read(), "left")
     return songs.select("song_id", "rank", "title", "artist_id", "artist", "is_new")
 
@@ -111,8 +130,7 @@ def insert_new_songs_job(
     """
     store = open_store(spark, store_dir, (ARTISTS, SONGS), seed_dir=data_dir)
     before = store.songs.latest_version()
-    archive = complete_entries(read_table(spark, data_dir, CHART_ENTRIES))
-    ingest_entries(store, archive.select(*ARRIVAL, "rank", "title", "raw_artist").distinct())
+    backfill(store, read_table(spark, data_dir, CHART_ENTRIES))
     return store.songs.read_marking_new(before).drop(*METADATA)
 
 
@@ -126,7 +144,8 @@ def upsert_artists_job(
     store = open_store(spark, store_dir, (ARTISTS, SONGS), seed_dir=data_dir)
     before = store.artists.latest_version()
     archive = complete_entries(read_table(spark, data_dir, CHART_ENTRIES))
-    charted = _first_entries_by_artist(archive.select(*ARRIVAL, "rank", "raw_artist").distinct())
+    entries = archive.select(*ARRIVAL, "rank", "raw_artist").distinct()
+    charted = _merge_credits(with_main_artist(first_entries(entries, ["raw_artist"])), "artist")
     names = materialize(charted.withColumnRenamed("artist", "name"))
     added = append_unknown(store.artists, names, "name", ["first"], [store.songs.read()])
     log.info("Added %d artists", added)
@@ -140,9 +159,18 @@ def new_chart_entries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_chart_entries(*read_tables(spark, data_dir, CHART_ENTRIES, SONGS, ARTISTS))
 
 
-def _first_entries_by_artist(entries: DataFrame, *keys: str) -> DataFrame:
-    """``first_entries`` per main artist and ``keys``, cleaning a credit line only once for each."""
-    by_credit = with_main_artist(first_entries(entries, [*keys, "raw_artist"]))
-    return by_credit.groupBy(*keys, "artist").agg(
-        F.min("first").alias("first"), F.sum("entries").alias("entries")
-    )
+def _unseen_credits(store: Store, entries: DataFrame) -> DataFrame:
+    """``first_entries`` per title and credit line of unseen songs, cleaning each pair only once."""
+    firsts = first_entries(complete_entries(entries), _CREDITED_TITLE)
+    charted = materialize(with_main_artist(firsts))
+    return without_stored_songs(charted, *store.songs_and_artists_matching(charted))
+
+
+def _merge_credits(by_credit: DataFrame, *keys: str) -> DataFrame:
+    merged = F.min("first").alias("first"), F.sum("entries").alias("entries")
+    return by_credit.groupBy(*keys).agg(*merged)
+
+
+def _report(counts: IngestCounts) -> IngestCounts:
+    log.info("Attempted %d entries and inserted %d songs", *counts)
+    return counts

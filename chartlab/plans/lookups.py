@@ -6,12 +6,14 @@ the answers as ``stats_responses`` and ``search_responses``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab.functions.tracks import search_key
+from chartlab.operators.joins import measure_for_broadcast
 from chartlab.runtime import in_parallel, scratch_folder
 from chartlab.schemas import ARTISTS, SEARCH_RESPONSES, SONGS, STATS_RESPONSES, TRACK_STATS
 from chartlab.sources.entries import SONG
@@ -55,9 +57,29 @@ def work_lists(
     }
 
 
-def lookup_attempts(work_list: DataFrame, parsed: DataFrame, keys: list[str]) -> DataFrame:
-    """For each song of a work list, how its parsed responses, matched on ``keys``, turned out."""
-    answers = parsed.select(*keys, "response_id", "outcome").distinct()
+def next_pending(
+    pending: DataFrame, responses: DataFrame, keys: list[str], limit: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The pending songs, or the ``limit`` with the lowest ids, and at least their responses.
+
+    The other responses are dropped as they are scanned, before any body is parsed.
+    """
+    if limit is not None:
+        pending = pending.orderBy("song_id").limit(limit)
+    songs, is_small = measure_for_broadcast(pending)
+    asked = responses.join(F.broadcast(songs), keys, "left_semi") if is_small else responses
+    return songs, asked
+
+
+def lookup_attempts(
+    work_list: DataFrame,
+    responses: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+) -> DataFrame:
+    """For each song of a work list, how its responses, matched on ``keys``, turned out."""
+    work_list, responses = next_pending(work_list, responses, keys)
+    answers = parse(responses).select(*keys, "response_id", "outcome").distinct()
     history = answers.groupBy(*keys).agg(
         F.count("*").alias("attempts"),
         F.count_if(is_hit()).alias("hits"),
@@ -88,6 +110,9 @@ def lookup_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match pending songs to their responses and flag the misses that block a capped queue."""
     lists = work_lists(*read_tables(spark, data_dir, SONGS, ARTISTS, TRACK_STATS))
     stats, search = read_tables(spark, data_dir, STATS_RESPONSES, SEARCH_RESPONSES)
-    return lookup_attempts(lists["stats"], parse_stats(stats), SONG).unionByName(
-        lookup_attempts(lists["search"], parse_search(search), ["query"])
+    by_stats, by_search = in_parallel(
+        spark,
+        partial(lookup_attempts, lists["stats"], stats, parse_stats, SONG),
+        partial(lookup_attempts, lists["search"], search, parse_search, ["query"]),
     )
+    return by_stats.unionByName(by_search)

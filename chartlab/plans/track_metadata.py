@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chartlab.functions.tracks import has_metadata
 from chartlab.operators.identifiers import append_unknown, with_id
 from chartlab.operators.picking import first_per_key, last_per_key
-from chartlab.plans.lookups import pending_metadata
+from chartlab.plans.lookups import next_pending, pending_metadata
 from chartlab.plans.maintenance import evolve_song_schema
 from chartlab.runtime import materialize, materialize_measuring
 from chartlab.schemas import ALBUMS, ARTISTS, METADATA, SEARCH_RESPONSES, SONGS, TRACK_ATTRIBUTES
@@ -79,21 +79,22 @@ def store_lookups(store: Store, lookups: DataFrame) -> int:
     return updated
 
 
-def enrich_track_metadata(store: Store, responses: DataFrame) -> int:
-    """Look up every pending song in ``responses``, and return how many songs changed."""
+def enrich_track_metadata(store: Store, responses: DataFrame, limit: int | None = None) -> int:
+    """Look up the pending songs in ``responses``, and return how many songs changed."""
     evolve_song_schema(store)
-    return store_lookups(store, look_up_metadata(songs_without_track(store), responses))
+    songs, responses = next_pending(songs_without_track(store), responses, ["query"], limit)
+    return store_lookups(store, look_up_metadata(songs, responses))
 
 
 def enrich_track_metadata_job(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, limit: int | None = None
 ) -> DataFrame:
     """Fill the metadata of pending songs from captured search responses and add their albums.
 
     Returns the metadata and album of every stored song.
     """
     store = open_store(spark, store_dir, TABLES, seed_dir=data_dir)
-    enrich_track_metadata(store, read_table(spark, data_dir, SEARCH_RESPONSES))
+    enrich_track_metadata(store, read_table(spark, data_dir, SEARCH_RESPONSES), limit)
     songs = store.songs.read().join(store.albums.read(), "album_id", "left")
     return songs.select("song_id", *METADATA, "spotify_album_id", "album_name")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab.operators.picking import last_per_key
-from chartlab.plans.lookups import pending_stats
+from chartlab.plans.lookups import next_pending, pending_stats
 from chartlab.runtime import materialize_measuring
 from chartlab.schemas import ARTISTS, SONGS, STATS_RESPONSES, TRACK_STATS
 from chartlab.sources.entries import SONG
@@ -31,9 +31,9 @@ def look_up_stats(songs: DataFrame, responses: DataFrame) -> DataFrame:
     return songs.join(last_per_key(parse_stats(responses), SONG, ["response_id"]), SONG, "left")
 
 
-def enrich_track_stats(store: Store, responses: DataFrame) -> int:
+def enrich_track_stats(store: Store, responses: DataFrame, limit: int | None = None) -> int:
     """Append counts for the pending songs whose last response is a hit; return their number."""
-    lookups = look_up_stats(songs_without_stats(store), responses)
+    lookups = look_up_stats(*next_pending(songs_without_stats(store), responses, SONG, limit))
     hits, found = materialize_measuring(lookups.where(is_hit()), F.count("*"))
     if found:
         store.track_stats.append(hits)
@@ -84,7 +84,7 @@ def refresh_track_stats(store: Store, responses: DataFrame) -> DataFrame:
 
 
 def enrich_track_stats_job(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, limit: int | None = None
 ) -> DataFrame:
     """Append listener and play counts from captured responses for the songs that lack them.
 
@@ -92,7 +92,7 @@ def enrich_track_stats_job(
     """
     store = open_store(spark, store_dir, TABLES, seed_dir=data_dir)
     before = store.track_stats.latest_version()
-    enrich_track_stats(store, read_table(spark, data_dir, STATS_RESPONSES))
+    enrich_track_stats(store, read_table(spark, data_dir, STATS_RESPONSES), limit)
     return store.track_stats.read_marking_new(before)
 
 

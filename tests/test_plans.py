@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from chartlab import runtime
 from chartlab.analytics import chart_runs, leaderboards, lookup_history, scorecards, trend
 from chartlab.operators import joins
+from chartlab.plans import lookups, track_metadata, track_stats
 from chartlab.sources import pages, responses
 from tests.helpers import as_on_a_cluster, settings, tuples, write_tables
 from tests.made_up import archived
@@ -40,6 +42,25 @@ def test_a_body_is_parsed_once_and_in_the_jvm(spark, tiny_dir, plan_of, job):
     assert plan.count("parseJson") == 1 and "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    ("module", "parser", "job"),
+    [
+        (track_stats, "parse_stats", "enrich_track_stats_job"),
+        (track_metadata, "parse_search", "enrich_track_metadata_job"),
+        (lookups, "parse_stats", "lookup_responses_job"),
+        (lookups, "parse_search", "lookup_responses_job"),
+    ],
+)
+def test_only_the_bodies_of_pending_songs_are_parsed(
+    spark, tiny_dir, plan_of, monkeypatch, module, parser, job
+):
+    spy = Mock(wraps=getattr(responses, parser))
+    monkeypatch.setattr(module, parser, spy)
+    getattr(module, job)(spark, tiny_dir)
+    below_parsing = plan_of(spy(*spy.call_args.args)).partition("parseJson")[2]
+    assert re.search("BroadcastHashJoin .* LeftSemi", below_parsing)
+
+
 @pytest.mark.parametrize("job", [leaderboards.top_songs_by_decade_job, trend.scatter_sample_job])
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark, tiny_dir, plan_of, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job(spark, tiny_dir)))

@@ -108,7 +108,7 @@ def test_resume_incrementally(landing, awkward_dir, monkeypatch, large_from_byte
     inputs = ("chart_pages", "stats_responses", "search_responses")
     job = store_updates.resume_incrementally_job
     result = landing.run_with_interruptions(job, *inputs, in_order=True)
-    model = MemoryStore(awkward_dir)
+    model = MemoryStore(awkward_dir, avoid_stats_ids=True)
     model.ingest(page_entries(awkward_dir))
     model.enrich_stats(first_hit=True)
     model.enrich_metadata(first_hit=True)
