@@ -36,10 +36,10 @@ def integrity_violations(
 
     All rules of a table are checked in one pass over it.
     """
-    linked_songs = _mark(songs, artists, "artist_id", "has_artist")
-    linked_songs = _mark(linked_songs, albums, "album_id", "has_album")
+    linked_songs = mark_present(songs, artists, "artist_id", "has_artist")
+    linked_songs = mark_present(linked_songs, albums, "album_id", "has_album")
     song_artists = songs.select("song_id", F.col("artist_id").alias("song_artist_id"))
-    linked_stats = _mark(
+    linked_stats = mark_present(
         track_stats.join(song_artists, "song_id", "left"), artists, "artist_id", "has_artist"
     )
     violations = [
@@ -88,7 +88,7 @@ def enrichment_coverage(songs: DataFrame, track_stats: DataFrame) -> DataFrame:
         "with_neither": ~has_stats & ~has_track,
     }
     bands = (
-        _mark(songs, track_stats, "song_id", "has_stats")
+        mark_present(songs, track_stats, "song_id", "has_stats")
         .groupBy(band.alias("band"))
         .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
     )
@@ -113,7 +113,7 @@ def enrichment_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment_coverage(*read_tables(spark, data_dir, SONGS, TRACK_STATS))
 
 
-def _mark(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
+def mark_present(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: whether ``table``, in which ``key`` is unique, has the row's key."""
     present = table.select(key, F.lit(True).alias(flag))
     return rows.join(present, key, "left").fillna({flag: False})

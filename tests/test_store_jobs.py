@@ -5,14 +5,24 @@ from contextlib import contextmanager
 
 import pytest
 
-from chartlab.plans import batches, chains, ingest, maintenance, track_metadata, track_stats
+from chartlab.analytics.weekly import weekly_chart_job
+from chartlab.plans import (
+    archive,
+    batches,
+    chains,
+    ingest,
+    maintenance,
+    repair,
+    track_metadata,
+    track_stats,
+)
 from chartlab.schemas import STORE_TABLES
 from chartlab.sources import tables
 from chartlab.sources.store import Store, open_store
 from chartlab.statements import statement
 from tests.brute_force import MemoryStore, archive_entries, page_entries
-from tests.helpers import assert_same_rows, run_sql, tuples, write_tables
-from tests.made_up import archived, stats_response
+from tests.helpers import assert_matches_sql, assert_same_rows, run_sql, tuples, write_tables
+from tests.made_up import archived, page, stats_response
 
 
 class Stopped(Exception):
@@ -71,8 +81,9 @@ def test_refresh_and_report(spark, data_dir, tmp_path):
 
 
 def test_run_in_batches(spark, data_dir):
-    model, entries, expected = MemoryStore(data_dir), page_entries(data_dir), []
-    for run in (1, 2):
+    model = MemoryStore(data_dir, avoid_stats_ids=True)
+    entries, expected = page_entries(data_dir), []
+    for run in (1, 2, 3, 4):
         taken = {
             "ingest": model.ingest(entries, 25),
             "stats": model.enrich_stats(25),
@@ -80,7 +91,7 @@ def test_run_in_batches(spark, data_dir):
         }
         for job, items in taken.items():
             expected += [(job, run, slot, *item) for slot, item in enumerate(items, start=1)]
-    assert_same_rows(batches.run_in_batches_job(spark, data_dir, runs=2).collect(), expected)
+    assert_same_rows(batches.run_in_batches_job(spark, data_dir).collect(), expected)
 
 
 def test_permanent_misses_block_only_a_capped_queue(spark, tmp_path):
@@ -110,6 +121,7 @@ def test_a_song_keeps_its_first_rank_and_attempts_are_reported(spark, tmp_path,
         (track_metadata.enrich_track_metadata_job, ["songs"]),
         (track_stats.refresh_track_stats_job, ["lastfm_track_stats"]),
         (maintenance.merge_artist_spellings_job, ["songs", "artists"]),
+        (repair.repair_store_job, ["quarantined_songs", "lastfm_track_stats", "songs"]),
         (chains.refresh_and_report_job, ["songs", "albums"]),
     ],
 )
@@ -133,3 +145,53 @@ def test_a_stopped_job_restarts_to_the_same_store(spark, awkward_dir, tmp_path,
 def test_without_input_the_store_is_created_and_stays_empty(spark, empty_dir, tmp_path, job):
     assert job(spark, empty_dir, str(tmp_path)).isEmpty()
     assert [len(written) for written in versions(Store(spark, str(tmp_path)))] == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.insert_new_songs_job,
+        ingest.upsert_artists_job,
+        track_metadata.enrich_track_metadata_job,
+        track_metadata.upsert_albums_job,
+    ],
+)
+def test_narrowing_a_large_store_changes_no_row(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(tables, "MIN_BYTES_TO_PREFILTER", 0)
+    sql = statement(job.__name__.removesuffix("_job"))
+    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+
+
+def test_a_stopped_repair_quarantines_each_original_once(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        artists=[(1, "Ann")],
+        songs=[(1, 1, "No album", 1, "t", 5, 5, 77), (2, 1, "No artist", 9)],
+        lastfm_track_stats=[(1, 8, 0, 0), (2, 9, 1, 1)],
+    )
+    with stopping_before_write_to("songs"):
+        repair.repair_store_job(spark, folder, folder)
+    repair.repair_store_job(spark, folder, folder)
+    store = Store(spark, folder)
+    repaired = store.songs, store.track_stats
+    songs, stats = (repair.quarantine_of(table, folder).read() for table in repaired)
+    assert tuples(songs.select("album_id", "action")) == [(77, "reset"), (None, "removed")]
+    assert tuples(stats) == [(1, 8, 0, 0, "rekeyed"), (2, 9, 1, 1, "removed")]
+    assert tuples(store.songs.read()) == [(1, 1, "No album", 1, *[None] * 6)]
+
+
+def test_pages_are_archived_once_over_several_runs(spark, tmp_path):
+    old = archived(7, (1, "Old", "Ann"), (None, None, None), days=-7) * 2
+    pages = [page(3, (1, "Failed", "Ann"), status=500), page(7, (0, "Bad", "Bo"), (2, "Two", "Bo"))]
+    pages += [page(8), page(9, (1, "One", "Ann"))]
+    archive_dir = str(tmp_path / "archive")
+    for landed in (2, 4, 4):
+        data_dir = write_tables(tmp_path / "in", chart_entries=old, chart_pages=pages[:landed])
+        result = archive.archive_chart_pages_job(spark, data_dir, archive_dir)
+    assert tuples(result.select("page_id", "pos", "title", "source_page_id")) == [
+        (7, 0, "Old", None),
+        (7, 1, None, None),
+        (8, 1, "Two", 7),
+        (9, 0, "One", 9),
+    ]
+    assert tuples(weekly_chart_job(spark, archive_dir).select("title")) == [("Old",), ("One",)]
