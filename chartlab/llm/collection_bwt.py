@@ -46,16 +46,15 @@ class Collection:
     """
 
     def __init__(self, strings: np.ndarray):
-        buffers = [None, pa.py_buffer(strings)]
-        cells = pa.Array.from_buffers(pa.binary(SYMBOL_BYTES), strings.size // SYMBOL_BYTES, buffers)
-        coded = cells.dictionary_encode()
+        cells, buffers = strings.size // SYMBOL_BYTES, [None, pa.py_buffer(strings)]
+        coded = pa.Array.from_buffers(pa.binary(SYMBOL_BYTES), cells, buffers).dictionary_encode()
         order = pc.sort_indices(coded.dictionary).to_numpy()
         numbers = np.empty(len(order), np.int32)
         numbers[order] = np.arange(1, len(order) + 1)
         self._symbols = numbers[coded.indices.to_numpy()].reshape(len(strings), -1)
 
-        different = np.frombuffer(coded.dictionary.buffers()[1], np.uint8, len(order) * SYMBOL_BYTES)
-        self.alphabet = np.pad(different.reshape(-1, SYMBOL_BYTES)[order], ((1, 0), (0, 0)))
+        data = np.frombuffer(coded.dictionary.buffers()[1], np.uint8, len(order) * SYMBOL_BYTES)
+        self.alphabet = np.pad(data.reshape(-1, SYMBOL_BYTES)[order], ((1, 0), (0, 0)))
         shared = (self.alphabet[2:] != self.alphabet[1:-1]).argmax(axis=1)
         self._shared_with_previous = np.pad(shared, (2, 0)).astype(np.uint16)
 

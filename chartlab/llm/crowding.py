@@ -17,7 +17,7 @@ def split_crowded(
     part_rows: int,
     counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Deal each group into ``parts`` parts of about ``part_rows`` rows, and add each row's ``part``.
+    """Deal each group into ``parts`` parts of about ``part_rows`` rows; add each row's ``part``.
 
     The groups are measured on ``counted`` if that holds the same keys more cheaply. Only the few
     groups with several parts are joined back.

@@ -93,7 +93,7 @@ def embedding_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _find_links(nodes: DataFrame, tables: HashTables, part_rows: int) -> DataFrame:
-    """Per tile and linked ``node``: its number of ``links`` there and a ``root`` that they reach."""
+    """Per tile and linked ``node``: its number of ``links`` there, and a ``root`` they reach."""
     entries = nodes.select("node", "embedding").mapInArrow(
         partial(_hash, tables=tables), f"{_ENTRY}, sketch binary"
     )

@@ -52,13 +52,13 @@ def score_documents(
     ``score`` is the marginal probability under ``vocabulary``. Its pieces never change, but their
     scores are first adapted by ``steps`` steps of expectation-maximisation to the documents that
     are not ``held_out``. ``base_score`` is that of whole words counted in those documents, with
-    add-one smoothing. ``n_tokens`` counts the words and the end, ``n_known`` those seen in training,
-    and ``train_tokens`` all tokens there.
+    add-one smoothing. ``n_tokens`` counts the words and the end, ``n_known`` those seen in
+    training, and ``train_tokens`` all tokens there.
 
     A null or empty text is an end alone. A null ``held_out`` means false. Rows without an id are
     left out, and a repeated id counts once.
     """
-    marked = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    marked = documents.select("doc_id", "text", held_out.eqNullSafe(True).alias("held_out"))
     texts = one_row_per_id(marked, *marked.columns)
     counts = work_table(count_tokens(texts))
     sums = ["seen", "count", (F.col("count") > 0).cast("int")]
@@ -124,7 +124,7 @@ def language_model_scores_job(
 
 
 def _commonest(tokens: DataFrame, seen: int, limit: int) -> pa.Table:
-    """At most ``limit`` short, common tokens. The first filter lets at most 16 times as many pass."""
+    """At most ``limit`` short, common tokens. No more than 16 times as many pass the filter."""
     is_common = (F.col("seen") >= seen / (16 * limit)) & (F.length("token") <= _COMMON_WORD_BYTES)
     common = tokens.where(is_common).orderBy(F.desc("seen"), "token").limit(limit)
     return common.drop("seen").toArrow().combine_chunks()

@@ -22,7 +22,7 @@ FAN_OUT = 1024
 
 
 class Stretch(NamedTuple):
-    """``count`` consecutive boundaries from ``first`` to ``last``, equal above their low ``bits``."""
+    """``count`` boundaries in a row, from ``first`` to ``last``, equal but for low ``bits``."""
 
     first: int
     last: int
@@ -70,7 +70,8 @@ def _halve_heaviest(outline: list[Stretch], cuts: list[int]) -> int | None:
     for start, end in sorted(pairwise([0, *cuts]), key=lambda run: run[0] - run[1]):
         middle = (start + end) // 2
         above = bisect_right(outline, middle, key=attrgetter("first"))
-        options = [_last_cut_within(outline, middle), *(s.first for s in outline[above : above + 1])]
+        options = [_last_cut_within(outline, middle)]
+        options += [stretch.first for stretch in outline[above : above + 1]]
         if inside := [cut for cut in options if start < cut < end]:
             return min(inside, key=lambda cut: abs(cut - middle))
     return None

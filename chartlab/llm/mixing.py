@@ -38,14 +38,15 @@ def measure_documents(documents: DataFrame) -> DataFrame:
         "text", text_statistics("text")
     )
     text = F.col("text")
-    prose = (1 - text.capitals - text.symbols) * (1 - text.stuttered_words) * (1 - text.reused_lines)
+    fresh = (1 - text.stuttered_words) * (1 - text.reused_lines)
+    prose = fresh * (1 - text.capitals - text.symbols)
     return materialize(
         measured.select("doc_id", "source", text.n_words.alias("size"), (prose**4).alias("quality"))
     )
 
 
 def cycle_weights(rows: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
-    """Each ``source`` with a ``weight`` from the repeating ``cycle``, by code point and null last."""
+    """Each ``source`` with a ``weight`` from the repeating ``cycle``, by code point, null last."""
     sources = number_rows(rows.select("source").distinct(), [F.asc_nulls_last("source")], "number")
     weight = F.lit(list(cycle))[((F.col("number") - 1) % len(cycle)).cast("int")]
     return sources.rows.select("source", weight.alias("weight"))

@@ -78,7 +78,7 @@ def remove_repeats(
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from each document the 100-byte strings that occur earlier, and report what is left."""
+    """Remove the 100-byte strings that occur earlier, and report what is left of each document."""
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
     return remove_repeats(read_table(spark, data_dir, DOCUMENTS)).select(
         "doc_id",
@@ -91,9 +91,8 @@ def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _later_copies(texts: DataFrame) -> DataFrame:
     """The documents that equal an earlier one. A group of copies is indexed once."""
-    digests = materialize(
-        texts.select("doc_id", text_digest("text").alias("digest"), F.length("text").alias("n_bytes"))
-    )
+    measures = text_digest("text").alias("digest"), F.length("text").alias("n_bytes")
+    digests = materialize(texts.select("doc_id", *measures))
     firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = join_aggregate(digests, firsts, ["digest"]).where("doc_id > first_id")
     return copies.select("doc_id", "n_bytes")
@@ -154,7 +153,7 @@ def _lengthen_anchors(pieces: DataFrame, window: int, stride: int) -> DataFrame:
     still agree.
     """
     lead, band = F.col("lead"), F.col("band")
-    bands = F.sequence(*(F.expr(f"int({x} div {stride})") for x in ("(lead - windows + 1)", "lead")))
+    bands = F.sequence(*((x / stride).cast("int") for x in (lead - F.col("windows") + 1, lead)))
     last = lead - band * stride
     first = F.greatest(last - stride + 1, F.lit(0))
     windows = F.least(last + 1, "windows") - first

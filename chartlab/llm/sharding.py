@@ -41,10 +41,9 @@ def assign_shards(
         F.greatest(size, F.lit(1)).alias("size"),
     )
     numbered = number_rows(packed, ["group", *(F.col("row")[c] for c in order)], "number").rows
-    groups = numbered.groupBy("group").agg(F.max("number").alias("last"), F.sum("size").alias("size"))
-    boundaries = materialize(
-        with_running_totals(groups.drop("group"), ["last"], {"end": F.col("size")})
-    )
+    extent = F.max("number").alias("last"), F.sum("size").alias("size")
+    groups = numbered.groupBy("group").agg(*extent).drop("group")
+    boundaries = materialize(with_running_totals(groups, ["last"], {"end": F.col("size")}))
     at_cuts = boundaries.where(F.col("end").isin(minimax_cuts(boundaries, shards)[:-1]))
     first_numbers = [1, *sorted(last + 1 for (last,) in at_cuts.select("last").collect())]
 
@@ -78,7 +77,8 @@ def shard_manifest_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("bytes").alias("law"),
         text_digest("text").alias("digest"),
     )
-    placed = assign_shards(materialize(manifest), SHARDS, F.col("size"), F.col("digest"), ["doc_id"])
+    rows = materialize(manifest)
+    placed = assign_shards(rows, SHARDS, F.col("size"), F.col("digest"), ["doc_id"])
     return placed.drop("digest").withColumn("grown_shard", F.lit(None).cast("int"))
 
 

@@ -8,20 +8,25 @@ WITH texts AS (
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
 ), windows AS (
-    SELECT item_id, least(len(words), 10) AS size, array_to_string(words[at_word:at_word + 9], ' ') AS phrase
+    SELECT item_id, least(len(words), 10) AS size,
+           array_to_string(words[at_word:at_word + 9], ' ') AS phrase
     FROM split, unnest(range(1, greatest(len(words) - 9, 1) + 1)) AS starts(at_word)
     WHERE doc_id IS NULL AND len(words) > 0
 ), passages AS (
     SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS at_word,
-           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+           unnest([array_to_string(words[i:i + size - 1], ' ')
+                   FOR i IN range(1, len(words) - size + 2)]) AS phrase
     FROM split, (SELECT DISTINCT size FROM windows)
     WHERE doc_id IS NOT NULL
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item_id))) AS items
-    FROM passages JOIN windows USING (size, phrase), unnest(range(at_word, at_word + size)) AS hit(word)
+    FROM passages JOIN windows USING (size, phrase),
+         unnest(range(at_word, at_word + size)) AS hit(word)
     GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
-       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+       n_hit IS NOT NULL AS contaminated
 FROM split LEFT JOIN hits USING (doc_id)
 WHERE doc_id IS NOT NULL

@@ -79,5 +79,5 @@ class HashTables:
 
 
 def _on_grid(values: np.ndarray) -> np.ndarray:
-    """Values whose products add up exactly, so that every task finds the same bucket for a vector."""
+    """Values whose products add up exactly, so that all tasks agree on a vector's buckets."""
     return np.round(values * 2**20) / 2**20

@@ -1,4 +1,4 @@
-"""The pieces of an existing SentencePiece vocabulary, as a unigram distribution over byte strings."""
+"""An existing SentencePiece vocabulary, as a unigram distribution over byte strings."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 class Vocabulary(NamedTuple):
-    """Pieces, and the natural logarithms of their probabilities followed by that of a text's end."""
+    """Pieces, and their natural log probabilities followed by that of a text's end."""
 
     pieces: list[bytes]
     scores: np.ndarray

@@ -27,7 +27,7 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def is_held_out(folds: int) -> Column:
-    """Whether a row's ``doc_id`` falls into the one of ``folds`` folds that no model learns from."""
+    """Whether a row's ``doc_id`` lies in the one of ``folds`` folds that no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == HELD_OUT_FOLD
 
 

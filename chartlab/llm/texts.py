@@ -68,7 +68,7 @@ def map_texts(
 
 
 def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Slices of at most ``chunk_bytes`` that cover the texts. A longer text is a chunk by itself."""
+    """Slices of at most ``chunk_bytes`` that cover the texts. A longer text stands alone."""
     return bounded_slices(pc.binary_length(texts).to_numpy() + 1, chunk_bytes)
 
 
@@ -89,7 +89,7 @@ def split_words(texts: Sequence[bytes], separators: bytes = WHITE_SPACE) -> Word
 
 
 def without_spans(text: Column | str, spans: Column) -> Column:
-    """The bytes of a text outside ``spans``, which are ordered and apart and have a start and an end.
+    """The bytes of a text outside ``spans``: ordered, separate structs of ``start`` and ``end``.
 
     Only texts with a span leave the JVM.
     """

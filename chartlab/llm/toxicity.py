@@ -129,7 +129,7 @@ def learn_without_held_out(documents: DataFrame, labels: DataFrame) -> Lexicon:
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, with a lexicon learned from three quarters of the labels."""
+    """Score every document for toxicity, by a lexicon learned from three labels in four."""
     documents, labels = read_tables(spark, data_dir, DOCUMENTS, LABELS)
     return score_toxicity(documents, learn_without_held_out(documents, labels)).select(
         "doc_id",

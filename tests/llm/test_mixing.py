@@ -48,7 +48,8 @@ def test_odd_rows_meet_their_targets(spark):
 
     mix = take_mix(rows, plan)
     assert mix.columns == rows.columns
-    assert Counter(r.doc_id for r in mix.collect()) == Counter({k: r.copies for k, r in result.items()})
+    planned = Counter({doc_id: row.copies for doc_id, row in result.items()})
+    assert Counter(row.doc_id for row in mix.collect()) == planned
 
 
 def test_better_documents_are_drawn_more_often_and_reruns_agree(spark):

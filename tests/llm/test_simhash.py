@@ -33,7 +33,8 @@ def expected_groups(texts):
 
 def test_job_matches_brute_force(spark, tiny_dir):
     texts = {row["doc_id"]: row["text"] for row in load_rows(tiny_dir, "documents")}
-    expected = {k: (k, f"{mark:016x}", group) for k, (mark, group) in expected_groups(texts).items()}
+    groups = expected_groups(texts)
+    expected = {k: (k, f"{mark:016x}", group) for k, (mark, group) in groups.items()}
     assert by_id(simhash_duplicates_job(spark, tiny_dir)) == expected
 
 
