@@ -120,13 +120,15 @@ def _places_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     """The pieces, without their bytes, whose anchor another piece has too.
 
     Only one piece per anchor and chunk carries the count to the anchor's task. The others know
-    already that they are shared, and are spread by document.
+    already that they are shared, and are spread evenly. The texts are sorted first, so that a task
+    which is run again after a lost executor forms the same chunks and routes every piece alike.
     """
     cut = partial(anchors.find_pieces, window=window)
     spread = F.when(F.col("count") == 0, F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
     total = F.sum("count").over(Window.partitionBy(spread))
     return (
-        texts.mapInArrow(cut, f"{anchors.PIECE}, count int")
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(cut, f"{anchors.PIECE}, count int")
         .withColumn("count", total)
         .where("count != 1")
         .drop("count")
