@@ -36,7 +36,7 @@ from chartlab.sources.tables import read_table
 
 WINDOW_BYTES = 100
 MAX_WINDOW_BYTES = 4096
-PART_PIECES = 10_000
+PART_PIECES = 2500
 
 # The pieces of a long text are fetched in groups that each start within this many bytes.
 _SEGMENT_BYTES = 256 * 1024
