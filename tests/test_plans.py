@@ -1,6 +1,10 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+import subprocess
+import sys
+import textwrap
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -14,6 +18,8 @@ from chartlab.sources import pages, responses
 from tests.helpers import as_on_a_cluster, settings, tuples, write_tables
 from tests.made_up import archived
 
+ROOT = Path(__file__).parents[1]
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -125,6 +131,20 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark, tmp_path)
             assert runtime.scratch_folder(spark, "test").startswith(str(tmp_path))
 
 
+def test_own_checkpoints_end_with_any_application_and_others_stay(tmp_path):
+    script = f"""
+        from pyspark.sql import SparkSession
+        from chartlab.runtime import materialize
+
+        settings = {{"spark.ui.enabled": "false", "spark.checkpoint.dir": "{tmp_path}"}}
+        spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+        assert materialize(spark.range(3)).count() == spark.range(3).checkpoint().count()
+    """
+    command = [sys.executable, "-c", textwrap.dedent(script)]
+    subprocess.run(command, cwd=ROOT, check=True, capture_output=True, timeout=300)
+    assert len(list(tmp_path.glob("*/rdd-*"))) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(runtime, "SHARED_FOLDER_SETTING", "chartlab.test.unset")
     monkeypatch.setattr(runtime, "is_local", lambda _: False)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartlab.plans.maintenance import compact_store_job, evolve_song_schema
 from chartlab.schemas import ALBUMS, ARTISTS, METADATA, SONGS, STORE_TABLES
-from chartlab.sources import tables
+from chartlab.sources import tables, versions
 from chartlab.sources.csv_files import read_csv, write_csv_folder
 from chartlab.sources.store import Store, open_store
 from chartlab.sources.tables import Table, publish, read_published, read_table
@@ -28,7 +28,8 @@ def table(spark, tmp_path):
     return Table(spark, str(tmp_path / "a store"), ARTISTS)
 
 
-def test_appends_and_upserts_build_on_the_last_snapshot(table, artists):
+def test_appends_and_upserts_build_on_the_last_snapshot(table, artists, monkeypatch):
+    monkeypatch.setattr(versions, "_OPENED_AT_ONCE", 2)
     assert tuples(table.read()) == []
     table.replace(artists((9, "Gone")))
     table.replace(artists((1, "Ann")))
