@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlab.operators import components_tasks
-from chartlab.operators.joins import join_aggregate
+from chartlab.operators.joins import broadcast_if_small, join_aggregate
 from chartlab.runtime import materialize, materialize_measuring, ship_with_tasks
 
 ship_with_tasks(components_tasks)
@@ -57,7 +57,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return join_aggregate(members, components, ["leader"]).drop("leader")
+    return members.join(broadcast_if_small(components), "leader").drop("leader")
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
