@@ -1,7 +1,11 @@
 import numpy as np
 
+from chartlab.catalog import find_jobs
+from chartlab.cli import main
 from chartlab.llm.embeddings import near_duplicates
 from chartlab.llm.stable_hashing import HashTables
+from chartlab.sources.tables import read_published
+from tests.helpers import load_rows
 from tests.llm.corpora import by_id, smallest_reachable
 
 SCHEMA = "vec_id bigint, embedding array<double>, node string, content string"
@@ -58,3 +62,10 @@ def test_recall_holds_with_the_tables_of_a_large_corpus():
 
 def test_no_vectors(spark):
     assert not near_duplicates(table(spark, [])).collect()
+
+
+def test_job_runs_from_the_command_line(spark, tiny_dir, tmp_path):
+    options = ["--data-dir", tiny_dir, "--result-dir", str(tmp_path)]
+    main(["embedding_duplicates", *options], find_jobs(["llm"]))
+    result = by_id(read_published(spark, str(tmp_path), "embedding_duplicates"))
+    assert result.keys() == {row["vec_id"] for row in load_rows(tiny_dir, "embeddings")}
