@@ -32,7 +32,9 @@ from chartlab.sources.store import with_artist_name
 from chartlab.sources.tables import read_tables
 
 # What may join two acts, but just as well belong to one act's name or lie inside a word of it.
-AMBIGUOUS_JOINERS = ("x", "and", ",", "with", "feat")
+# Cleaning cuts a name at all but the first two.
+UNCUT_JOINERS = ("x", "and")
+AMBIGUOUS_JOINERS = (*UNCUT_JOINERS, ",", "with", "feat")
 
 # What surely joins two acts. A separator word that runs on in the same case is part of a name.
 _SURE_JOINER = (
@@ -140,7 +142,8 @@ def guest_links(mentions: DataFrame, answers: DataFrame, performed: DataFrame) -
 
     The act must have ``performed`` the same song on its own, or else the joiner must stand out as
     a word and the guest be a known act too. A name that the search service uses is one act, such
-    as a duo, and is never split.
+    as a duo, and is never split. A stored song is evidence too, unless cleaning cuts at the joiner
+    and so may itself have filed the song under the act.
     """
     texts = materialize(mentions.select("text", "spelling").distinct())
     billed = F.substring_index(F.col("part"), ",", 1)
@@ -158,9 +161,10 @@ def guest_links(mentions: DataFrame, answers: DataFrame, performed: DataFrame) -
         .join(texts.select(F.col("spelling").alias("act")), "act", "left_semi")
         .join(known.toDF("guest"), "guest", "left_semi")
     )
-    solo = performed.select(F.col("key").alias("act"), "title")
-    same_song = splits.join(mentions.select("key", "title").distinct(), "key").join(
-        solo, ["act", "title"], "left_semi"
+    songs = splits.join(mentions.select("key", "title").distinct(), "key")
+    as_act = F.col("key").alias("act"), "title"
+    same_song = songs.join(performed.select(*as_act), ["act", "title"], "left_semi").union(
+        songs.where("is_uncut").join(mentions.select(*as_act), ["act", "title"], "left_semi")
     )
     confirmed = known_guest.select("key", "act").union(same_song.select("key", "act"))
     return last_per_key(confirmed, ["key"], ["act"])
@@ -222,6 +226,7 @@ def _splits(leads: DataFrame) -> DataFrame:
             identity_key(before).alias("act"),
             identity_key(F.substring_index(after, ",", 1)).alias("guest"),
             ((joiner == ",") | around.rlike(r"  |\P{Lu}\p{Lu}")).alias("stands_out"),
+            joiner.isin(*UNCUT_JOINERS).alias("is_uncut"),
         )
     )
 

@@ -206,17 +206,18 @@ def test_a_cut_name_joins_one_act_and_short_names_link_like_others(spark, tmp_pa
         "Zed": ["Zed", "Zed & Cy", "Zid", "zedwithnewcomer"],
     }
     listed = [(1, f"Song of {act}", line) for act, lines in credits.items() for line in lines]
-    guests = ["Zed x Bo Kim", "Zed, Bo Kim"]
+    guests = ["Zed x Bo Kim", "Zed, Bo Kim", "Zed x Stranger"]
     cut = [("Bill Withers", 1), ("Hale, The Elder", 2), ("Hale, The Younger", 2)]
+    songs = [(n, 1, f"Song of {act}", owner) for n, (act, owner) in enumerate(cut)]
     data_dir = write_tables(
         tmp_path,
         chart_entries=archived(1, *listed, *((1, line, line) for line in guests)),
-        artists=[(1, "Bill"), (2, "Hale")],
-        songs=[(n, 1, f"Song of {act}", owner) for n, (act, owner) in enumerate(cut)],
+        artists=[(1, "Bill"), (2, "Hale"), (3, "Zed")],
+        songs=[*songs, (9, 1, "Zed x Stranger", 3)],
     )
     credits["Zed"] += guests
     expected = [("credit_line", line, act) for act, lines in credits.items() for line in lines]
-    expected += [("stored_name", "Bill", "Bill Withers")]
+    expected += [("stored_name", "Bill", "Bill Withers"), ("stored_name", "Zed", "Zed")]
     expected += [("stored_name", "Hale", "Hale, The Younger")]
     resolved = identities.resolve_artist_identities_job(spark, data_dir)
     assert_same_rows(resolved.select("source", "text", "act_name").collect(), expected)
