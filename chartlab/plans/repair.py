@@ -109,6 +109,8 @@ def _outcome(table: Table, quarantine_dir: str) -> DataFrame:
         (F.col(name) if name in table.spec.columns else F.lit(None)).cast("bigint").alias(name)
         for name in ("artist_id", "album_id", "playcount")
     )
-    action = F.coalesce("action", F.lit(KEPT)).alias("action")
+    # A stored row that the quarantine lists as removed is a later one with the same id.
+    applies = F.col("artist_id").isNull() | ~_is(REMOVED)
+    action = F.when(applies, F.col("action")).otherwise(KEPT).alias("action")
     rows = table.read().join(actions, "song_id", "full")
     return rows.select(F.lit(table.spec.name).alias("table_name"), "song_id", action, *values)
