@@ -1,17 +1,21 @@
 """The lattice of all ways to spell words with the pieces of a vocabulary.
 
 A node is a place between two bytes and an edge is a piece. The recursions advance one byte at a
-time through many words at once.
+time through many words at once. A very long word, such as an encoded file, is walked on its own,
+edge by edge, and never has more than a stretch of its edges in memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import exp, log1p
 
 import numpy as np
 
 from chartlab.llm.arrays import BitVector, expand_ranges, offsets_of, runs, stable_order
 
+STRETCH_BYTES = 4096
+
 
 class PieceTrie:
     """A trie of byte strings in level order, with one bit per node and possible next byte."""
@@ -45,6 +49,28 @@ class PieceTrie:
 class Lattice:
     """The lattices of one or more non-empty words. Every single byte must be a piece."""
 
+    def __init__(self, words: Sequence[bytes], trie: PieceTrie, stretch: int = STRETCH_BYTES):
+        is_long = np.fromiter(map(len, words), np.int64) > stretch
+        self._size = len(words)
+        self._parts = [([i], _LongWord(words[i], trie, stretch)) for i in np.flatnonzero(is_long)]
+        if short := np.flatnonzero(~is_long).tolist():
+            self._parts.append((short, _ShortWords([words[i] for i in short], trie)))
+
+    def log_probabilities(self, scores: np.ndarray) -> np.ndarray:
+        """For each word, the logarithm of the summed probabilities of all its segmentations."""
+        totals = np.empty(self._size)
+        for words, part in self._parts:
+            totals[words] = part.log_probabilities(scores)
+        return totals
+
+    def expected_uses(self, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each piece is expected to be used if the words occur ``counts`` times."""
+        return sum(part.expected_uses(scores, counts[words]) for words, part in self._parts)
+
+
+class _ShortWords:
+    """Many lattices side by side, with all their edges."""
+
     def __init__(self, words: Sequence[bytes], trie: PieceTrie):
         lengths = np.fromiter(map(len, words), np.int64)
         self._firsts = offsets_of(lengths + 1)[:-1]
@@ -55,11 +81,9 @@ class Lattice:
         self._starts, self._ends, self._pieces = trie.matches(data, self._bytes_after)
 
     def log_probabilities(self, scores: np.ndarray) -> np.ndarray:
-        """For each word, the logarithm of the summed probabilities of all its segmentations."""
         return self._forward(scores[self._pieces])[self._lasts]
 
     def expected_uses(self, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected to be used if the words occur ``counts`` times."""
         weights = scores[self._pieces]
         forward = self._forward(weights)
         backward = _sum_paths(self._ends, self._starts, weights, self._bytes_after)
@@ -71,6 +95,59 @@ class Lattice:
         return _sum_paths(self._starts, self._ends, weights, self._bytes_before)
 
 
+class _LongWord:
+    """One lattice, whose edges are found anew for each stretch that a recursion reaches."""
+
+    def __init__(self, word: bytes, trie: PieceTrie, stretch: int):
+        self._data = np.frombuffer(word, np.uint8)
+        self._trie = trie
+        self._firsts = range(0, len(word), stretch)
+
+    def log_probabilities(self, scores: np.ndarray) -> np.ndarray:
+        return self._forward(scores)[-1:]
+
+    def expected_uses(self, scores: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        forward, uses = self._forward(scores), np.zeros(len(scores))
+        backward = self._starting_at(-1)
+        for first in reversed(self._firsts):
+            starts, ends, pieces = (column[::-1] for column in self._edges(first))
+            _follow_edges(backward, ends, starts, scores[pieces])
+            chances = np.exp(forward[starts] + scores[pieces] + backward[ends] - forward[-1])
+            uses += np.bincount(pieces, chances, len(scores))
+        return counts * uses
+
+    def _forward(self, scores: np.ndarray) -> np.ndarray:
+        totals = self._starting_at(0)
+        for starts, ends, pieces in map(self._edges, self._firsts):
+            _follow_edges(totals, starts, ends, scores[pieces])
+        return totals
+
+    def _starting_at(self, node: int) -> np.ndarray:
+        totals = np.full(len(self._data) + 1, -np.inf)
+        totals[node] = 0.0
+        return totals
+
+    def _edges(self, first: int) -> tuple[np.ndarray, ...]:
+        """The edges that start in one stretch, in the order of their starts."""
+        rest = self._data[first:]
+        room = len(rest) - np.arange(min(self._firsts.step, len(rest)))
+        starts, ends, pieces = self._trie.matches(rest, room)
+        order = stable_order(starts)
+        return first + starts[order], first + ends[order], pieces[order]
+
+
+def _follow_edges(
+    totals: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray
+) -> None:
+    """Add each edge's paths to the log-sum of its target. Edges into a node precede those out."""
+    cells = memoryview(totals)
+    for source, target, weight in zip(sources.tolist(), targets.tolist(), weights.tolist()):
+        high, low = cells[source] + weight, cells[target]
+        if high < low:
+            high, low = low, high
+        cells[target] = high + log1p(exp(low - high))
+
+
 def _sum_paths(
     sources: np.ndarray, targets: np.ndarray, weights: np.ndarray, depths: np.ndarray
 ) -> np.ndarray:

@@ -1,5 +1,6 @@
 import functools
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chartlab.llm.language_model import language_model_scores_job, score_documents
-from chartlab.llm.lattice import Lattice, PieceTrie
+from chartlab.llm.lattice import STRETCH_BYTES, Lattice, PieceTrie
 from chartlab.llm.subwords import load_vocabulary, make_vocabulary
 from tests.helpers import load_rows
 from tests.llm.corpora import by_id, documents, odd_texts
@@ -37,9 +38,10 @@ def log_probability(word):
     return totals[-1]
 
 
+@pytest.mark.parametrize("stretch", [1, 3, STRETCH_BYTES])
 @settings(deadline=None)
 @given(st.lists(st.text("abé", min_size=1, max_size=8).map(str.encode), min_size=1, max_size=5))
-def test_lattice_sums_over_all_segmentations(words):
+def test_lattice_sums_over_all_segmentations(stretch, words):
     totals, uses = [], Counter()
     for count, word in enumerate(words, start=1):
         ways = [(math.exp(sum(map(SCORES.get, way))), way) for way in segmentations(word)]
@@ -47,14 +49,26 @@ def test_lattice_sums_over_all_segmentations(words):
         for chance, way in ways:
             for piece in way:
                 uses[piece] += count * chance / totals[-1]
-    lattice = Lattice(words, TRIE)
+    lattice = Lattice(words, TRIE, stretch)
     assert lattice.log_probabilities(VOCABULARY.scores) == pytest.approx(np.log(totals))
     expected = lattice.expected_uses(VOCABULARY.scores, np.arange(1, len(words) + 1))
     assert expected[:-1] == pytest.approx([uses[piece] for piece in VOCABULARY.pieces])
 
 
+def test_a_long_word_is_scored_whole_in_little_memory():
+    word = b"abaaaab" * 20_000
+    tracemalloc.start()
+    lattice = Lattice([word], TRIE)
+    uses = lattice.expected_uses(VOCABULARY.scores, np.array([2]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 * len(word)
+    assert uses[:-1] @ list(map(len, VOCABULARY.pieces)) == pytest.approx(2 * len(word))
+    assert lattice.log_probabilities(VOCABULARY.scores) == pytest.approx([log_probability(word)])
+
+
 def test_odd_rows_match_brute_force(spark):
-    texts = odd_texts()
+    texts = odd_texts() | {30: "ab" * 2 * STRETCH_BYTES}
     held_out = F.when(F.col("doc_id") > 0, F.col("doc_id") % 3 == 2)
     scored = score_documents(documents(spark, texts), VOCABULARY, held_out, 0, common_words=5)
     tokens = {k: [*(text or "").encode().lower().split(), None] for k, text in texts.items()}
