@@ -3,29 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import takewhile
 
 import ahocorasick
 
+# A term that ends in this sign is a stem, which takes any ending of 1 to ``MAX_ENDING`` characters.
+ANY_ENDING = "*"
+MAX_ENDING = 4
+
 
 class TermFinder:
     """Finds the terms that stand alone, that is, touch no character for which ``joins`` is true."""
 
     def __init__(self, terms: Iterable[str], joins: Callable[[str], bool]):
         self._joins = joins
+        self._terms = set(terms)
         self._automaton = ahocorasick.Automaton()
-        for term in terms:
-            self._automaton.add_word(term, term)
+        for spelled in {term.removesuffix(ANY_ENDING) for term in self._terms}:
+            self._automaton.add_word(spelled, spelled)
         self._automaton.make_automaton()
 
     def find(self, text: str, reading: str | None = None) -> Iterator[tuple[int, int, str]]:
         """The start, end and term of every match, overlapping ones included.
 
-        ``reading`` is a text of the same length to search instead; ``text`` still decides where
-        words begin and end.
+        The match of a stem includes its ending. ``reading`` is a text of the same length to search
+        instead; ``text`` still decides where words begin and end.
         """
         if not len(self._automaton):
             return
-        for last, term in self._automaton.iter(reading or text):
-            start, end = last + 1 - len(term), last + 1
-            if not (start and self._joins(text[start - 1]) or self._joins(text[end : end + 1])):
-                yield start, end, term
+        for last, spelled in self._automaton.iter(reading or text):
+            start, end = last + 1 - len(spelled), last + 1
+            if start and self._joins(text[start - 1]):
+                continue
+            ending = len(list(takewhile(self._joins, text[end : end + MAX_ENDING + 1])))
+            term = spelled + ANY_ENDING if ending else spelled
+            if ending <= MAX_ENDING and term in self._terms:
+                yield start, end + ending, term

@@ -1,14 +1,16 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick in folded text.
 
 The weights of a text's terms are divided by its length, so one insult condemns no book. Terms and
-weights are learned from labelled documents, on top of a short English list. Scoring is a map over
-the texts with no shuffle.
+weights are learned from labelled documents, on top of a short English list. A term is a word, a
+phrase or a stem such as ``scumbag*``, which covers inflected forms that no label has shown. Scoring
+is a map over the texts with no shuffle.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from chartlab.llm.arrays import struct_of
 from chartlab.llm.folding import fold, fold_glyphs, fold_substitutes
 from chartlab.llm.tables import DOCUMENTS, LABELS, is_held_out, known_labels, work_table
-from chartlab.llm.terms import TermFinder
+from chartlab.llm.terms import ANY_ENDING, MAX_ENDING, TermFinder
 from chartlab.llm.texts import map_texts, text_chunks, utf8
 from chartlab.operators.joins import broadcast_if_small
 from chartlab.sources.tables import read_tables
@@ -34,6 +36,7 @@ FOLDS = 4
 INSULTS = {
     **dict.fromkeys("asshole bastard bitch cretin dickhead dumbass fuck".split(), 1.0),
     **dict.fromkeys("idiot imbecile moron scum scumbag shithead wanker".split(), 1.0),
+    **dict.fromkeys("asshole* dickhead* fuck* idiots morons scumbag* wanker*".split(), 1.0),
     **dict.fromkeys("disgusting jerk loser pathetic stupid vermin worthless".split(), 0.8),
     **dict.fromkeys("clown dumb filth fool freak garbage trash ugly".split(), 0.6),
 }
@@ -63,6 +66,7 @@ LENGTH_PRIOR = 200
 _PRIOR_DOCUMENTS = 2
 _MIN_TOXIC_DOCUMENTS = 3
 _MIN_WEIGHT = 0.5
+_MIN_STEM_LENGTH = 4
 _NOMINATIONS = 5
 _BINS_PER_DOUBLING = 16
 
@@ -100,10 +104,10 @@ def learn_lexicon(
 ) -> Lexicon:
     """Extend and reweigh ``start`` by all documents that have a ``toxic`` label.
 
-    A word's weight is how far it raises the chance that a document is toxic. Each toxic document
-    may nominate only its best supported words; else all rare words of a much copied text would
+    A term's weight is how far it raises the chance that a document is toxic. Each toxic document
+    may nominate only its best supported terms; else all rare words of a much copied text would
     get in. ``max_terms`` bounds the size of the model. Last, the density that scores ``THRESHOLD``
-    is set where it misjudges the fewest labelled documents.
+    is set where that share of the labelled documents is toxic.
 
     Null labels and ids are ignored. Without both toxic and clean examples, ``start`` is returned.
     """
@@ -114,7 +118,7 @@ def learn_lexicon(
         return start
 
     given = {fold(term): weight for term, weight in start.weights.items()}
-    candidates = _weigh_words(examples, given, classes[True] / sum(classes.values()), max_terms)
+    candidates = _weigh_terms(examples, given, classes[True] / sum(classes.values()), max_terms)
     strong = {term: weight for term, weight in candidates.items() if weight >= _MIN_WEIGHT}
     best = F.slice(_match(start._replace(weights=strong))["terms"], 1, _NOMINATIONS).alias("terms")
     nominated = examples.where("label").select(best).select(F.explode("terms")).distinct()
@@ -151,72 +155,127 @@ def _match_texts(texts: Sequence[bytes], lexicon: Lexicon) -> pa.Array:
     exceptions = set(map(fold, lexicon.exceptions))
     finder = TermFinder([*weights, *exceptions], str.isalnum)
 
+    def precedence(match: tuple[int, int, str]) -> tuple:
+        start, end, term = match
+        return start, -end, -math.inf if term in exceptions else -weights[term]
+
     densities, found = [], []
     for text in texts:
         plain = fold_glyphs(text.decode(errors="replace"))
         matches = finder.find(plain, fold_substitutes(plain))
-        hits, excused_until = Counter(), 0
-        for start, end, term in sorted(matches, key=lambda match: (match[0], -match[1])):
+        heaviest, excused_until = {}, 0
+        for start, end, term in sorted(matches, key=precedence):
             if term in exceptions:
                 excused_until = max(excused_until, end)
             elif end > excused_until and not plain[start:end].isdigit():
-                hits[term] += 1
+                heaviest.setdefault((start, end), term)
+        hits = Counter(heaviest.values())
         weight = sum(weights[term] * count for term, count in hits.items())
         densities.append(weight / (plain.count(" ") + 1 + LENGTH_PRIOR))
         found.append(sorted(hits, key=places.get))
     return struct_of(density=np.array(densities), terms=pa.array(found, pa.list_(pa.string())))
 
 
-def _weigh_words(
+def _weigh_terms(
     examples: DataFrame, given: Mapping[str, float], base_rate: float, max_terms: int
 ) -> dict[str, float]:
-    """The weights of the given terms and of the words that look toxic, best supported first."""
-    counts = (
-        examples.select("label", utf8("text").alias("text"))
-        .mapInArrow(_count_words, "term string, toxic bigint, seen bigint")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
-    )
+    """The weights of the given terms and of those that look toxic, best supported first.
+
+    A stem must look toxic both by its occurrences and by its forms. The first rules out a stem that
+    has a common harmless form, and the second one that has a single, much copied toxic form.
+    """
+
+    def weigh(toxic: str, seen: str) -> Column:
+        excess = (F.col(toxic) - base_rate * F.col(seen)) / (1 - base_rate)
+        evidence = F.greatest(excess + _PRIOR_DOCUMENTS * F.zeroifnull("prior"), F.lit(0))
+        return evidence / (F.col(seen) + _PRIOR_DOCUMENTS)
+
     priors = examples.sparkSession.createDataFrame(
         pa.table([pa.array(given, pa.string()), pa.array(given.values(), pa.float64())], ["k", "v"])
     ).toDF("term", "prior")
-    excess = (F.col("toxic") - base_rate * F.col("seen")) / (1 - base_rate)
-    evidence = F.greatest(excess + _PRIOR_DOCUMENTS * F.zeroifnull("prior"), F.lit(0))
-    looks_toxic = (F.col("toxic") >= _MIN_TOXIC_DOCUMENTS) & (F.col("weight") >= _MIN_WEIGHT)
+    is_stem = F.col("term").endswith(ANY_ENDING)
+    weight = F.least(weigh("toxic", "seen"), F.when(is_stem, weigh("toxic_forms", "forms")))
+    support = F.when(is_stem, F.col("witnesses")).otherwise(F.col("toxic"))
+    looks_toxic = (support >= _MIN_TOXIC_DOCUMENTS) & (weight >= _MIN_WEIGHT)
     chosen = (
-        counts.join(priors, "term", "left")
-        .withColumn("weight", evidence / (F.col("seen") + _PRIOR_DOCUMENTS))
+        _count_terms(examples)
+        .join(priors, "term", "left")
         .where(looks_toxic | F.col("prior").isNotNull())
-        .orderBy(F.isnull("prior"), (F.col("toxic") * F.col("weight")).desc(), "term")
+        .orderBy(F.isnull("prior"), (support * weight).desc(), "term")
         .limit(max_terms)
     )
-    return dict(chosen.select("term", "weight").collect())
+    return dict(chosen.select("term", weight).collect())
+
+
+def _count_terms(examples: DataFrame) -> DataFrame:
+    """Every word and stem, with how many of its occurrences and of its forms are toxic.
+
+    ``witnesses`` is a lower bound of the different toxic texts that its forms come from.
+    """
+    words = (
+        examples.select("label", utf8("text").alias("text"))
+        .mapInArrow(_count_words, "word string, toxic bigint, seen bigint, witness bigint")
+        .groupBy("word")
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "seen")), F.min("witness").alias("by"))
+    )
+    lengths = [F.length("word") - ending for ending in range(1, MAX_ENDING + 1)]
+    stems = [
+        F.when(length >= _MIN_STEM_LENGTH, F.concat(F.left("word", length), F.lit(ANY_ENDING)))
+        for length in lengths
+    ]
+    return (
+        words.withColumn("term", F.explode(F.array("word", *stems)))
+        .dropna(subset="term")
+        .groupBy("term")
+        .agg(
+            F.sum("toxic").alias("toxic"),
+            F.sum("seen").alias("seen"),
+            F.round(F.sum(F.col("toxic") / F.col("seen")), 9).alias("toxic_forms"),
+            F.count("*").alias("forms"),
+            F.count_distinct("by").alias("witnesses"),
+        )
+    )
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic texts of a chunk each folded word occurs, and in how many of all."""
+    """In how many toxic texts of a chunk each folded word occurs, and in how many of all.
+
+    A word's ``witness`` is the lowest checksum of those toxic texts, and so the same for copies.
+    """
     for batch in batches:
         for rows in text_chunks(batch["text"]):
-            toxic, seen = Counter(), Counter()
-            for row in batch[rows].to_pylist():
-                words = _WORD.findall(fold_glyphs(row["text"].decode(errors="replace")))
-                terms = set(fold_substitutes(" ".join(words)).split())
-                seen.update(terms)
-                toxic.update(terms if row["label"] else ())
-            counts = [np.fromiter(map(c.__getitem__, seen), np.int64) for c in (toxic, seen)]
-            yield pa.record_batch([pa.array(seen, pa.string()), *counts], ["term", "toxic", "seen"])
+            toxic, seen, witnesses = Counter(), Counter(), {}
+            for row in sorted(batch[rows].to_pylist(), key=lambda row: -zlib.crc32(row["text"])):
+                spelled = _WORD.findall(fold_glyphs(row["text"].decode(errors="replace")))
+                words = set(fold_substitutes(" ".join(spelled)).split())
+                seen.update(words)
+                if row["label"]:
+                    toxic.update(words)
+                    witnesses |= dict.fromkeys(words, zlib.crc32(row["text"]))
+            yield pa.record_batch(
+                {
+                    "word": pa.array(seen, pa.string()),
+                    "toxic": pa.array(map(toxic.get, seen), pa.int64()).fill_null(0),
+                    "seen": pa.array(seen.values(), pa.int64()),
+                    "witness": pa.array(map(witnesses.get, seen), pa.int64()),
+                }
+            )
 
 
 def _calibrate(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
-    """Move the toxic density as little as is needed to misjudge the fewest examples."""
+    """Move the toxic density as little as is needed to make the misjudged examples cost least.
+
+    A false alarm costs ``THRESHOLD`` and a miss the rest of 1, so a flag pays from that chance on.
+    """
     measured = examples.select("label", _match(lexicon)["density"].alias("density"))
     level = F.floor(_BINS_PER_DOUBLING * F.log2(F.col("density") / lexicon.toxic_density))
     bins = measured.where("density > 0").groupBy(level, "label").count().collect()
 
-    def errors(cut: int) -> int:
-        return sum(count for level, is_toxic, count in bins if (level >= cut) != is_toxic)
+    def cost(cut: int) -> float:
+        wrong = [(is_toxic, count) for level, is_toxic, count in bins if (level >= cut) != is_toxic]
+        return round(sum(abs(is_toxic - THRESHOLD) * count for is_toxic, count in wrong), 6)
 
     cuts = {0, *(level + above for level, _, _ in bins for above in (0, 1))}
-    cut = min(cuts, key=lambda cut: (errors(cut), abs(cut), cut))
+    cut = min(cuts, key=lambda cut: (cost(cut), abs(cut), cut))
     factor = math.exp2(cut / _BINS_PER_DOUBLING)
     return lexicon._replace(toxic_density=lexicon.toxic_density * factor)

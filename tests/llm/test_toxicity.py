@@ -4,6 +4,7 @@ from statistics import mean
 
 import pytest
 
+from chartlab.llm.folding import fold
 from chartlab.llm.toxicity import (
     THRESHOLD,
     Lexicon,
@@ -60,6 +61,30 @@ def test_labels_add_terms_and_overrule_given_ones(spark):
     assert sum(term.startswith("wx") for term in lexicon.weights) < 5
 
 
+def test_a_word_counts_once_by_its_heaviest_term(spark):
+    lexicon = Lexicon({"zorq*": 0.5, "zorqa*": 0.7, "zorqas": 0.6, "zorqo": 0.9}, ["zorqid"])
+    expected = {
+        "z0rqen!": ["zorq*"],
+        "zorqas": ["zorqa*"],
+        "zorqo": ["zorqo"],
+        "zorq azorqa zorqenenen zorqid": [],
+    }
+    rows = spark.createDataFrame([(text,) for text in expected], "text string").coalesce(1)
+    assert dict(score_toxicity(rows, lexicon).select("text", "toxic_terms").collect()) == expected
+
+
+def test_stems_are_learned_from_different_texts_and_not_from_copies(spark):
+    endings = "a en os ut ar em ix".split()
+    clean = [f"{prose(i, 40)} murk{endings[i % 7] if i < 30 else ''} drana" for i in range(200)]
+    toxic = [f"{prose(ending, 40)} zorq{ending} dran{ending}" for ending in endings]
+    toxic += ["idiot murky vebna vebnb vebnc"] * 60 + ["idiot murked", "idiot murkop"]
+    texts = dict(enumerate(clean + toxic))
+    labels = spark.createDataFrame([(i, int(i >= len(clean))) for i in texts], LABELS)
+    learned = learn_lexicon(documents(spark, texts), labels).weights
+    added = learned.keys() - map(fold, Lexicon().weights)
+    assert {term for term in added if term.endswith("*")} == {"zorq*"}
+
+
 def test_without_labels_the_given_lexicon_stays(spark):
     labels = spark.createDataFrame([], LABELS)
     assert learn_lexicon(documents(spark, {}), labels) == Lexicon()
