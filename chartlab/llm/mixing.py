@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlab.llm.tables import DOCUMENTS, one_row_per_id
+from chartlab.llm.tables import DOCUMENTS, columns_named, one_row_per_id
 from chartlab.llm.text_statistics import text_statistics
 from chartlab.operators.joins import broadcast_if_small
 from chartlab.operators.ordering import number_rows, with_running_totals
@@ -92,7 +92,8 @@ def take_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     others = documents.drop("doc_id", "text", "source").columns
     unique = one_row_per_id(documents, "doc_id", "text", "source", *others)
     taken = broadcast_if_small(plan.where("copies > 0").select("doc_id", "copies"))
-    rows = unique.select("doc_id", F.struct(*documents.columns).alias("row")).join(taken, "doc_id")
+    whole_row = F.struct(*columns_named(documents.columns)).alias("row")
+    rows = unique.select("doc_id", whole_row).join(taken, "doc_id")
     return rows.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 

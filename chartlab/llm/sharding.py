@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab.llm.minimax import minimax_cuts
-from chartlab.llm.tables import DOCUMENTS
+from chartlab.llm.tables import DOCUMENTS, columns_named
 from chartlab.llm.texts import text_digest, utf8
 from chartlab.operators.ordering import number_rows, with_running_totals
 from chartlab.runtime import materialize
@@ -36,7 +36,7 @@ def assign_shards(
         raise ValueError("There must be at least one shard")
     kept = rows.drop("shard", "slot").columns
     packed = rows.select(
-        F.struct(*map(rows.__getitem__, kept)).alias("row"),
+        F.struct(*columns_named(kept)).alias("row"),
         group.alias("group"),
         F.greatest(size, F.lit(1)).alias("size"),
     )

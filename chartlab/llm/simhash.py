@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab.llm.hamming import near_links
-from chartlab.llm.tables import DOCUMENTS, one_row_per_id
+from chartlab.llm.tables import DOCUMENTS, columns_named, one_row_per_id
 from chartlab.llm.texts import map_texts
 from chartlab.operators.components import connected_components
 from chartlab.operators.joins import broadcast_if_small, join_aggregate
@@ -74,7 +74,8 @@ def drop_near_duplicates(
     unique = one_row_per_id(documents, "doc_id", "text", *others)
     groups = near_duplicates(unique, shingle_words, max_distance)
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return unique.join(broadcast_if_small(copies), "doc_id", "left_anti").select(*documents.columns)
+    kept = unique.join(broadcast_if_small(copies), "doc_id", "left_anti")
+    return kept.select(columns_named(documents.columns))
 
 
 def simhash_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,7 @@ LABELS = TableSpec("labels", {"doc_id": BIGINT, "quality": INT, "toxic": INT})
 HELD_OUT_FOLD = 2
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_UNORDERED_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def is_held_out(folds: int) -> Column:
@@ -31,17 +35,28 @@ def is_held_out(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == HELD_OUT_FOLD
 
 
+def columns_named(names: Iterable[str]) -> list[Column]:
+    """The columns of exactly these names, in which a dot selects no field."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names]
+
+
 def one_row_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
     """``key`` and ``columns``, once per non-null key.
 
     Of the rows that share a key, the greatest in ``columns`` stays, so a value beats a null.
-    Only those rows are shuffled, and finding them reads nothing but the key.
+    Maps and variants compare as text. Only those rows are shuffled, and finding them reads nothing
+    but the key.
     """
-    rows = rows.select(key, *columns).where(F.col(key).isNotNull())
+    values = columns_named(columns)
+    rows = rows.select(key, *values).where(F.col(key).isNotNull())
     repeated = broadcast_if_small(rows.groupBy(key).count().where("count > 1").select(key))
     if repeated.isEmpty():
         return rows
-    greatest = F.max(F.struct(*columns)).alias("row")
+    order = [
+        value.cast("string") if _UNORDERED_TYPE.search(kind) else value
+        for value, (_, kind) in zip(values, rows.dtypes[1:])
+    ]
+    greatest = F.max_by(F.struct(*values), F.struct(*order)).alias("row")
     chosen = rows.join(repeated, key, "left_semi").groupBy(key).agg(greatest).select(key, "row.*")
     return rows.join(repeated, key, "left_anti").unionByName(chosen)
 
