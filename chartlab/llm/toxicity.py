@@ -193,12 +193,13 @@ def _weigh_terms(
     priors = examples.sparkSession.createDataFrame(
         pa.table([pa.array(given, pa.string()), pa.array(given.values(), pa.float64())], ["k", "v"])
     ).toDF("term", "prior")
-    is_stem = F.col("term").endswith(ANY_ENDING)
-    weight = F.least(weigh("toxic", "seen"), F.when(is_stem, weigh("toxic_forms", "forms")))
-    support = F.when(is_stem, F.col("witnesses")).otherwise(F.col("toxic"))
+    words = work_table(_count_words(examples))
+    stems = _count_stems(words, priors.select("term"))
+    weight = F.least(weigh("toxic", "seen"), weigh("toxic_forms", "forms"))
+    support = F.coalesce("witnesses", "toxic")
     looks_toxic = (support >= _MIN_TOXIC_DOCUMENTS) & (weight >= _MIN_WEIGHT)
     chosen = (
-        _count_terms(examples)
+        words.unionByName(stems, allowMissingColumns=True)
         .join(priors, "term", "left")
         .where(looks_toxic | F.col("prior").isNotNull())
         .orderBy(F.isnull("prior"), (support * weight).desc(), "term")
@@ -207,41 +208,46 @@ def _weigh_terms(
     return dict(chosen.select("term", weight).collect())
 
 
-def _count_terms(examples: DataFrame) -> DataFrame:
-    """Every word and stem, with how many of its occurrences and of its forms are toxic.
+def _count_words(examples: DataFrame) -> DataFrame:
+    """In how many ``toxic`` texts each folded word occurs, and in how many it is ``seen`` at all.
 
-    ``witnesses`` is a lower bound of the different toxic texts that its forms come from.
+    Its ``witness`` is the lowest checksum of those toxic texts, and so the same for copies.
     """
-    words = (
+    sums = [F.sum(name).alias(name) for name in ("toxic", "seen")]
+    return (
         examples.select("label", utf8("text").alias("text"))
-        .mapInArrow(_count_words, "word string, toxic bigint, seen bigint, witness bigint")
-        .groupBy("word")
-        .agg(*(F.sum(name).alias(name) for name in ("toxic", "seen")), F.min("witness").alias("by"))
+        .mapInArrow(_count_in_chunks, "term string, toxic bigint, seen bigint, witness bigint")
+        .groupBy("term")
+        .agg(*sums, F.min("witness").alias("witness"))
     )
-    lengths = [F.length("word") - ending for ending in range(1, MAX_ENDING + 1)]
+
+
+def _count_stems(words: DataFrame, given: DataFrame) -> DataFrame:
+    """How many occurrences and forms of a stem are toxic, if it is given or has enough witnesses.
+
+    Witnesses come from the words of toxic texts alone, so most stems are never shuffled.
+    """
+    lengths = [F.length("term") - ending for ending in range(1, MAX_ENDING + 1)]
     stems = [
-        F.when(length >= _MIN_STEM_LENGTH, F.concat(F.left("word", length), F.lit(ANY_ENDING)))
+        F.when(length >= _MIN_STEM_LENGTH, F.concat(F.left("term", length), F.lit(ANY_ENDING)))
         for length in lengths
     ]
+    forms = words.withColumn("term", F.explode(F.array(*stems))).dropna(subset="term")
+    witnessed = forms.dropna().groupBy("term").agg(F.count_distinct("witness").alias("witnesses"))
+    wanted = witnessed.where(F.col("witnesses") >= _MIN_TOXIC_DOCUMENTS).join(given, "term", "full")
     return (
-        words.withColumn("term", F.explode(F.array("word", *stems)))
-        .dropna(subset="term")
-        .groupBy("term")
+        forms.join(broadcast_if_small(wanted), "term")
+        .groupBy("term", "witnesses")
         .agg(
             F.sum("toxic").alias("toxic"),
             F.sum("seen").alias("seen"),
             F.round(F.sum(F.col("toxic") / F.col("seen")), 9).alias("toxic_forms"),
             F.count("*").alias("forms"),
-            F.count_distinct("by").alias("witnesses"),
         )
     )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic texts of a chunk each folded word occurs, and in how many of all.
-
-    A word's ``witness`` is the lowest checksum of those toxic texts, and so the same for copies.
-    """
+def _count_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_chunks(batch["text"]):
             toxic, seen, witnesses = Counter(), Counter(), {}
@@ -254,7 +260,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     witnesses |= dict.fromkeys(words, zlib.crc32(row["text"]))
             yield pa.record_batch(
                 {
-                    "word": pa.array(seen, pa.string()),
+                    "term": pa.array(seen, pa.string()),
                     "toxic": pa.array(map(toxic.get, seen), pa.int64()).fill_null(0),
                     "seen": pa.array(seen.values(), pa.int64()),
                     "witness": pa.array(map(witnesses.get, seen), pa.int64()),
