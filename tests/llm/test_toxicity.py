@@ -95,6 +95,7 @@ def test_held_out_documents_are_judged_well(spark, data_root):
     result = by_id(toxicity_job(spark, str(folder)).where("held_out"))
     labels = [row for row in load_rows(folder, "labels") if row["doc_id"] in result]
     assert mean(row["toxic"] for row in labels if result[row["doc_id"]].predicted) >= 0.98
-    # Junk can keep a toxic label although none of its insults is left, so recall is that on prose.
+    assert mean(result[row["doc_id"]].predicted for row in labels if row["toxic"]) >= 0.95
+    # Junk can keep a toxic label although none of its insults is left, so prose must do better.
     toxic_prose = [row["doc_id"] for row in labels if row["toxic"] and row["quality"]]
     assert mean(result[doc_id].predicted for doc_id in toxic_prose) >= 0.98
