@@ -37,12 +37,16 @@ HOMOGLYPHS = {
 # Soft hyphen, zero-width space, non-joiner and joiner, word joiner and byte order mark.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
+# Combining marks, such as strokes and underlines. Those that make a letter like "ñ" are composed
+# with it beforehand and so stay, since they tell words apart.
+STRAY_MARKS = "".join(map(chr, range(0x0300, 0x0370)))
+
 # For each letter, the digits and signs typed in its place. "1" stands for "i" as often as for
 # "l", so those two letters are read as one.
 SUBSTITUTES = {"a": "4@", "b": "8", "e": "3", "g": "9", "i": "1!|l", "o": "0", "s": "5$", "t": "7+"}
 
 _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
-_DISGUISE = re.compile(f"[{''.join(_LATIN)}{INVISIBLE}]")
+_DISGUISE = re.compile(f"[{''.join(_LATIN)}{INVISIBLE}{STRAY_MARKS}]")
 _LETTERS = bytes.maketrans(
     "".join(SUBSTITUTES.values()).encode(),
     "".join(letter * len(typed) for letter, typed in SUBSTITUTES.items()).encode(),

@@ -24,6 +24,7 @@ TOXIC = [
     "$cum and 1mbec1le",
     "\N{CYRILLIC SMALL LETTER DZE}cum and m\N{GREEK SMALL LETTER OMICRON}ron",
     "\N{FULLWIDTH LATIN SMALL LETTER I}diot and mo\N{ZERO WIDTH SPACE}ron",
+    "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}DIOT and sc\N{COMBINING LONG STROKE OVERLAY}um",
     "pond scum, but also scum and an idiot",
 ]
 HARMLESS = [
