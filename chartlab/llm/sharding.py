@@ -39,8 +39,11 @@ def assign_shards(
         F.struct(*columns_named(kept)).alias("row"),
         group.alias("group"),
         F.greatest(size, F.lit(1)).alias("size"),
+        F.spark_partition_id().alias("origin"),
     )
-    numbered = number_rows(packed, ["group", *(F.col("row")[c] for c in order)], "number").rows
+    # The origin spreads a flood of tied rows. Unlike a row's position, it survives a task's retry.
+    sequence = ["group", *(F.col("row")[name] for name in order), "origin"]
+    numbered = number_rows(packed, sequence, "number").rows
     extent = F.max("number").alias("last"), F.sum("size").alias("size")
     groups = numbered.groupBy("group").agg(*extent).drop("group")
     boundaries = materialize(with_running_totals(groups, ["last"], {"end": F.col("size")}))

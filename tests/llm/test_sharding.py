@@ -3,10 +3,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chartlab.llm.minimax import minimax_cuts
-from chartlab.llm.sharding import shard_documents, shard_manifest_job, write_shards
-from tests.helpers import load_rows
+from chartlab.llm.sharding import assign_shards, shard_documents, shard_manifest_job, write_shards
+from tests.helpers import as_on_a_cluster, load_rows
 from tests.llm.corpora import by_id, documents, odd_texts
 
 
@@ -46,6 +47,17 @@ def test_cuts_are_optimal_although_few_boundaries_are_fetched(spark, sizes):
     assert np.diff([0, *cuts]).max() == least_heaviest_run(sizes, 8)
 
 
+def test_a_flood_of_equal_rows_shares_a_shard_but_not_a_task(spark):
+    text = F.when(F.col("id") % 2 == 0, F.col("id").cast("string"))
+    rows = spark.range(0, 7000, numPartitions=14).select(text.alias("text"))
+    with as_on_a_cluster(spark):
+        placed = assign_shards(rows, 8, F.lit(1), F.col("text"))
+        placed = placed.withColumn("task", F.spark_partition_id()).collect()
+    assert len(placed) == 7000
+    assert_well_placed(placed, lambda row: row.text)
+    assert max(Counter(row.task for row in placed).values()) < 2000
+
+
 def test_manifest(spark, small_dir):
     texts = {row["doc_id"]: row["text"].encode() for row in load_rows(small_dir, "documents")}
     result = by_id(shard_manifest_job(spark, small_dir))
