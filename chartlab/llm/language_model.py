@@ -3,7 +3,8 @@
 A text is read as its words, lower-cased and each led by a space, and then an end. No piece spans
 two words, so the lattice of a text is the chain of its words' lattices: each different word is
 scored once, and a document's score is a sum. The commonest words go to the tasks in a table of
-bounded size. Only the rare ones are joined, so no word is a hot key and no text is shuffled.
+bounded size. Only the rare and the overlong ones are joined, so no text is shuffled. Should an
+overlong word be frequent, adaptive execution splits its share of that join.
 """
 
 from __future__ import annotations
