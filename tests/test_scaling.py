@@ -1,10 +1,13 @@
 """What keeps memory, broadcasts and shuffles small. All pages and rows here are made up."""
 
 import pyarrow as pa
+import pytest
 
+from chartlab.plans.ingest import ingest_chart_job
 from chartlab.sources import markup
 from chartlab.sources.tables import Table
-from tests.made_up import entry_markup
+from tests.helpers import tuples, write_tables
+from tests.made_up import entry_markup, page
 
 
 def test_a_large_batch_of_pages_is_parsed_in_slices():
@@ -15,3 +18,25 @@ def test_a_large_batch_of_pages_is_parsed_in_slices():
     rows = pa.Table.from_batches(scanned).to_pylist()
     ranks = [(row["page_id"], row["entries"][0]["rank_text"]) for row in rows]
     assert ranks == [(n, str(n)) for n in range(50)]
+
+
+@pytest.fixture
+def bulky_dir(spark, tmp_path, monkeypatch):
+    """20 MB of padded pages, and a scanner that fails if it is handed 6 MB of them at once."""
+    scan = markup.scan_batches
+
+    def scan_small_batches(batches):
+        for batch in batches:
+            if batch.nbytes > 6_000_000:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            yield from scan([batch])
+
+    monkeypatch.setattr(markup, "scan_batches", scan_small_batches)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    _, *capture, html = page(0, (1, "One", "Ann"))
+    padded = [(n, *capture, f"{html}<!--{'x' * 200_000}-->") for n in range(100)]
+    return write_tables(tmp_path / "bulky", chart_pages=padded)
+
+
+def test_ingest_takes_pages_in_small_batches(spark, bulky_dir):
+    assert tuples(ingest_chart_job(spark, bulky_dir)) == [(1, 1, "One", 1, "Ann", True)]
