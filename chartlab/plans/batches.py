@@ -51,7 +51,7 @@ def ingest_batch(store: Store, queue: DataFrame, as_of: int, limit: int = BATCH_
     written since then have to be taken out of it.
     """
     added = store.songs.read_written_since(as_of)
-    unseen = without_stored_songs(queue, added, store.artists.read())
+    unseen = without_stored_songs(queue, added, store.artists.read_for_join())
     is_first = F.col("slot") == F.min("slot").over(Window.partitionBy(*SONG))
     batch, stored = _take("ingest", next_batch(unseen, ARRIVAL, limit), is_first)
     if stored:
@@ -94,7 +94,8 @@ def run_in_batches_job(
         spark, data_dir, CHART_PAGES, STATS_RESPONSES, SEARCH_RESPONSES
     )
     as_of, entries = store.songs.latest_version(), extract_chart_entries(pages)
-    queue = materialize(new_chart_entries(entries, store.songs.read(), store.artists.read()))
+    stored = store.songs.read_for_join(), store.artists.read_for_join()
+    queue = materialize(new_chart_entries(entries, *stored))
     taken = []
     for run in range(1, runs + 1):
         ingested = ingest_batch(store, queue, as_of, limit)

@@ -63,7 +63,8 @@ def ingest_entries(store: Store, entries: DataFrame, limit: int | None = None) -
     if limit is None:
         unseen = _merge_credits(_unseen_credits(store, entries), *SONG)
     else:
-        queue = new_chart_entries(entries, store.songs.read(), store.artists.read())
+        stored = store.songs.read_for_join(), store.artists.read_for_join()
+        queue = new_chart_entries(entries, *stored)
         unseen = first_entries(materialize(queue.orderBy(*ARRIVAL).limit(limit)), SONG)
     return _report(add_songs(store, unseen))
 

@@ -31,7 +31,7 @@ def songs_without_track(store: Store) -> DataFrame:
 
     ``has_leftovers`` tells that some of those columns hold a value although the track id is null.
     """
-    pending = pending_metadata(store.songs.read(), store.artists.read())
+    pending = pending_metadata(store.songs.read(), store.artists.read_for_join())
     return pending.withColumn("has_leftovers", has_metadata()).drop(*METADATA)
 
 

@@ -23,7 +23,8 @@ TABLES = (ARTISTS, SONGS, TRACK_STATS)
 
 def songs_without_stats(store: Store) -> DataFrame:
     """The store's songs that wait for their counts."""
-    return pending_stats(store.songs.read(), store.artists.read(), store.track_stats.read())
+    artists, track_stats = store.artists.read_for_join(), store.track_stats.read_for_join()
+    return pending_stats(store.songs.read(), artists, track_stats)
 
 
 def look_up_stats(songs: DataFrame, responses: DataFrame) -> DataFrame:

@@ -1,10 +1,18 @@
 """What keeps memory, broadcasts and shuffles small. All pages and rows here are made up."""
 
+import io
+from contextlib import redirect_stdout
+
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from chartlab.operators.identifiers import with_id
 from chartlab.plans.ingest import ingest_chart_job
+from chartlab.plans.track_metadata import songs_without_track
+from chartlab.plans.track_stats import songs_without_stats
 from chartlab.sources import markup
+from chartlab.sources.store import Store
 from chartlab.sources.tables import Table
 from tests.helpers import tuples, write_tables
 from tests.made_up import entry_markup, page
@@ -40,3 +48,33 @@ def bulky_dir(spark, tmp_path, monkeypatch):
 
 def test_ingest_takes_pages_in_small_batches(spark, bulky_dir):
     assert tuples(ingest_chart_job(spark, bulky_dir)) == [(1, 1, "One", 1, "Ann", True)]
+
+
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+@pytest.fixture(scope="module")
+def sizeable_store(spark, tmp_path_factory):
+    """Tables of a few megabytes each, which Spark left to itself would broadcast."""
+    store = Store(spark, str(tmp_path_factory.mktemp("sizeable")))
+    values = {"bigint": F.xxhash64("id"), "string": F.md5(F.col("id").cast("string"))}
+    for table in (store.artists, store.songs, store.albums, store.track_stats):
+        columns = [values[f.dataType.simpleString()].alias(f.name) for f in table.spec.schema]
+        table.replace(spark.range(50_000, numPartitions=2).select(*columns))
+    return store
+
+
+@pytest.mark.parametrize("queue", [songs_without_stats, songs_without_track])
+def test_finding_pending_songs_broadcasts_no_stored_table(sizeable_store, queue):
+    assert "Broadcast" not in plan_of(queue(sizeable_store))
+
+
+def test_ids_for_a_small_batch_need_no_broadcast_of_the_table(spark, sizeable_store):
+    stored = sizeable_store.artists.read().first()
+    batch = spark.createDataFrame([(stored.name,)], "name string")
+    identified = with_id(batch, sizeable_store.artists, "name", "left")
+    assert tuples(identified) == [(stored.name, stored.artist_id)]
+    assert "Broadcast" not in plan_of(identified)
