@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chartlab.functions.tracks import has_metadata
 from chartlab.operators.identifiers import append_unknown, with_id
+from chartlab.operators.joins import never_broadcast
 from chartlab.operators.picking import first_per_key, last_per_key
 from chartlab.plans.lookups import next_pending, pending_metadata
 from chartlab.plans.maintenance import evolve_song_schema
@@ -38,7 +39,8 @@ def songs_without_track(store: Store) -> DataFrame:
 def look_up_metadata(songs: DataFrame, responses: DataFrame) -> DataFrame:
     """Add to each song the parsed response that landed last for its query, if there is one."""
     parsed = parse_search(responses).select("outcome", *HIT_COLUMNS)
-    return songs.join(last_per_key(parsed, ["query"], ["response_id"]), "query", "left")
+    latest = last_per_key(parsed, ["query"], ["response_id"])
+    return songs.join(never_broadcast(latest), "query", "left")
 
 
 def add_albums(store: Store, hits: DataFrame, first_by: str) -> int:

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlab.operators.joins import never_broadcast
 from chartlab.operators.picking import last_per_key
 from chartlab.plans.lookups import next_pending, pending_stats
 from chartlab.runtime import materialize_measuring
@@ -29,7 +30,8 @@ def songs_without_stats(store: Store) -> DataFrame:
 
 def look_up_stats(songs: DataFrame, responses: DataFrame) -> DataFrame:
     """Add to each song the parsed response that landed last for it, if there is one."""
-    return songs.join(last_per_key(parse_stats(responses), SONG, ["response_id"]), SONG, "left")
+    latest = last_per_key(parse_stats(responses), SONG, ["response_id"])
+    return songs.join(never_broadcast(latest), SONG, "left")
 
 
 def enrich_track_stats(store: Store, responses: DataFrame, limit: int | None = None) -> int:
@@ -57,7 +59,7 @@ def stats_changes(
     is_stored = F.col("stored_counts").isNotNull()
     return (
         with_artist_name(songs, artists)
-        .join(newest, SONG)
+        .join(never_broadcast(newest), SONG)
         .join(stored, "song_id", "left")
         .where(~counts.eqNullSafe(F.col("stored_counts")))
         .select(

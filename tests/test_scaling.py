@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from chartlab.operators.identifiers import with_id
 from chartlab.plans.ingest import ingest_chart_job
-from chartlab.plans.track_metadata import songs_without_track
-from chartlab.plans.track_stats import songs_without_stats
+from chartlab.plans.track_metadata import look_up_metadata, songs_without_track
+from chartlab.plans.track_stats import look_up_stats, songs_without_stats
+from chartlab.schemas import SEARCH_RESPONSES, STATS_RESPONSES
 from chartlab.sources import markup
 from chartlab.sources.store import Store
-from chartlab.sources.tables import Table
+from chartlab.sources.tables import Table, read_table
 from tests.helpers import tuples, write_tables
 from tests.made_up import entry_markup, page
 
@@ -78,3 +79,11 @@ def test_ids_for_a_small_batch_need_no_broadcast_of_the_table(spark, sizeable_st
     identified = with_id(batch, sizeable_store.artists, "name", "left")
     assert tuples(identified) == [(stored.name, stored.artist_id)]
     assert "Broadcast" not in plan_of(identified)
+
+
+@pytest.mark.parametrize(
+    ("look_up", "spec"), [(look_up_stats, STATS_RESPONSES), (look_up_metadata, SEARCH_RESPONSES)]
+)
+def test_parsed_responses_are_not_broadcast(spark, empty_dir, look_up, spec):
+    songs = spark.createDataFrame([("One", "Ann", "q")], ["title", "artist", "query"])
+    assert "Broadcast" not in plan_of(look_up(songs, read_table(spark, empty_dir, spec)))
