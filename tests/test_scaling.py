@@ -7,6 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chartlab.analytics.chart_runs import chart_crossovers_job
+from chartlab.operators import joins
 from chartlab.operators.identifiers import with_id
 from chartlab.plans.ingest import ingest_chart_job
 from chartlab.plans.track_metadata import look_up_metadata, songs_without_track
@@ -15,8 +17,8 @@ from chartlab.schemas import SEARCH_RESPONSES, STATS_RESPONSES
 from chartlab.sources import markup
 from chartlab.sources.store import Store
 from chartlab.sources.tables import Table, read_table
-from tests.helpers import tuples, write_tables
-from tests.made_up import entry_markup, page
+from tests.helpers import settings, tuples, write_tables
+from tests.made_up import DAY, archived, entry_markup, page
 
 
 def test_a_large_batch_of_pages_is_parsed_in_slices():
@@ -87,3 +89,32 @@ def test_ids_for_a_small_batch_need_no_broadcast_of_the_table(spark, sizeable_st
 def test_parsed_responses_are_not_broadcast(spark, empty_dir, look_up, spec):
     songs = spark.createDataFrame([("One", "Ann", "q")], ["title", "artist", "query"])
     assert "Broadcast" not in plan_of(look_up(songs, read_table(spark, empty_dir, spec)))
+
+
+@pytest.fixture
+def few_rows_broadcast(spark, monkeypatch):
+    """Lets a handful of rows be broadcast, but not one row for each of 40 weeks."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 300)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        yield
+
+
+def forty_weeks():
+    listed = (1, "One", "Ann"), (2, "Two", "Bo"), (3, "One", "Ann & Cy")
+    return [row for n in range(40) for row in archived(n, *listed, days=7 * n)]
+
+
+@pytest.mark.parametrize("shares_a_page_id", [False, True])
+def test_crossovers_shuffle_no_entries_by_page_unless_captures_share_an_id(
+    spark, tmp_path, few_rows_broadcast, shares_a_page_id
+):
+    rows = [
+        *forty_weeks(),
+        *archived(50, (1, "Two", "Bo"), chart="rock", days=7),
+        *archived(51, (11, "One", "Ann"), chart="rock", days=7, hours=2),
+        *archived(50, (0, "", ""), (2, "Two", "Bo"), chart="rock", days=7, hours=1)[1:]
+        * shares_a_page_id,
+    ]
+    crossovers = chart_crossovers_job(spark, write_tables(tmp_path, chart_entries=rows))
+    assert ("hashpartitioning(page_id" in plan_of(crossovers)) == shares_a_page_id
+    assert tuples(crossovers) == [("One", "Ann", None, 1, True, DAY, 2, 1, 7)]
