@@ -12,12 +12,11 @@ from chartlab.analytics.weekly import (
     CAPTURE_ORDER,
     WEEK,
     WEEKLY_COLUMNS,
-    captures,
-    entries_on_pages,
+    deal_by_page,
     lowest_ranks,
     newest_captures,
 )
-from chartlab.operators.joins import broadcast_if_small
+from chartlab.operators.joins import broadcast_if_small, never_broadcast
 from chartlab.operators.picking import last_per_key
 from chartlab.runtime import materialize, materialize_measuring
 from chartlab.schemas import (
@@ -72,15 +71,26 @@ def merge_weeks(chart: Table, entries: DataFrame) -> None:
     """Rewrite the weeks for which ``entries`` bring a newer page, or more of the current one.
 
     The stored table is read only for the dates in the batch, which Parquet statistics prune.
+    The entries are shuffled once, without the columns that a whole page shares.
     """
+    entries = complete_entries(entries)
     landed, *dates = materialize_measuring(
-        captures(entries), F.min("chart_date"), F.max("chart_date")
+        _page_sizes(entries), F.min("chart_date"), F.max("chart_date")
     )
     stored = chart.read().where(F.col("chart_date").between(*dates))
-    contenders = stored.select(*WEEK, *CAPTURE_ORDER).distinct().unionByName(landed)
-    winners = materialize(newest_captures(contenders).join(landed, "page_id", "left_semi"))
-    earlier_parts = stored.join(winners, "page_id", "left_semi")
-    chart.upsert(lowest_ranks(entries_on_pages(entries, winners).unionByName(earlier_parts)))
+    held = materialize(_page_sizes(stored))
+    contenders = held.union(landed).groupBy(*WEEK, *CAPTURE_ORDER).agg(F.sum("rows").alias("rows"))
+    winners = materialize(
+        newest_captures(contenders).join(never_broadcast(landed), "page_id", "left_semi")
+    )
+    losers = landed.select("page_id").join(never_broadcast(winners), "page_id", "left_anti")
+    continued = held.select("page_id").join(never_broadcast(winners), "page_id", "left_semi")
+
+    place = ["page_id", *SONG, "rank"]
+    new_parts = with_main_artist(entries.join(broadcast_if_small(losers), "page_id", "left_anti"))
+    earlier_parts = stored.join(broadcast_if_small(continued), "page_id", "left_semi")
+    places = deal_by_page(new_parts.select(*place).union(earlier_parts.select(*place)), winners)
+    chart.upsert(lowest_ranks(places).join(winners.hint("shuffle_hash"), "page_id"))
 
 
 def count_new_songs(output_dir: str, songs: DataFrame, batch_id: int) -> None:
@@ -160,6 +170,10 @@ def stream_artist_playcounts_job(
     return Table(spark, output_dir, LIVE_ARTIST_PLAYCOUNTS).read()
 
 
+def _page_sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*WEEK, *CAPTURE_ORDER).agg(F.count("*").alias("rows"))
+
+
 def _total(column: str) -> Column:
     """A sum that is null if it exceeds a bigint, so that absurd counts cannot stop the stream."""
     exact = F.sum(F.col(column).cast("decimal(19, 0)"))

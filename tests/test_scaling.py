@@ -13,10 +13,11 @@ from chartlab.operators.identifiers import with_id
 from chartlab.plans.ingest import ingest_chart_job
 from chartlab.plans.track_metadata import look_up_metadata, songs_without_track
 from chartlab.plans.track_stats import look_up_stats, songs_without_stats
-from chartlab.schemas import SEARCH_RESPONSES, STATS_RESPONSES
+from chartlab.schemas import CHART_ENTRIES, SEARCH_RESPONSES, STATS_RESPONSES
 from chartlab.sources import markup
 from chartlab.sources.store import Store
 from chartlab.sources.tables import Table, read_table
+from chartlab.streaming.live_charts import LIVE_WEEKLY_CHART, merge_weeks
 from tests.helpers import settings, tuples, write_tables
 from tests.made_up import DAY, archived, entry_markup, page
 
@@ -118,3 +119,14 @@ def test_crossovers_shuffle_no_entries_by_page_unless_captures_share_an_id(
     crossovers = chart_crossovers_job(spark, write_tables(tmp_path, chart_entries=rows))
     assert ("hashpartitioning(page_id" in plan_of(crossovers)) == shares_a_page_id
     assert tuples(crossovers) == [("One", "Ann", None, 1, True, DAY, 2, 1, 7)]
+
+
+def test_the_live_chart_is_read_without_a_shuffle(spark, tmp_path, few_rows_broadcast):
+    chart = Table(spark, str(tmp_path), LIVE_WEEKLY_CHART)
+    first = forty_weeks()[:4] + archived(99, (1, "Withdrawn", "Di"), days=14, hours=-1)
+    for number, rows in enumerate([first, forty_weeks()[4:]]):
+        folder = write_tables(tmp_path / str(number), chart_entries=rows)
+        merge_weeks(chart, read_table(spark, folder, CHART_ENTRIES))
+    places = chart.read().select("page_id", "title", "rank")
+    assert "Exchange hashpartitioning" not in plan_of(places)
+    assert tuples(places) == [(n, *place) for n in range(40) for place in [("One", 1), ("Two", 2)]]
