@@ -41,7 +41,7 @@ class Store:
 
     def song_details(self) -> DataFrame:
         """Every stored song with all that the other three tables hold about it."""
-        return song_details(*(self.table(spec).read() for spec in STORE_TABLES))
+        return song_details(*(self.table(spec).read_for_join() for spec in STORE_TABLES))
 
 
 def open_store(

@@ -130,3 +130,9 @@ def test_the_live_chart_is_read_without_a_shuffle(spark, tmp_path, few_rows_broa
     places = chart.read().select("page_id", "title", "rank")
     assert "Exchange hashpartitioning" not in plan_of(places)
     assert tuples(places) == [(n, *place) for n in range(40) for place in [("One", 1), ("Two", 2)]]
+
+
+def test_song_details_broadcast_no_stored_table(sizeable_store):
+    details = sizeable_store.song_details()
+    assert "Broadcast" not in plan_of(details)
+    assert details.dropna().count() == 50_000
