@@ -6,7 +6,9 @@ import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chartlab.analytics.weekly import deal_by_page
 from chartlab.operators.identifiers import with_new_ids
 from chartlab.operators.joins import broadcast_if_small
 from chartlab.runtime import materialize, scratch_folder
@@ -51,6 +53,7 @@ def archive_chart_pages_job(
     archive = Table(spark, archive_dir or scratch_folder(spark, "archive"), ARCHIVE)
     if SOURCE not in archive.stored_columns():
         existing = archive.read() if archive.versions() else read_table(spark, data_dir, ARCHIVE)
-        archive.replace(existing.distinct())
+        sizes = materialize(existing.groupBy("page_id").agg(F.count("*").alias("rows")))
+        archive.replace(deal_by_page(existing, sizes).distinct())
     archive_pages(archive, pages)
     return archive.read()

@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chartlab.analytics import weekly
 from chartlab.analytics.chart_runs import chart_crossovers_job
 from chartlab.operators import joins
 from chartlab.operators.identifiers import with_id
+from chartlab.plans.archive import archive_chart_pages_job
 from chartlab.plans.ingest import ingest_chart_job
 from chartlab.plans.track_metadata import look_up_metadata, songs_without_track
 from chartlab.plans.track_stats import look_up_stats, songs_without_stats
@@ -136,3 +138,13 @@ def test_song_details_broadcast_no_stored_table(sizeable_store):
     details = sizeable_store.song_details()
     assert "Broadcast" not in plan_of(details)
     assert details.dropna().count() == 50_000
+
+
+def test_an_archive_is_taken_over_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(weekly, "ENTRIES_PER_TASK", 200, raising=False)
+    rows = forty_weeks()
+    folder = write_tables(tmp_path, chart_entries=rows * 2 + rows[:1] * 3000)
+    archive = archive_chart_pages_job(spark, folder)
+    assert tuples(archive) == [(*row, None) for row in rows]
+    per_task = archive.groupBy(F.input_file_name()).count()
+    assert per_task.agg(F.max("count")).first()[0] < len(rows) / 4
