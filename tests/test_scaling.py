@@ -1,6 +1,7 @@
 """What keeps memory, broadcasts and shuffles small. All pages and rows here are made up."""
 
 import io
+import shutil
 from contextlib import redirect_stdout
 
 import pyarrow as pa
@@ -20,6 +21,7 @@ from chartlab.sources import markup
 from chartlab.sources.store import Store
 from chartlab.sources.tables import Table, read_table
 from chartlab.streaming.live_charts import LIVE_WEEKLY_CHART, merge_weeks
+from chartlab.streaming.store_updates import resume_incrementally_job
 from tests.helpers import settings, tuples, write_tables
 from tests.made_up import DAY, archived, entry_markup, page
 
@@ -148,3 +150,11 @@ def test_an_archive_is_taken_over_in_tasks_of_bounded_size(spark, tmp_path, monk
     assert tuples(archive) == [(*row, None) for row in rows]
     per_task = archive.groupBy(F.input_file_name()).count()
     assert per_task.agg(F.max("count")).first()[0] < len(rows) / 4
+
+
+def test_a_stream_takes_pages_in_small_batches(spark, bulky_dir, tmp_path):
+    landed = tmp_path / "landing" / "chart_pages"
+    landed.mkdir(parents=True)
+    shutil.copy(f"{bulky_dir}/chart_pages.parquet", landed)
+    songs = resume_incrementally_job(spark, str(landed.parent), str(tmp_path / "store"))
+    assert tuples(songs.select("song_id", "rank", "title", "artist")) == [(1, 1, "One", "Ann")]
