@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlab.analytics import weekly
 from chartlab.analytics.chart_runs import chart_crossovers_job
+from chartlab.audits.captures import audit_page_extraction_job
 from chartlab.operators import joins
 from chartlab.operators.identifiers import with_id
 from chartlab.plans.archive import archive_chart_pages_job
@@ -158,3 +159,8 @@ def test_a_stream_takes_pages_in_small_batches(spark, bulky_dir, tmp_path):
     shutil.copy(f"{bulky_dir}/chart_pages.parquet", landed)
     songs = resume_incrementally_job(spark, str(landed.parent), str(tmp_path / "store"))
     assert tuples(songs.select("song_id", "rank", "title", "artist")) == [(1, 1, "One", "Ann")]
+
+
+def test_the_audit_takes_pages_in_small_batches(spark, bulky_dir):
+    audit = audit_page_extraction_job(spark, bulky_dir).select("page_id", "status", "kept")
+    assert tuples(audit) == [(n, "ok", 1) for n in range(100)]
