@@ -19,6 +19,7 @@ from chartlab.plans.track_metadata import look_up_metadata, songs_without_track
 from chartlab.plans.track_stats import look_up_stats, songs_without_stats
 from chartlab.schemas import CHART_ENTRIES, SEARCH_RESPONSES, STATS_RESPONSES
 from chartlab.sources import markup
+from chartlab.sources.pages import extract_chart_entries_job
 from chartlab.sources.store import Store
 from chartlab.sources.tables import Table, read_table
 from chartlab.streaming.live_charts import LIVE_WEEKLY_CHART, merge_weeks
@@ -164,3 +165,8 @@ def test_a_stream_takes_pages_in_small_batches(spark, bulky_dir, tmp_path):
 def test_the_audit_takes_pages_in_small_batches(spark, bulky_dir):
     audit = audit_page_extraction_job(spark, bulky_dir).select("page_id", "status", "kept")
     assert tuples(audit) == [(n, "ok", 1) for n in range(100)]
+
+
+def test_extraction_takes_pages_in_small_batches(spark, bulky_dir):
+    entries = extract_chart_entries_job(spark, bulky_dir)
+    assert tuples(entries) == [(n, 0, 1, "One", "Ann") for n in range(100)]
