@@ -170,3 +170,14 @@ def test_the_audit_takes_pages_in_small_batches(spark, bulky_dir):
 def test_extraction_takes_pages_in_small_batches(spark, bulky_dir):
     entries = extract_chart_entries_job(spark, bulky_dir)
     assert tuples(entries) == [(n, 0, 1, "One", "Ann") for n in range(100)]
+
+
+@pytest.fixture
+def large_arrow_batches(spark, bulky_dir):
+    """A session tuned for narrow rows, whose own limit lets all the bulky pages into one batch."""
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "256m"}):
+        yield
+
+
+def test_ingest_takes_small_batches_where_large_are_allowed(spark, bulky_dir, large_arrow_batches):
+    assert tuples(ingest_chart_job(spark, bulky_dir)) == [(1, 1, "One", 1, "Ann", True)]
