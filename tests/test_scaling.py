@@ -181,3 +181,16 @@ def large_arrow_batches(spark, bulky_dir):
 
 def test_ingest_takes_small_batches_where_large_are_allowed(spark, bulky_dir, large_arrow_batches):
     assert tuples(ingest_chart_job(spark, bulky_dir)) == [(1, 1, "One", 1, "Ann", True)]
+
+
+def test_a_resumed_stream_takes_small_batches_where_large_are_allowed(
+    spark, bulky_dir, large_arrow_batches, tmp_path
+):
+    landed = tmp_path / "landing" / "chart_pages"
+    landed.mkdir(parents=True)
+    first_dir = write_tables(tmp_path / "first", chart_pages=[page(-1, (2, "Two", "Bo"))])
+    for number, folder in enumerate([first_dir, bulky_dir]):
+        shutil.copy(f"{folder}/chart_pages.parquet", landed / f"{number}.parquet")
+        songs = resume_incrementally_job(spark, str(landed.parent), str(tmp_path / "store"))
+    stored = songs.select("song_id", "rank", "title", "artist")
+    assert tuples(stored) == [(1, 2, "Two", "Bo"), (2, 1, "One", "Ann")]
