@@ -194,3 +194,10 @@ def test_a_resumed_stream_takes_small_batches_where_large_are_allowed(
         songs = resume_incrementally_job(spark, str(landed.parent), str(tmp_path / "store"))
     stored = songs.select("song_id", "rank", "title", "artist")
     assert tuples(stored) == [(1, 2, "Two", "Bo"), (2, 1, "One", "Ann")]
+
+
+def test_the_audit_takes_small_batches_where_large_are_allowed(
+    spark, bulky_dir, large_arrow_batches
+):
+    audit = audit_page_extraction_job(spark, bulky_dir).select("page_id", "status", "kept")
+    assert tuples(audit) == [(n, "ok", 1) for n in range(100)]
