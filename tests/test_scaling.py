@@ -201,3 +201,17 @@ def test_the_audit_takes_small_batches_where_large_are_allowed(
 ):
     audit = audit_page_extraction_job(spark, bulky_dir).select("page_id", "status", "kept")
     assert tuples(audit) == [(n, "ok", 1) for n in range(100)]
+
+
+def test_extraction_takes_small_batches_where_large_are_allowed(
+    spark, bulky_dir, large_arrow_batches
+):
+    entries = extract_chart_entries_job(spark, bulky_dir)
+    assert tuples(entries) == [(n, 0, 1, "One", "Ann") for n in range(100)]
+
+
+def test_extraction_keeps_a_smaller_batch_limit_of_the_session(spark, empty_dir):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with settings(spark, {name: "512k"}):
+        assert tuples(extract_chart_entries_job(spark, empty_dir)) == []
+        assert spark.conf.get(name) == "512k"
