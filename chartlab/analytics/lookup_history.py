Shuffle periods of counts, not song-weeks, in plays_at_chart_date

Symptom: plays_at_chart_date shuffled 484 MB for 0.05 GB of input (ten times sf0.1).
Evidence: One row per song and chart date went through three shuffles (79, 62 and 69 MB) only to carry the last known counts forward.
Fix: A song's timeline now holds its lookups and one row per quarter in which it charted; places join those periods by song and quarter, so a hot song stays spread out and nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1210 -> 957 s, shuffle 4.90 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 537 -> 604 MB; at 6 GB of input CPU 4945 -> 3890 s, shuffle 29.13 -> 17.29 GB, spill 0.80 -> 0.00 GB, read 7.80 -> 7.80 GB, longest task 87 -> 89 s, peak JVM execution memory of a task 885 -> 671 MB; with hot keys, at 1 GB of input CPU 1253 -> 984 s, shuffle 5.10 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 537 -> 604 MB.

@@ -6,7 +6,7 @@ far more often than others, so no window here covers all responses of one song.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartlab.analytics.weekly import WEEK, current_entries, lowest_ranks
@@ -78,28 +78,38 @@ def popularity_history(responses: DataFrame) -> DataFrame:
 def plays_at_chart_date(entries: DataFrame, responses: DataFrame) -> DataFrame:
     """Each chart place with the song's last counts from before that date: an as-of join.
 
-    Both sides are first reduced to one row per song and day and merged into one timeline, along
-    which the last hit is carried forward. A song's timeline is thus bounded by the calendar,
-    however many charts list it and however often it was looked up. Repeated places are merged
-    after the join, whose partitioning serves for that too.
+    A song's last hit of each day and the starts of the quarters in which it charted form one
+    timeline, which cuts those quarters into periods of unchanged counts. The calendar thus bounds
+    a timeline, and a place is compared with at most one period per day of its quarter, however
+    many charts list the song and however often it was looked up. Repeated places are merged after
+    the join, whose partitioning serves for that too, so the places are shuffled only once.
     """
     reading = ["response_id", "listeners", "playcount"]
+    chart_date, since, until = F.col("chart_date"), F.col("since"), F.col("until")
     hits = stats_hits(responses).withColumn("day", F.col("fetched_at").cast("date"))
     daily = last_per_key(hits, [*SONG, "day"], ["fetched_at", "response_id"]).select(
-        *SONG, "day", F.struct(*reading).alias("hit")
+        *SONG, F.date_add("day", 1).alias("since"), F.struct(*reading).alias("hit")
     )
-    listed = complete_entries(entries).select("title", "raw_artist", "chart_date").distinct()
-    asked = with_main_artist(listed).select(*SONG, F.col("chart_date").alias("day")).distinct()
-    is_reading = F.col("hit").isNotNull()
-    timeline = Window.partitionBy(*SONG).orderBy("day", is_reading)
-    known = (
-        asked.unionByName(daily, allowMissingColumns=True)
-        .withColumn("known", F.last("hit", ignorenulls=True).over(timeline))
-        .where(~is_reading & F.col("known").isNotNull())
-        .select(*SONG, F.col("day").alias("chart_date"), "known.*")
+    listed = complete_entries(entries).select(
+        "title", "raw_artist", _quarter(chart_date).alias("since")
     )
-    places = join_aggregate(current_entries(entries), known, [*SONG, "chart_date"], "left")
-    return lowest_ranks(places).select(*WEEK, *SONG, "rank", *reading)
+    asked = with_main_artist(listed.distinct()).select(*SONG, "since").distinct()
+    timeline = Window.partitionBy(*SONG).orderBy(since, F.col("hit").isNotNull())
+    periods = asked.unionByName(daily, allowMissingColumns=True).select(
+        *SONG,
+        _quarter(since).alias("quarter"),
+        since,
+        F.lead(since).over(timeline).alias("until"),
+        F.last("hit", ignorenulls=True).over(timeline).alias("known"),
+    )
+    # A quarter is either covered without gaps or, if no counts are known in it, left out whole.
+    known = periods.where(F.col("known").isNotNull() | (_quarter(until) == F.col("quarter")))
+    places = current_entries(entries).withColumn("quarter", _quarter(chart_date))
+    matched = join_aggregate(places, known, [*SONG, "quarter"], "left").where(
+        (since.isNull() | (since <= chart_date)) & (until.isNull() | (chart_date < until))
+    )
+    merged = lowest_ranks(matched.select(*WEEK, *SONG, "quarter", "rank", "known.*"))
+    return merged.select(*WEEK, *SONG, "rank", *reading)
 
 
 def playcount_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +128,7 @@ def popularity_history_job(
 def plays_at_chart_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every chart place the listener and play counts last known before that week."""
     return plays_at_chart_date(*read_tables(spark, data_dir, CHART_ENTRIES, STATS_RESPONSES))
+
+
+def _quarter(day: Column) -> Column:
+    return F.trunc(day, "quarter")
