@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartlab.operators.joins import join_aggregate
 from chartlab.operators.ordering import Numbered, Order, number_rows
-from chartlab.runtime import in_parallel
+from chartlab.runtime import in_parallel, materialize
 from chartlab.sources.tables import Table
 
 
@@ -20,6 +20,15 @@ def largest_id(id_column: str, tables: Sequence[DataFrame]) -> int:
     return ids.agg(F.zeroifnull(F.max(id_column))).first()[0]
 
 
+def largest_ids(id_columns: Sequence[str], tables: Sequence[DataFrame]) -> DataFrame:
+    """One row with the largest id of each kind in ``tables``, found in a single scan of each.
+
+    As a holder it stands for all those tables, for as long as they gain no larger id.
+    """
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return materialize(rows.agg(*(F.max(name).alias(name) for name in id_columns)))
+
+
 def with_new_ids(
     rows: DataFrame, order: Order, id_column: str, holders: Sequence[DataFrame]
 ) -> Numbered:

@@ -55,18 +55,33 @@ def first_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def ingest_entries(store: Store, entries: DataFrame, limit: int | None = None) -> IngestCounts:
+def charted_credits(entries: DataFrame) -> DataFrame:
+    """Materialized ``first_entries`` per title and credit line, cleaning each pair only once."""
+    return materialize(with_main_artist(first_entries(complete_entries(entries), _CREDITED_TITLE)))
+
+
+def ingest_entries(
+    store: Store,
+    entries: DataFrame,
+    limit: int | None = None,
+    *,
+    charted: DataFrame | None = None,
+    holders: Sequence[DataFrame] = (),
+) -> IngestCounts:
     """Store the unseen songs and artists among ``entries``. Each row of one is an attempt.
 
     With a ``limit``, only that many entries of unseen songs are taken, in order of arrival.
+    A caller that has the entries' ``charted_credits`` already passes them as ``charted``.
+    ``holders`` are as for ``add_songs``.
     """
     if limit is None:
-        unseen = _merge_credits(_unseen_credits(store, entries), *SONG)
+        charted = charted_credits(entries) if charted is None else charted
+        unseen = _merge_credits(_unseen_credits(store, charted), *SONG)
     else:
         stored = store.songs.read_for_join(), store.artists.read_for_join()
         queue = new_chart_entries(entries, *stored)
         unseen = first_entries(materialize(queue.orderBy(*ARRIVAL).limit(limit)), SONG)
-    return _report(add_songs(store, unseen))
+    return _report(add_songs(store, unseen, holders))
 
 
 def backfill(store: Store, archive: DataFrame) -> IngestCounts:
@@ -74,7 +89,7 @@ def backfill(store: Store, archive: DataFrame) -> IngestCounts:
 
     Copies change no stored row, so they are merged only to count the entries of unseen songs.
     """
-    unseen = materialize(_unseen_credits(store, archive))
+    unseen = materialize(_unseen_credits(store, charted_credits(archive)))
     wanted = broadcast_if_small(unseen.select(*_CREDITED_TITLE))
     attempts = complete_entries(archive).join(wanted, _CREDITED_TITLE, "left_semi")
     attempted, counts = in_parallel(
@@ -85,13 +100,14 @@ def backfill(store: Store, archive: DataFrame) -> IngestCounts:
     return _report(counts._replace(attempted=attempted))
 
 
-def add_songs(store: Store, unseen: DataFrame) -> IngestCounts:
+def add_songs(store: Store, unseen: DataFrame, holders: Sequence[DataFrame] = ()) -> IngestCounts:
     """Store songs that the store lacks, given as their ``first_entries``.
 
     New ids start above those in every table that the store has. Artists are written before songs.
     A run that stops in between leaves only artists without songs, which the next run uses.
+    ``holders``, such as ``largest_ids``, spare songs and statistics from being scanned for ids.
     """
-    holders = [store.songs.read(), store.track_stats.read()]
+    holders = holders or [store.songs.read(), store.track_stats.read()]
     new = with_new_ids(unseen.withColumnRenamed("artist", "name"), ["first"], "song_id", holders)
     counts = IngestCounts(0, 0)
     if new.size:
@@ -160,10 +176,8 @@ def new_chart_entries_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return new_chart_entries(*read_tables(spark, data_dir, CHART_ENTRIES, SONGS, ARTISTS))
 
 
-def _unseen_credits(store: Store, entries: DataFrame) -> DataFrame:
-    """``first_entries`` per title and credit line of unseen songs, cleaning each pair only once."""
-    firsts = first_entries(complete_entries(entries), _CREDITED_TITLE)
-    charted = materialize(with_main_artist(firsts))
+def _unseen_credits(store: Store, charted: DataFrame) -> DataFrame:
+    """The ``charted_credits`` of songs that the store lacks."""
     return without_stored_songs(charted, *store.songs_and_artists_matching(charted))
 
 

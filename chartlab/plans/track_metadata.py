@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,32 +44,37 @@ def look_up_metadata(songs: DataFrame, responses: DataFrame) -> DataFrame:
     return songs.join(never_broadcast(latest), "query", "left")
 
 
-def add_albums(store: Store, hits: DataFrame, first_by: str) -> int:
+def add_albums(
+    store: Store, hits: DataFrame, first_by: str, holders: Sequence[DataFrame] = ()
+) -> int:
     """Store the unknown albums of search hits, and return their number.
 
     An album takes its name and its place in the id sequence from its hit with the lowest
-    ``first_by``. Stored albums keep their name.
+    ``first_by``. Stored albums keep their name. ``holders``, such as ``largest_ids``, spare the
+    songs from being scanned for album ids.
     """
     named = hits.select("spotify_album_id", "album_name", first_by)
     albums = first_per_key(named, ["spotify_album_id"], [first_by])
     added = append_unknown(
-        store.albums, albums, "spotify_album_id", [first_by], [store.songs.read()]
+        store.albums, albums, "spotify_album_id", [first_by], holders or [store.songs.read()]
     )
     log.info("Added %d albums", added)
     return added
 
 
-def update_song_metadata(store: Store, updates: DataFrame, first_by: str) -> int:
+def update_song_metadata(
+    store: Store, updates: DataFrame, first_by: str, holders: Sequence[DataFrame] = ()
+) -> int:
     """Set all six metadata columns of the songs in ``updates``, and return their number.
 
     Albums are written before songs. A run that stops in between leaves only albums without songs,
-    which the next run finds and uses.
+    which the next run finds and uses. ``holders`` are as for ``add_albums``.
     """
     updates, songs, hits = materialize_measuring(updates, F.count("*"), F.count("spotify_album_id"))
     if not songs:
         return 0
     if hits:
-        add_albums(store, updates.dropna(subset="spotify_album_id"), first_by)
+        add_albums(store, updates.dropna(subset="spotify_album_id"), first_by, holders)
     return store.songs.upsert(with_id(updates, store.albums, "spotify_album_id", "left"))
 
 

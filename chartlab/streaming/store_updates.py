@@ -7,15 +7,17 @@ are the state: a replayed batch finds its songs stored or filled, and changes no
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlab.functions.tracks import search_key, songs_of_search_key
+from chartlab.operators.identifiers import largest_ids
 from chartlab.operators.picking import first_per_key
 from chartlab.plans import track_metadata, track_stats
-from chartlab.plans.ingest import ingest_entries
+from chartlab.plans.ingest import charted_credits, ingest_entries
 from chartlab.plans.lookups import pending_metadata, pending_stats
 from chartlab.runtime import in_parallel, materialize, materialize_measuring
 from chartlab.schemas import (
@@ -31,7 +33,7 @@ from chartlab.schemas import (
     TRACK_ATTRIBUTES,
     TableSpec,
 )
-from chartlab.sources.entries import SONG, with_main_artist
+from chartlab.sources.entries import SONG
 from chartlab.sources.pages import extract_chart_entries
 from chartlab.sources.responses import search_hits, stats_hits
 from chartlab.sources.store import Store, open_store, with_artist_name
@@ -78,18 +80,18 @@ def fill_stats(store: Store, hits: DataFrame) -> None:
     """Append counts for the pending songs that have one of ``first_hits``, noting its id first."""
     songs, artists = store.songs_and_artists_matching(hits)
     stored = store.track_stats.read_matching(songs.select("song_id"))
-    matched = pending_stats(songs, artists, stored).join(hits, SONG)
+    matched = pending_stats(songs.drop(*METADATA), artists, stored).join(hits, SONG)
     filled, count = materialize_measuring(matched, F.count("*"))
     if count:
         store.table(STATS_SOURCES).upsert(filled)
         store.track_stats.append(filled)
 
 
-def fill_metadata(store: Store, hits: DataFrame) -> None:
+def fill_metadata(store: Store, hits: DataFrame, holders: Sequence[DataFrame] = ()) -> None:
     """Fill the pending songs that have one of ``first_hits``, and add their albums."""
     asked_for = hits.select(F.inline(songs_of_search_key(F.col("query"))))
     pending = pending_metadata(*store.songs_and_artists_matching(asked_for)).drop(*METADATA)
-    track_metadata.update_song_metadata(store, pending.join(hits, "query"), first_by="response_id")
+    track_metadata.update_song_metadata(store, pending.join(hits, "query"), "response_id", holders)
 
 
 def keep_and_recall(kept: Table, hits: DataFrame, charted: DataFrame) -> DataFrame:
@@ -100,26 +102,37 @@ def keep_and_recall(kept: Table, hits: DataFrame, charted: DataFrame) -> DataFra
     key = list(kept.spec.key)
     landed = first_hits(hits, kept.spec)
     mentioned = landed.select(*key).union(charted.select(*key)).distinct()
-    earlier = materialize(kept.read_matching(mentioned).join(mentioned, key, "left_semi"))
-    new = landed.join(earlier, key, "left_anti")
+    earlier, recalled = materialize_measuring(
+        kept.read_matching(mentioned).join(mentioned, key, "left_semi"), F.count("*")
+    )
+    new = materialize(landed.join(earlier, key, "left_anti")) if recalled else landed
     kept.append(new)
     return earlier.unionByName(new)
 
 
 def merge_captures(store: Store, entries: DataFrame, stats: DataFrame, searches: DataFrame) -> None:
-    """Merge one batch of entries and of both services' hits into the store."""
-    charted = with_main_artist(entries.select("title", "raw_artist").distinct())
-    charted = charted.withColumn("query", search_key(F.col("title"), F.col("artist")))
+    """Merge one batch of entries and of both services' hits into the store.
+
+    The charted songs and the largest ids serve three steps each, and are found once. New songs
+    have no album, so the largest album id from before the ingest still holds after it.
+    """
+    id_tables = store.songs.read(), store.track_stats.read()
+    charted, ids = in_parallel(
+        store.spark,
+        lambda: charted_credits(entries),
+        lambda: largest_ids(["song_id", "artist_id", "album_id"], id_tables),
+    )
+    keys = charted.withColumn("query", search_key(F.col("title"), F.col("artist")))
     _, first_stats, first_searches = in_parallel(
         store.spark,
-        lambda: ingest_entries(store, entries),
-        lambda: keep_and_recall(store.table(FIRST_STATS_HITS), stats, charted),
-        lambda: keep_and_recall(store.table(FIRST_SEARCH_HITS), searches, charted),
+        lambda: ingest_entries(store, entries, charted=charted, holders=[ids]),
+        lambda: keep_and_recall(store.table(FIRST_STATS_HITS), stats, keys),
+        lambda: keep_and_recall(store.table(FIRST_SEARCH_HITS), searches, keys),
     )
     in_parallel(
         store.spark,
         lambda: fill_stats(store, first_stats),
-        lambda: fill_metadata(store, first_searches),
+        lambda: fill_metadata(store, first_searches, holders=[ids]),
     )
 
 
