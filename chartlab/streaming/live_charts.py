@@ -48,6 +48,7 @@ LIVE_WEEKLY_CHART = TableSpec(
     },
     key=("chart", "chart_date"),
     unique_key=False,
+    shared=("fetched_at", "page_id"),
 )
 ARTIST_SONG_COUNTS = TableSpec(
     "artist_song_counts", {"artist": TEXT, "frequency": BIGINT, "batch_id": BIGINT}, key=("artist",)
@@ -70,16 +71,19 @@ LIVE_ARTIST_PLAYCOUNTS = TableSpec(
 def merge_weeks(chart: Table, entries: DataFrame) -> None:
     """Rewrite the weeks for which ``entries`` bring a newer page, or more of the current one.
 
-    The stored table is read only for the dates in the batch, which Parquet statistics prune.
+    Each write lists its pages, and those lists decide which page wins a week. The stored rows are
+    read once, for the pages that continue, and only for the dates in the batch.
     The entries are shuffled once, without the columns that a whole page shares.
     """
     entries = complete_entries(entries)
     landed, *dates = materialize_measuring(
         _page_sizes(entries), F.min("chart_date"), F.max("chart_date")
     )
-    stored = chart.read().where(F.col("chart_date").between(*dates))
-    held = materialize(_page_sizes(stored))
-    contenders = held.union(landed).groupBy(*WEEK, *CAPTURE_ORDER).agg(F.sum("rows").alias("rows"))
+    in_batch = F.col("chart_date").between(*dates)
+    stored = chart.read().where(in_batch)
+    held = materialize(chart.read_sets().where(in_batch))
+    pages = held.unionByName(landed)
+    contenders = pages.groupBy(*WEEK, *CAPTURE_ORDER).agg(F.sum("rows").alias("rows"))
     winners = materialize(
         newest_captures(contenders).join(never_broadcast(landed), "page_id", "left_semi")
     )
@@ -90,7 +94,7 @@ def merge_weeks(chart: Table, entries: DataFrame) -> None:
     new_parts = with_main_artist(entries.join(broadcast_if_small(losers), "page_id", "left_anti"))
     earlier_parts = stored.join(broadcast_if_small(continued), "page_id", "left_semi")
     places = deal_by_page(new_parts.select(*place).union(earlier_parts.select(*place)), winners)
-    chart.upsert(lowest_ranks(places).join(winners.hint("shuffle_hash"), "page_id"))
+    chart.upsert(lowest_ranks(places).join(winners.hint("shuffle_hash"), "page_id"), sets=winners)
 
 
 def count_new_songs(output_dir: str, songs: DataFrame, batch_id: int) -> None:
